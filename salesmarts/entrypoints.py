@@ -260,3 +260,106 @@ def check_marts_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
             "product_cohorts": products.product_cohorts(lenient),
         },
     )
+
+
+# -- jobs that write tables ----------------------------------------------------
+# Each run writes into a database of its own, created in the session's
+# warehouse folder, and returns what it wrote, read back from the tables.
+
+
+def customer_rfm_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the RFM table for the model customer metrics and return it."""
+    from salesmarts.plans.scoring import build_rfm_table
+    from salesmarts.sources.catalog import scratch_database
+
+    raw = _raw(spark, data_dir)
+    metrics = customers.customer_order_metrics(staging.stage_sales_lenient(raw))
+    return build_rfm_table(metrics, scratch_database(spark, "scoring"), as_of=run_date(raw))
+
+
+def product_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the product cohort table and return it."""
+    from salesmarts.plans.scoring import build_cohort_table
+    from salesmarts.sources.catalog import scratch_database
+
+    return build_cohort_table(_raw(spark, data_dir), scratch_database(spark, "scoring"))
+
+
+def warehouse_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmarts.plans.warehouse import run_warehouse_job
+    from salesmarts.sources.catalog import scratch_database
+
+    return run_warehouse_job(spark, _raw(spark, data_dir), scratch_database(spark, "warehouse"))
+
+
+def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the warehouse job without its report, then produce the report as rows."""
+    from salesmarts.plans.report import summary_report as report
+    from salesmarts.plans.warehouse import run_warehouse_job
+    from salesmarts.sources.catalog import scratch_database
+
+    db = scratch_database(spark, "warehouse")
+    run_warehouse_job(spark, _raw(spark, data_dir), db, report=False)
+    return report(spark, db, f"{db}.raw_sales")
+
+
+def regional_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmarts.plans.regional import run_regional_job
+    from salesmarts.sources.catalog import scratch_database
+
+    return run_regional_job(spark, read_table(spark, data_dir, "raw_sales_data"), scratch_database(spark, "regional"))
+
+
+def model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmarts.plans.model import run_model_job
+    from salesmarts.sources.catalog import scratch_database
+
+    raw = _raw(spark, data_dir)
+    return run_model_job(spark, raw, scratch_database(spark, "model"), as_of=run_date(raw))
+
+
+def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model run, then the scoring run and its gate over the same database."""
+    from salesmarts.plans.model import run_model_job
+    from salesmarts.plans.scoring import run_scoring_job
+    from salesmarts.sources.catalog import scratch_database
+
+    raw = _raw(spark, data_dir)
+    as_of = run_date(raw)
+    db = scratch_database(spark, "model")
+    run_model_job(spark, raw, db, as_of=as_of)
+    return run_scoring_job(spark, raw, db, as_of=as_of)
+
+
+def publish_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model marts and append them once to freshly created serving tables."""
+    from salesmarts.sources.catalog import scratch_database
+    from salesmarts.sources.serving import publish_marts
+
+    raw = _raw(spark, data_dir)
+    lenient = staging.stage_sales_lenient(raw)
+    metrics = customers.customer_order_metrics(lenient)
+    marts = {
+        "customer_metrics": metrics,
+        "customer_segments": customers.customer_segments(metrics, as_of=run_date(raw)),
+        "product_analysis": products.product_analysis_ranked(products.product_order_stats(lenient)),
+    }
+    return publish_marts(spark, marts, scratch_database(spark, "serving"))
+
+
+def sync_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy raw_sales and raw_sales_data into a warehouse database, one stats row per connection."""
+    from salesmarts.sources.catalog import scratch_database
+    from salesmarts.sources.sync import sync_tables
+
+    connections = [
+        (name, read_table(spark, data_dir, name), name, name) for name in ("raw_sales", "raw_sales_data")
+    ]
+    return sync_tables(spark, connections, scratch_database(spark, "warehouse"))
+
+
+def month_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmarts.sources.catalog import scratch_database
+    from salesmarts.sources.partitioned import write_month_partitioned
+
+    return write_month_partitioned(_raw(spark, data_dir), scratch_database(spark, "warehouse"), "raw_sales_by_month")

@@ -109,8 +109,12 @@ def materialize_table(
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     else:
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {table} USING parquet{parts} LOCATION '{path}'")
+        if partition_by:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            parts = ", ".join(f"`{c}`" for c in partition_by)
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
+        else:
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {table}")
     spark.catalog.refreshTable(table)
