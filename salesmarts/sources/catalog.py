@@ -106,16 +106,18 @@ def materialize_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-    else:
-        if partition_by:
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-            parts = ", ".join(f"`{c}`" for c in partition_by)
-            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
-        else:
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     if partition_by:
+        # Partition entries carry their own locations, so the table is registered
+        # anew over the new version; the table is external, so dropping it
+        # removes only catalog entries and the previous version stays on disk.
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
         spark.sql(f"MSCK REPAIR TABLE {table}")
+    elif spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
