@@ -54,7 +54,7 @@ def rows_per_range(df: DataFrame) -> int:
 class GlobalOrder:
     """Positions and order statistics of ``df`` sorted by ``keys``."""
 
-    def __init__(self, df: DataFrame, keys: list[SortKey | str], per_range: int | None = None):
+    def __init__(self, df: DataFrame, keys: list[SortKey | str], per_range: int | None = None, n: int | None = None):
         self.df = df
         self.keys = _as_keys(keys)
         self._per_range = per_range or rows_per_range(df)
@@ -67,7 +67,7 @@ class GlobalOrder:
             fields += [flag.alias(f"f{i}"), c.alias(f"v{i}")]
             self._types += [T.BooleanType(), schema[key.column]]
         self.key = F.struct(*fields)
-        self.n = df.count()
+        self.n = df.count() if n is None else n
         self.bounds = self._sample_bounds()
         self.range_id = self._range_expr()
         self._totals: dict[int, float] | None = None
@@ -118,6 +118,8 @@ class GlobalOrder:
         return search(0, len(lits))
 
     def _range_totals(self, weight: Column | None = None) -> dict[int, float]:
+        if weight is None and not self.bounds:
+            return {0: self.n}
         w = F.count(F.lit(1)) if weight is None else F.sum(weight)
         rows = self.df.groupBy(self.range_id.alias("r")).agg(w.alias("t")).collect()
         return {r["r"]: r["t"] or 0 for r in rows}

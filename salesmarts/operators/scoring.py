@@ -33,8 +33,8 @@ def rank_bin_score(metrics: DataFrame, value: str, id_col: str = "customer_id",
     return metrics.withColumn(out, _rank_bin_expr(metrics, value, id_col))
 
 
-def _rank_bin_expr(metrics: DataFrame, value: str, id_col: str) -> Column:
-    order = GlobalOrder(metrics.where(F.col(value).isNotNull()), [SortKey(value), SortKey(id_col)])
+def _rank_bin_expr(metrics: DataFrame, value: str, id_col: str, n: int | None = None) -> Column:
+    order = GlobalOrder(metrics.where(F.col(value).isNotNull()), [SortKey(value), SortKey(id_col)], n=n)
     n = order.n
     if n <= 1:
         return F.when(F.col(value).isNotNull(), F.lit(1))
@@ -47,13 +47,13 @@ def _rank_bin_expr(metrics: DataFrame, value: str, id_col: str) -> Column:
     return F.when(F.col(value).isNotNull(), score.cast("int"))
 
 
-def recency_expr(metrics: DataFrame, days: str, id_col: str = "customer_id") -> Column:
+def recency_expr(metrics: DataFrame, days: str, id_col: str = "customer_id", n: int | None = None) -> Column:
     """Recency score from ``days`` since the last order: 5 for the most recent bin, 1 for the oldest.
 
     Bin edges ``e_k`` are the interpolated quantiles at 0-based positions
     ``(n-1)k/5``; a value's bin is the smallest ``k >= 1`` with ``d <= e_k``.
     """
-    order = GlobalOrder(metrics.where(F.col(days).isNotNull()), [SortKey(days), SortKey(id_col)])
+    order = GlobalOrder(metrics.where(F.col(days).isNotNull()), [SortKey(days), SortKey(id_col)], n=n)
     n = order.n
     if n <= 1:
         return F.when(F.col(days).isNotNull(), F.lit(BINS))
@@ -100,9 +100,10 @@ def monetary_score(metrics: DataFrame) -> DataFrame:
 def customer_rfm_analysis(metrics: DataFrame, as_of: _dt.date | str | Column | None = None) -> DataFrame:
     """Customer metrics with lifetime, order frequency, the three scores and their sum (3 to 15)."""
     base = cut_lineage(metrics.withColumn("_days", _days_since(as_of)))
-    recency = recency_expr(base, "_days")
-    frequency = _rank_bin_expr(base, "total_orders", "customer_id")
-    monetary = _rank_bin_expr(base, "total_revenue", "customer_id")
+    counts = base.agg(*[F.count(c).alias(c) for c in ("_days", "total_orders", "total_revenue")]).collect()[0]
+    recency = recency_expr(base, "_days", n=counts["_days"])
+    frequency = _rank_bin_expr(base, "total_orders", "customer_id", n=counts["total_orders"])
+    monetary = _rank_bin_expr(base, "total_revenue", "customer_id", n=counts["total_revenue"])
     scored = base.select(
         *[c for c in metrics.columns],
         *lifetime_columns(),

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmarts.operators import customers, products, staging, topk
-from salesmarts.sources.catalog import materialize_table
+from salesmarts.sources.catalog import materialize_table, written_rows
 from salesmarts.sources.serving import publish_marts
 
 log = logging.getLogger(__name__)
@@ -40,4 +40,5 @@ def run_model_job(
         publish_marts(spark, built, serving_db or f"{db}_serving")
     for row in topk.preview_table(segments, 5).collect():
         log.info("preview customer_segments: %s", row.asDict())
-    return spark.createDataFrame([(n, built[n].count()) for n in MODEL_TABLES], "table_name string, row_count bigint")
+    counts = [(n, written_rows(f"{db}.{n}")) for n in MODEL_TABLES]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -25,12 +25,13 @@ def _money(v) -> str:
     return f"{v:.2f}"
 
 
-def summary_report(spark: SparkSession, db: str, raw_table: str) -> DataFrame:
+def summary_report(spark: SparkSession, db: str, raw_table: str, known_counts: dict[str, int] | None = None) -> DataFrame:
     """Rows of (section, metric, value) describing a warehouse run; never raises.
 
     Sections: ``raw`` (rows of the landed table), ``marts`` (rows per mart that
     exists), ``tiers`` (products per tier), ``top_customer`` and
     ``top_product``. A part that cannot be computed is logged and left out.
+    ``known_counts`` holds mart row counts already known from the writes.
     Values are text: integers plainly, revenues with two decimals. Each part
     is a small aggregate; only its few result rows reach the driver.
     """
@@ -48,7 +49,8 @@ def summary_report(spark: SparkSession, db: str, raw_table: str) -> DataFrame:
     part("raw", lambda: [("raw", "records", str(spark.table(raw_table).count()))])
     for mart in WAREHOUSE_MARTS:
         if exists(mart):
-            part(mart, lambda mart=mart: [("marts", mart, str(spark.table(f"{db}.{mart}").count()))])
+            known = (known_counts or {}).get(mart)
+            part(mart, lambda mart=mart, known=known: [("marts", mart, str(known if known is not None else spark.table(f"{db}.{mart}").count()))])
     if exists("product_analysis"):
         part(
             "tiers",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmarts.operators import customers, periods, products, quality, staging
 from salesmarts.plans.report import WAREHOUSE_MARTS, summary_report
-from salesmarts.sources.catalog import materialize_table, register_view
+from salesmarts.sources.catalog import materialize_table, register_view, written_rows
 from salesmarts.sources.sync import sync_table
 
 log = logging.getLogger(__name__)
@@ -42,12 +42,12 @@ def run_warehouse_job(
     strict = register_view(staging.stage_sales_strict(landed), "stg_sales")
     counts = []
     for name, mart in build_warehouse_marts(strict).items():
-        written = materialize_table(mart, db, name)
-        counts.append((name, written.count()))
+        materialize_table(mart, db, name)
+        counts.append((name, written_rows(f"{db}.{name}")))
     result = spark.createDataFrame(counts, "table_name string, row_count bigint")
     if report:
         try:
-            summary_report(spark, db, f"{db}.{source_table}")
+            summary_report(spark, db, f"{db}.{source_table}", known_counts=dict(counts))
         except Exception as exc:  # the report never fails the run
             log.warning("summary report failed: %s", exc)
     return result

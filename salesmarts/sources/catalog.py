@@ -12,7 +12,8 @@ import re
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -94,8 +95,12 @@ def materialize_table(
 
     The rows go to a new version folder under the database; the table is
     created over it or switched to it only after the write has committed.
+    The number of rows written is counted during the write and kept in
+    ``written_rows(table)``, so callers need not scan the table again.
     """
     spark = df.sparkSession
+    obs = Observation(f"rows_{db}_{name}_{uuid.uuid4().hex[:6]}")
+    df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     location = ensure_database(spark, db)
     table = f"{_check_name(db)}.{_check_name(name)}"
     path = f"{location}/{name}/v_{run_id()}"
@@ -120,4 +125,13 @@ def materialize_table(
     else:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     spark.catalog.refreshTable(table)
+    _WRITTEN[table] = int(obs.get["rows"])
     return spark.table(table)
+
+
+_WRITTEN: dict[str, int] = {}
+
+
+def written_rows(table: str) -> int:
+    """Rows written by the last ``materialize_table`` of ``table`` in this process."""
+    return _WRITTEN[table]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmarts.sources.catalog import materialize_table
+from salesmarts.sources.catalog import materialize_table, written_rows
 
 
 def table_size_bytes(spark: SparkSession, table: str) -> int:
@@ -23,14 +23,11 @@ def table_size_bytes(spark: SparkSession, table: str) -> int:
 def sync_table(source: DataFrame, db: str, target: str) -> dict:
     """Replace ``db.target`` with a full copy of ``source``; return rows and bytes moved.
 
-    Rows are counted while the copy is written (an observed metric), so the
-    source is read once. The copy goes to a new folder and the table switches
+    Rows are counted while the copy is written, so the source is read once. The copy goes to a new folder and the table switches
     to it only after the write commits: a failed sync leaves the target as it was.
     """
-    obs = Observation(f"sync_{target}")
-    observed = source.observe(obs, F.count(F.lit(1)).alias("records"))
-    materialize_table(observed, db, target)
-    records = obs.get["records"]
+    materialize_table(source, db, target)
+    records = written_rows(f"{db}.{target}")
     return {"target_table": target, "records": int(records), "bytes": table_size_bytes(source.sparkSession, f"{db}.{target}")}
 
 
