@@ -89,45 +89,101 @@ def incremental_sales_load(spark: SparkSession, source: DataFrame, state_dir: st
 
 
 # -- daily summary -------------------------------------------------------------
+_DISTINCT_KEYS = {"customers": "customer_id", "products": "product_id"}
+
+
+def _days_path(state_dir: str, seq: int) -> str:
+    return f"{state_dir}/days/version={seq}"
+
+
 def current_daily_summary(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The daily summary of the last committed refresh, or None before the first."""
     runs = committed_runs(spark, state_dir)
     if not runs:
         return None
-    return spark.read.parquet(f"{state_dir}/summary/version={runs[-1]['seq']}")
+    return _summary_columns(spark.read.parquet(_days_path(state_dir, runs[-1]["seq"])))
+
+
+def _summary_columns(days: DataFrame) -> DataFrame:
+    return days.select(
+        "sale_date",
+        "total_orders",
+        F.col("revenue").cast("double").alias("total_revenue"),
+        F.try_divide(F.col("revenue").cast("double"), F.col("total_orders").cast("double")).alias("avg_order_value"),
+        "total_items_sold",
+        "unique_customers",
+        "unique_products",
+    )
 
 
 def refresh_daily_summary(spark: SparkSession, source: DataFrame, state_dir: str, stop_before_commit: bool = False) -> DataFrame:
     """Bring the daily sales summary up to date with rows landed since the last refresh.
 
-    Only the sale dates that new rows touch are recomputed, from all source
-    rows of those dates: distinct customers and products cannot be merged
-    from partial results, while recomputing one day is bounded. The touched
-    dates (at most one per calendar day) are pushed into the scan as an IN
-    filter. The new version is the previous one without those days plus the
-    recomputed days, written under the run's sequence number.
+    Only days that new rows touch change. Lines, revenue and units are added
+    to the day totals. Distinct customers and products cannot be added, so the
+    state also keeps every (day, customer) and (day, product) pair at the run
+    that first saw it; a run keeps the pairs of its new rows that no committed
+    run has, and adds their count per day. A run therefore reads its new rows,
+    the stored pairs of the days it touches (pushed into the scan as an IN
+    filter of at most one value per calendar day), and the one-row-per-day
+    totals; never the older sales lines. Revenue stays decimal in the state.
     """
-    seq, mark, _ = _next_run(spark, state_dir)
-    kept_date = F.when((F.col("quantity") > 0) & (F.col("price") > 0), F.col("order_date"))
+    seq, mark, runs = _next_run(spark, state_dir)
+    committed = [r["seq"] for r in runs]
+    new = staging.stage_sales_strict(_new_rows(source, mark)).where(F.col("sale_date").isNotNull())
     stats = (
         _new_rows(source, mark)
-        .agg(F.count(F.lit(1)).alias("n"), F.max(CURSOR).alias("hw"), F.collect_set(kept_date).alias("days"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(CURSOR).alias("hw"))
         .collect()[0]
     )
-    touched = sorted(stats["days"])
-    previous = current_daily_summary(spark, state_dir)
-    if touched:
-        recomputed = periods.daily_sales_summary(
-            staging.stage_sales_strict(source.where(F.col("order_date").isin(touched)))
+    added = new.groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("add_orders"),
+        F.sum("total_amount").alias("add_revenue"),
+        F.sum("quantity").cast("bigint").alias("add_items"),
+    )
+    touched = sorted(r["sale_date"] for r in added.select("sale_date").collect())
+    fresh_counts = {}
+    for kind, key in _DISTINCT_KEYS.items():
+        candidates = new.where(F.col(key).isNotNull()).select("sale_date", key).distinct()
+        pairs_dir = f"{state_dir}/pairs_{kind}"
+        if committed and touched:
+            known = (
+                spark.read.parquet(pairs_dir)
+                .where(F.col("seq").isin(committed) & F.col("sale_date").isin(touched))
+                .select("sale_date", key)
+            )
+            candidates = candidates.join(known, ["sale_date", key], "left_anti")
+        candidates.sortWithinPartitions("sale_date").write.mode("overwrite").parquet(f"{pairs_dir}/seq={seq}")
+        fresh = spark.read.parquet(f"{pairs_dir}/seq={seq}")
+        fresh_counts[kind] = fresh.groupBy("sale_date").agg(F.count(F.lit(1)).alias(f"add_{kind}"))
+    previous = spark.read.parquet(_days_path(state_dir, committed[-1])) if committed else None
+    delta = added.join(fresh_counts["customers"], "sale_date", "left").join(fresh_counts["products"], "sale_date", "left")
+    zero = F.lit(0).cast("bigint")
+    if previous is None:
+        days = delta.select(
+            "sale_date",
+            F.col("add_orders").alias("total_orders"),
+            F.col("add_revenue").cast("decimal(38,2)").alias("revenue"),
+            F.col("add_items").alias("total_items_sold"),
+            F.coalesce("add_customers", zero).alias("unique_customers"),
+            F.coalesce("add_products", zero).alias("unique_products"),
         )
-        kept = previous.where(~F.col("sale_date").isin(touched)) if previous is not None else None
-        version = recomputed if kept is None else kept.unionByName(recomputed)
-    elif previous is not None:
-        version = previous
     else:
-        version = periods.daily_sales_summary(staging.stage_sales_strict(source.where(F.lit(False))))
-    version.write.mode("overwrite").parquet(f"{state_dir}/summary/version={seq}")
+        merged = previous.join(delta, "sale_date", "full_outer")
+
+        def plus(old: str, add: str):
+            return (F.coalesce(F.col(old), zero) + F.coalesce(F.col(add), zero)).cast("bigint")
+
+        days = merged.select(
+            "sale_date",
+            plus("total_orders", "add_orders").alias("total_orders"),
+            (F.coalesce(F.col("revenue"), F.lit(0)) + F.coalesce(F.col("add_revenue"), F.lit(0))).cast("decimal(38,2)").alias("revenue"),
+            plus("total_items_sold", "add_items").alias("total_items_sold"),
+            plus("unique_customers", "add_customers").alias("unique_customers"),
+            plus("unique_products", "add_products").alias("unique_products"),
+        )
+    days.write.mode("overwrite").parquet(_days_path(state_dir, seq))
     if not stop_before_commit:
         _commit(spark, state_dir, seq, stats["hw"] if stats["hw"] is not None else mark, stats["n"])
     current = current_daily_summary(spark, state_dir)
-    return version if current is None else current
+    return _summary_columns(spark.read.parquet(_days_path(state_dir, seq))) if current is None else current
