@@ -363,3 +363,8 @@ def month_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmarts.sources.partitioned import write_month_partitioned
 
     return write_month_partitioned(_raw(spark, data_dir), scratch_database(spark, "warehouse"), "raw_sales_by_month")
+
+
+def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines sold below list price and the value given up, per product and month."""
+    return products.list_price_discounts(_strict(spark, data_dir), read_table(spark, data_dir, "product_prices"))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 # The four sales regions, in their canonical spelling.
 REGIONS = ["North America", "EMEA", "APAC", "LATAM"]
 
-_DIGITS = r"^[0-9]+$"
-_PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Patterns end in \z (end of text): $ would also match before a final line break.
+_DIGITS = r"^[0-9]+\z"
+_PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # yyyy-MM-dd, optionally followed by T and a time of day.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?\z"
 
 
 def _c(col: str | Column) -> Column:
@@ -39,7 +40,7 @@ def parse_digits(text: Column) -> Column:
 
 def parse_prefixed_number(text: Column, prefix: str) -> Column:
     """``n`` from ``<prefix><digits>``; NULL for any other form."""
-    pattern = "^" + prefix.replace("-", r"\-") + "[0-9]+$"
+    pattern = "^" + prefix.replace("-", r"\-") + r"[0-9]+\z"
     digits = F.substring(text, len(prefix) + 1, 1 << 20)
     return F.when(text.rlike(pattern), digits.try_cast("bigint"))
 

@@ -129,9 +129,11 @@ def customer_lifetime(metrics: DataFrame) -> DataFrame:
 
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Customers and their revenue per value segment and activity flag."""
+    # revenues are cent values: summed as decimals they add up exactly
+    cents = F.col("total_revenue").cast("decimal(38,2)")
     return segments.groupBy("customer_segment", "is_active").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.sum("total_revenue").alias("total_revenue"),
+        F.sum(cents).cast("double").alias("total_revenue"),
     )
 
 

@@ -4,8 +4,8 @@ The exact summaries carry two distinct counts. Spark plans them with one
 ``Expand`` feeding a map-side partial aggregation keyed by (period, customer)
 and (period, product), so the shuffle carries distinct pairs rather than raw
 lines, and a busy day is spread over many reducers by its second key. The
-approximate variant uses HyperLogLog sketches instead, which merge per task
-with no second grouping at all.
+approximate variant uses HLL sketches instead, which merge per task with no
+second grouping at all.
 """
 
 from __future__ import annotations
@@ -105,14 +105,21 @@ def daily_monthly_reconciliation(daily: DataFrame, monthly: DataFrame) -> DataFr
     )
 
 
-def daily_distinct_approx(strict: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers and products per sale date (HyperLogLog, relative error ``rsd``)."""
+def daily_distinct_approx(strict: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers and products per sale date.
+
+    Each day's values go into an HLL sketch (``hll_sketch_agg``): small days
+    are kept as exact coupon lists, large ones as ``2^lg_config_k`` registers
+    (about 0.8% relative error at 14). Sketches merge across tasks, and with
+    ``hll_union_agg`` across days or stream batches, so no distinct values are
+    shuffled.
+    """
     return (
         strict.where(F.col("sale_date").isNotNull())
         .groupBy("sale_date")
         .agg(
-            F.approx_count_distinct("customer_id", rsd).alias("unique_customers"),
-            F.approx_count_distinct("product_id", rsd).alias("unique_products"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("unique_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k)).alias("unique_products"),
         )
     )
 

@@ -227,3 +227,35 @@ def tier_method_comparison(warehouse: DataFrame, model: DataFrame) -> DataFrame:
         "model_revenue",
         same.alias("same_tier"),
     )
+
+
+def list_price_discounts(strict: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per product of the price list and month of sale: how far lines sold below list price.
+
+    Lines of the strict staging are joined to the price list; lines of products
+    missing from it are left out (see ``product_orphans``) and so are lines
+    without a date. The optimizer broadcasts the price list while its size
+    estimate is under the broadcast threshold, and sort-merges beyond it.
+    ``discount_amount`` is list value minus revenue (negative when sold above
+    list); ``discounted_share`` is the share of lines below list price.
+    """
+    lines = strict.where(F.col("sale_date").isNotNull()).join(
+        prices.select("product_id", "list_price"), "product_id", "inner"
+    )
+    below = F.col("unit_price") < F.col("list_price")
+    agg = lines.groupBy("product_id", F.trunc("sale_date", "month").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(below).alias("discounted_lines"),
+        F.sum("total_amount").alias("_revenue"),
+        F.sum(F.col("quantity") * F.col("list_price")).alias("_list_value"),
+    )
+    return agg.select(
+        "product_id",
+        "sale_month",
+        "lines",
+        "discounted_lines",
+        to_double("_revenue").alias("revenue"),
+        to_double("_list_value").alias("list_value"),
+        to_double(F.col("_list_value") - F.col("_revenue")).alias("discount_amount"),
+        (F.col("discounted_lines") / F.col("lines")).alias("discounted_share"),
+    )

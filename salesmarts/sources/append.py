@@ -55,7 +55,7 @@ def number_regional_rows(existing: DataFrame, pending: DataFrame) -> DataFrame:
     Only ids that are exactly ``ORD-`` and digits count; the numbers are kept
     as decimal(38,0) so long ids neither overflow nor get skipped.
     """
-    numbers = F.when(F.col("order_id").rlike(r"^ORD-[0-9]+$"), F.substring("order_id", 5, 1 << 20).try_cast("decimal(38,0)"))
+    numbers = F.when(F.col("order_id").rlike(r"^ORD-[0-9]+\z"), F.substring("order_id", 5, 1 << 20).try_cast("decimal(38,0)"))
     m = existing.agg(F.max(numbers).alias("m")).collect()[0]["m"] or 0
     new_id = F.concat(F.lit("ORD-"), (F.lit(m).cast("decimal(38,0)") + F.col("_pos")).cast("decimal(38,0)").cast("string"))
     others = [c for c in existing.columns if c != "order_id"]

@@ -49,3 +49,10 @@ def test_id_collisions_ignore_pure_repeats(spark):
     feed = _feed(spark, [("ORD-1", "5"), ("ORD-1", "5"), ("ORD-2", "5"), ("ORD-2", "6"), ("ORD-2", "6")])
     got = [(r["order_id"], r["rows_count"], r["distinct_rows"]) for r in quality.regional_id_collisions(feed).collect()]
     assert got == [("ORD-2", 3, 2)]
+
+
+def test_line_breaks_are_not_trimmed_away(spark):
+    # made-up values with a trailing line break, which only spaces-trimming would keep
+    feed = _feed(spark, [("ORD-5\n", "7\n", "2025-03-04\n", None, "20.50\n", "0.08\n")])
+    got = staging.clean_regional_orders(feed).collect()[0]
+    assert (got["order_number"], got["customer_id"], got["order_date"], got["gross_amount"], got["tax_rate"]) == (None,) * 5
