@@ -130,60 +130,76 @@ def refresh_daily_summary(spark: SparkSession, source: DataFrame, state_dir: str
     """
     seq, mark, runs = _next_run(spark, state_dir)
     committed = [r["seq"] for r in runs]
-    new = staging.stage_sales_strict(_new_rows(source, mark)).where(F.col("sale_date").isNotNull())
-    stats = (
-        _new_rows(source, mark)
-        .agg(F.count(F.lit(1)).alias("n"), F.max(CURSOR).alias("hw"))
-        .collect()[0]
+    landed = _new_rows(source, mark)
+    kept = (F.col("quantity") > 0) & (F.col("price") > 0) & F.col("order_date").isNotNull()
+    # One pass over the new rows: per kept day its additive totals, plus the
+    # landing count and high-water mark of all new rows (one row per calendar day).
+    per_day = (
+        landed.groupBy(F.when(kept, F.col("order_date")).alias("sale_date"))
+        .agg(
+            F.count(F.lit(1)).alias("landed"),
+            F.max(CURSOR).alias("hw"),
+            F.count_if(kept).alias("add_orders"),
+            F.sum(F.when(kept, F.col("quantity") * F.col("price"))).cast("decimal(38,2)").alias("add_revenue"),
+            F.sum(F.when(kept, F.col("quantity"))).cast("bigint").alias("add_items"),
+        )
+        .collect()
     )
-    added = new.groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("add_orders"),
-        F.sum("total_amount").alias("add_revenue"),
-        F.sum("quantity").cast("bigint").alias("add_items"),
+    n = sum(r["landed"] for r in per_day)
+    hw = max((r["hw"] for r in per_day if r["hw"] is not None), default=None)
+    totals = [r for r in per_day if r["sale_date"] is not None]
+    touched = sorted(r["sale_date"] for r in totals)
+    added = spark.createDataFrame(
+        [(r["sale_date"], r["add_orders"], r["add_revenue"], r["add_items"]) for r in totals],
+        "sale_date date, add_orders bigint, add_revenue decimal(38,2), add_items bigint",
     )
-    touched = sorted(r["sale_date"] for r in added.select("sale_date").collect())
-    fresh_counts = {}
+    new = staging.stage_sales_strict(landed).where(F.col("sale_date").isNotNull())
+    candidates = None
     for kind, key in _DISTINCT_KEYS.items():
-        candidates = new.where(F.col(key).isNotNull()).select("sale_date", key).distinct()
-        pairs_dir = f"{state_dir}/pairs_{kind}"
-        if committed and touched:
-            known = (
-                spark.read.parquet(pairs_dir)
-                .where(F.col("seq").isin(committed) & F.col("sale_date").isin(touched))
-                .select("sale_date", key)
-            )
-            candidates = candidates.join(known, ["sale_date", key], "left_anti")
-        candidates.sortWithinPartitions("sale_date").write.mode("overwrite").parquet(f"{pairs_dir}/seq={seq}")
-        fresh = spark.read.parquet(f"{pairs_dir}/seq={seq}")
-        fresh_counts[kind] = fresh.groupBy("sale_date").agg(F.count(F.lit(1)).alias(f"add_{kind}"))
+        pairs = new.where(F.col(key).isNotNull()).select("sale_date", F.lit(kind).alias("kind"), F.col(key).alias("id"))
+        candidates = pairs if candidates is None else candidates.unionByName(pairs)
+    candidates = candidates.distinct()
+    pairs_dir = f"{state_dir}/pairs"
+    if committed and touched:
+        known = (
+            spark.read.parquet(pairs_dir)
+            .where(F.col("seq").isin(committed) & F.col("sale_date").isin(touched))
+            .select("sale_date", "kind", "id")
+        )
+        candidates = candidates.join(known, ["sale_date", "kind", "id"], "left_anti")
+    candidates.sortWithinPartitions("sale_date").write.mode("overwrite").parquet(f"{pairs_dir}/seq={seq}")
+    fresh = (
+        spark.read.parquet(f"{pairs_dir}/seq={seq}")
+        .groupBy("sale_date")
+        .agg(*[F.count_if(F.col("kind") == k).alias(f"add_{k}") for k in _DISTINCT_KEYS])
+    )
+    delta = added.join(fresh, "sale_date", "left")
     previous = spark.read.parquet(_days_path(state_dir, committed[-1])) if committed else None
-    delta = added.join(fresh_counts["customers"], "sale_date", "left").join(fresh_counts["products"], "sale_date", "left")
     zero = F.lit(0).cast("bigint")
     if previous is None:
-        days = delta.select(
-            "sale_date",
-            F.col("add_orders").alias("total_orders"),
-            F.col("add_revenue").cast("decimal(38,2)").alias("revenue"),
-            F.col("add_items").alias("total_items_sold"),
-            F.coalesce("add_customers", zero).alias("unique_customers"),
-            F.coalesce("add_products", zero).alias("unique_products"),
+        merged = delta.select(
+            "*",
+            *[zero.alias(c) for c in ("total_orders", "total_items_sold", "unique_customers", "unique_products")],
+            F.lit(0).cast("decimal(38,2)").alias("revenue"),
         )
     else:
         merged = previous.join(delta, "sale_date", "full_outer")
 
-        def plus(old: str, add: str):
-            return (F.coalesce(F.col(old), zero) + F.coalesce(F.col(add), zero)).cast("bigint")
+    def plus(old: str, add: str):
+        return (F.coalesce(F.col(old), zero) + F.coalesce(F.col(add), zero)).cast("bigint")
 
-        days = merged.select(
-            "sale_date",
-            plus("total_orders", "add_orders").alias("total_orders"),
-            (F.coalesce(F.col("revenue"), F.lit(0)) + F.coalesce(F.col("add_revenue"), F.lit(0))).cast("decimal(38,2)").alias("revenue"),
-            plus("total_items_sold", "add_items").alias("total_items_sold"),
-            plus("unique_customers", "add_customers").alias("unique_customers"),
-            plus("unique_products", "add_products").alias("unique_products"),
-        )
+    days = merged.select(
+        "sale_date",
+        plus("total_orders", "add_orders").alias("total_orders"),
+        (F.coalesce(F.col("revenue"), F.lit(0)) + F.coalesce(F.col("add_revenue"), F.lit(0))).cast("decimal(38,2)").alias("revenue"),
+        plus("total_items_sold", "add_items").alias("total_items_sold"),
+        plus("unique_customers", "add_customers").alias("unique_customers"),
+        plus("unique_products", "add_products").alias("unique_products"),
+    )
     days.write.mode("overwrite").parquet(_days_path(state_dir, seq))
-    if not stop_before_commit:
-        _commit(spark, state_dir, seq, stats["hw"] if stats["hw"] is not None else mark, stats["n"])
-    current = current_daily_summary(spark, state_dir)
-    return _summary_columns(spark.read.parquet(_days_path(state_dir, seq))) if current is None else current
+    if stop_before_commit:
+        # a run killed here leaves its folders uncommitted; readers keep the last committed version
+        current = current_daily_summary(spark, state_dir)
+        return current if current is not None else _summary_columns(days.where(F.lit(False)))
+    _commit(spark, state_dir, seq, hw if hw is not None else mark, n)
+    return _summary_columns(spark.read.parquet(_days_path(state_dir, seq)))
