@@ -299,8 +299,8 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmarts.sources.catalog import scratch_database
 
     db = scratch_database(spark, "warehouse")
-    run_warehouse_job(spark, _raw(spark, data_dir), db, report=False)
-    return report(spark, db, f"{db}.raw_sales")
+    counts = run_warehouse_job(spark, _raw(spark, data_dir), db, report=False).collect()
+    return report(spark, db, f"{db}.raw_sales", known_counts={r["table_name"]: r["row_count"] for r in counts})
 
 
 def regional_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:

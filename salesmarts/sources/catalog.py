@@ -8,6 +8,7 @@ see half a table.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from datetime import datetime, timezone
@@ -15,6 +16,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -27,17 +30,19 @@ def _check_name(name: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
-    Raises when the session has none: checkpoints and job state must live on
-    storage every executor can reach, which only the deployment can name.
+    Checkpoints and job state must live on storage every executor can reach.
+    When the session names no checkpoint folder, one is made under the
+    session's warehouse folder, where the tables live.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; checkpointing under %s", configured)
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
