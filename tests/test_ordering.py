@@ -5,6 +5,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from salesmarts.operators import scoring
 from salesmarts.operators.ordering import GlobalOrder, SortKey
@@ -97,3 +98,18 @@ def test_recency_with_many_ranges_equals_one_range(spark):
     finally:
         spark.conf.unset("spark.salesmarts.ordering.rowsPerRange")
     assert many == one
+
+
+def test_ranges_balance_when_a_third_share_one_value(spark):
+    # a hot value held by a third of the rows, like one reseller's order count
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("v"), F.col("id").alias("customer_id")
+    )
+    order = GlobalOrder(df, [SortKey("v"), SortKey("customer_id")], per_range=300)
+    sizes = [r["n"] for r in df.groupBy(order.range_id.alias("r")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) >= 8
+    assert max(sizes) <= 2.5 * 3000 / len(sizes)
+    positions = {r["customer_id"]: r["pos"] for r in order.running("pos").collect()}
+    assert sorted(positions.values()) == list(range(1, 3001))
+    # ids 0, 3, ..., 2997 and id 1 hold the value 1: 1001 rows ahead of all others
+    assert positions[0] == 1 and positions[1] == 2 and positions[2997] == 1001 and positions[2] == 1002
