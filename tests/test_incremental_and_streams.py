@@ -73,6 +73,8 @@ def test_stream_restart_equals_batch(spark, scratch, landed, kind):
     cut = F.col("extracted_at") < F.lit(T0 + dt.timedelta(hours=5))
     _land(landed.where(cut), source, "landing_00000")
     summaries.run_until_caught_up(start(spark, source, target, checkpoint))
+    keys = summaries.DAILY_KEYS if kind == "daily" else summaries.CUSTOMER_DAILY_KEYS
+    summaries.compact_partials(spark, target, keys)
     _land(landed.where(~cut), source, "landing_00001")
     summaries.run_until_caught_up(start(spark, source, target, checkpoint))
     if kind == "daily":
