@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmarts.operators import periods, staging
+from salesmarts.operators import staging
+from salesmarts.sources.catalog import path_exists
 
 CURSOR = "extracted_at"
 _LOG_SCHEMA = T.StructType(
@@ -36,13 +37,10 @@ def _log_path(state_dir: str) -> str:
 
 def committed_runs(spark: SparkSession, state_dir: str) -> list:
     """The committed runs of a state folder, oldest first (one small row per run)."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(state_dir) + "/*")
-        return sorted(log.collect(), key=lambda r: r["seq"])
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
+    if not path_exists(spark, _log_path(state_dir)):
+        return []
+    log = spark.read.schema(_LOG_SCHEMA).parquet(_log_path(state_dir) + "/*")
+    return sorted(log.collect(), key=lambda r: r["seq"])
 
 
 def _next_run(spark: SparkSession, state_dir: str):
