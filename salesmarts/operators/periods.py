@@ -15,16 +15,6 @@ from pyspark.sql import functions as F
 
 from salesmarts.functions import mean_of, month_start, to_double
 
-SUMMARY_MEASURES = [
-    "total_orders",
-    "total_revenue",
-    "avg_order_value",
-    "total_items_sold",
-    "unique_customers",
-    "unique_products",
-]
-
-
 def _period_summary(strict: DataFrame, period: str, period_expr) -> DataFrame:
     agg = (
         strict.where(F.col("sale_date").isNotNull())
@@ -79,10 +69,14 @@ def daily_measures(strict: DataFrame) -> DataFrame:
 
 
 def daily_monthly_reconciliation(daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Compare each month's summary with the sum of its days; revenues are compared to the cent."""
+    """Compare each month's summary with the sum of its days; revenues are compared to the cent.
+
+    Daily revenues are cent values, so they are added as decimals: the sum is
+    exact and does not depend on the order days are merged in.
+    """
     rolled = daily.groupBy(month_start("sale_date").alias("sale_month")).agg(
         F.sum("total_orders").alias("daily_orders"),
-        F.sum("total_revenue").alias("daily_revenue"),
+        F.sum(F.col("total_revenue").cast("decimal(38,2)")).cast("double").alias("daily_revenue"),
     )
     m = monthly.select(
         "sale_month",

@@ -10,7 +10,7 @@ WITH s AS (
     SELECT order_date, count(*) AS n, CAST(sum(amount) AS DOUBLE) AS rev FROM s GROUP BY order_date
 ), dm AS (
     SELECT CAST(date_trunc('month', order_date) AS DATE) AS sale_month, CAST(sum(n) AS BIGINT) AS daily_orders,
-           sum(rev) AS daily_revenue
+           CAST(sum(CAST(rev AS DECIMAL(38, 2))) AS DOUBLE) AS daily_revenue
     FROM da GROUP BY 1
 )
 SELECT coalesce(mo.sale_month, dm.sale_month) AS sale_month, monthly_orders, monthly_revenue,

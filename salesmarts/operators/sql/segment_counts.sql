@@ -1,4 +1,4 @@
--- Customers and revenue per value segment and activity flag.
+-- Customers and revenue per value segment and activity flag; revenues add up exactly.
 WITH m AS (
     SELECT customer_id,
            CAST(sum(quantity * price) AS DOUBLE) AS total_revenue,
@@ -13,5 +13,6 @@ s AS (
            total_revenue
     FROM m, a
 )
-SELECT customer_segment, is_active, count(*) AS customers, sum(total_revenue) AS total_revenue
+SELECT customer_segment, is_active, count(*) AS customers,
+       CAST(sum(CAST(total_revenue AS DECIMAL(38, 2))) AS DOUBLE) AS total_revenue
 FROM s GROUP BY customer_segment, is_active
