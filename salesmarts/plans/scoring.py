@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmarts.operators import products, quality, scoring, staging
-from salesmarts.sources.catalog import materialize_table
+from salesmarts.sources.catalog import materialize_table, run_concurrently
 
 GATED_TABLES = ["customer_segments", "product_analysis", "customer_rfm_analysis", "product_cohorts"]
 
@@ -26,9 +26,13 @@ def run_scoring_job(spark: SparkSession, seed: DataFrame, db: str, as_of: _dt.da
     """Score customers and build cohorts next to the model marts in ``db``, then gate on emptiness.
 
     Reads ``db.customer_metrics`` (from the model run), writes
-    ``customer_rfm_analysis`` and ``product_cohorts``, and counts the four
+    ``customer_rfm_analysis`` and ``product_cohorts`` concurrently, and counts the four
     gated tables in order; raises ``EmptyTableError`` naming the first empty one.
     """
-    build_rfm_table(spark.table(f"{db}.customer_metrics"), db, as_of)
-    build_cohort_table(seed, db)
+    run_concurrently(
+        {
+            "customer_rfm_analysis": lambda: build_rfm_table(spark.table(f"{db}.customer_metrics"), db, as_of),
+            "product_cohorts": lambda: build_cohort_table(seed, db),
+        }
+    )
     return quality.check_not_empty(spark, {name: spark.table(f"{db}.{name}") for name in GATED_TABLES})

@@ -145,6 +145,39 @@ def materialize_table(
 _WRITTEN: dict[str, int] = {}
 
 
+def run_concurrently(steps: dict, max_parallel: int = 8) -> dict:
+    """Run independent steps, each from its own driver thread; return their results by name.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent writes share the cluster instead of queuing behind each
+    other's last tasks. The first failure is raised after every started step
+    has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(steps)))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        results, error = {}, None
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:
+                error = error or exc
+    if error is not None:
+        raise error
+    return results
+
+
+def materialize_tables(builders: dict, db: str, max_parallel: int = 8) -> dict[str, DataFrame]:
+    """Build and write several independent tables concurrently; return them by name.
+
+    ``builders`` maps a table name to a function returning its DataFrame. A
+    failure leaves each table either at its new or at its previous version.
+    """
+    steps = {name: (lambda name=name: materialize_table(builders[name](), db, name)) for name in builders}
+    return run_concurrently(steps, max_parallel)
+
+
 def written_rows(table: str) -> int:
     """Rows written by the last ``materialize_table`` of ``table`` in this process."""
     return _WRITTEN[table]
