@@ -160,9 +160,15 @@ def product_cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.tier_method_comparison(
-        product_analysis_quantile(spark, data_dir), product_analysis_ranked(spark, data_dir)
+    from salesmarts.sources.catalog import run_concurrently
+
+    marts = run_concurrently(
+        {
+            "warehouse": lambda: product_analysis_quantile(spark, data_dir),
+            "model": lambda: product_analysis_ranked(spark, data_dir),
+        }
     )
+    return products.tier_method_comparison(marts["warehouse"], marts["model"])
 
 
 # -- periods ---------------------------------------------------------------
@@ -245,21 +251,29 @@ def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_schema(specs, tables, fail=False)
 
 
+def quality_gate_order() -> list[str]:
+    """The model and scoring tables in the order the quality gate checks them."""
+    return ["customer_segments", "product_analysis", "customer_rfm_analysis", "product_cohorts"]
+
+
 def check_marts_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the model and scoring tables; raises naming the first empty one."""
+    from salesmarts.sources.catalog import run_concurrently
+
     raw = _raw(spark, data_dir)
     lenient = staging.stage_sales_lenient(raw)
     as_of = run_date(raw)
     metrics = customers.customer_order_metrics(lenient)
-    return quality.check_not_empty(
-        spark,
+    # the ranked mart and the scores each settle their cut points first; do both at once
+    tables = run_concurrently(
         {
-            "customer_segments": customers.customer_segments(metrics, as_of=as_of),
-            "product_analysis": products.product_analysis_ranked(products.product_order_stats(lenient)),
-            "customer_rfm_analysis": scoring.customer_rfm_analysis(metrics, as_of=as_of),
-            "product_cohorts": products.product_cohorts(lenient),
-        },
+            "customer_segments": lambda: customers.customer_segments(metrics, as_of=as_of),
+            "product_analysis": lambda: products.product_analysis_ranked(products.product_order_stats(lenient)),
+            "customer_rfm_analysis": lambda: scoring.customer_rfm_analysis(metrics, as_of=as_of),
+            "product_cohorts": lambda: products.product_cohorts(lenient),
+        }
     )
+    return quality.check_not_empty(spark, {name: tables[name] for name in quality_gate_order()})
 
 
 # -- jobs that write tables ----------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmarts.operators.staging import timestamps_to_dates
-from salesmarts.sources.catalog import _check_name
+from salesmarts.sources.catalog import _check_name, run_concurrently
 
 # Serving table -> (clustering key, column definitions).
 SERVING_TABLES = {
@@ -53,10 +53,11 @@ def publish_table(df: DataFrame, table: str, cluster_by: str) -> int:
 
 
 def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], db: str) -> DataFrame:
-    """Create the serving tables if absent, append each mart, and count each table after."""
+    """Create the serving tables if absent, append each mart (concurrently), and count each table after."""
     create_serving_tables(spark, db)
-    rows = []
-    for name, df in marts.items():
-        key, _ = SERVING_TABLES[name]
-        rows.append((name, publish_table(df, f"{db}.{name}", key)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    steps = {
+        name: (lambda name=name, df=df: publish_table(df, f"{db}.{name}", SERVING_TABLES[name][0]))
+        for name, df in marts.items()
+    }
+    counts = run_concurrently(steps)
+    return spark.createDataFrame([(name, counts[name]) for name in marts], "table_name string, row_count bigint")
