@@ -197,6 +197,25 @@ def validate_schema(
     return report
 
 
+def unfit_value_counts(df: DataFrame, expected: dict[str, str]) -> DataFrame:
+    """Per expected column, the non-NULL values that do not convert to the expected type.
+
+    ``expected`` maps column names to Spark type names (``bigint``,
+    ``decimal(12,2)``, ``date``...). One pass over the table counts, per column,
+    values whose ``try_cast`` to that type is NULL; columns the table lacks
+    are reported with NULL counts. Rows come in the order of ``expected``.
+    """
+    present = {c.lower(): c for c in df.columns}
+    checks = {
+        f"c{i}": F.count_if(F.col(present[c.lower()]).isNotNull() & F.col(present[c.lower()]).try_cast(t).isNull())
+        for i, (c, t) in enumerate(expected.items())
+        if c.lower() in present
+    }
+    counts = df.agg(*[e.alias(k) for k, e in checks.items()]).collect()[0].asDict() if checks else {}
+    rows = [(c, t, counts.get(f"c{i}")) for i, (c, t) in enumerate(expected.items())]
+    return df.sparkSession.createDataFrame(rows, "column_name string, expected_type string, unfit_values bigint")
+
+
 def table_row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row count per named table, in the given order."""
     parts = [

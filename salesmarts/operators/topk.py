@@ -38,6 +38,10 @@ def products_in_tier(products: DataFrame, tier: str = "Gold") -> DataFrame:
     )
 
 
-def preview_table(df: DataFrame, n: int = 5) -> DataFrame:
-    """Up to ``n`` rows of a table, for a look after a run; which rows is not fixed."""
-    return df.limit(n)
+def preview_table(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows of a table, for a look after a run.
+
+    Without ``order_by`` which rows is not fixed; with it, the first ``n`` in
+    that order (a top-k that keeps ``n`` rows per task).
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -84,3 +84,15 @@ def test_stream_restart_equals_batch(spark, scratch, landed, kind):
         got = summaries.customer_daily_from_stream(spark, target)
         want = customers.customer_daily_summary(staging.stage_sales_lenient(landed))
     assert rows(got) == rows(want)
+
+
+def test_stream_copy_is_exactly_once_across_restarts(spark, scratch, landed):
+    base = _state(scratch, "copy")
+    source, target, checkpoint = f"{base}/landed", f"{base}/copy", f"{base}/checkpoint"
+    cut = F.col("extracted_at") < F.lit(T0 + dt.timedelta(hours=5))
+    _land(landed.where(cut), source, "landing_00000")
+    summaries.run_until_caught_up(summaries.start_landing_copy(spark, source, target, checkpoint))
+    summaries.run_until_caught_up(summaries.start_landing_copy(spark, source, target, checkpoint))
+    _land(landed.where(~cut), source, "landing_00001")
+    summaries.run_until_caught_up(summaries.start_landing_copy(spark, source, target, checkpoint))
+    assert rows(spark.read.parquet(target)) == rows(landed)

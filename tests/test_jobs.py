@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmarts import schemas
-from salesmarts.operators import quality
+from salesmarts.operators import quality, topk
 from salesmarts.plans.model import run_model_job
 from salesmarts.plans.report import summary_report
 from salesmarts.plans.warehouse import run_warehouse_job
@@ -171,3 +171,15 @@ def test_csv_seed_round_trip_with_nulls(spark, raw, scratch):
     loaded = load_csv_seed(spark, path)
     assert loaded.schema == schemas.SEED_SALES
     assert rows(loaded) == rows(seed)
+
+
+def test_unfit_values_per_expected_column(spark):
+    # made-up text values, some of which do not convert
+    df = spark.createDataFrame([("1", "2025-01-01", "x"), ("a", "2025-02-30", None), (None, "bad", "1.5")], "id string, d string, amount string")
+    got = [(r["column_name"], r["unfit_values"]) for r in quality.unfit_value_counts(df, {"id": "bigint", "D": "date", "amount": "decimal(12,2)", "gone": "int"}).collect()]
+    assert got == [("id", 1), ("D", 2), ("amount", 1), ("gone", None)]
+
+
+def test_preview_with_order(spark):
+    df = spark.range(20).select((F.col("id") * 7 % 20).alias("v"))
+    assert [r["v"] for r in topk.preview_table(df, 3, ["v"]).collect()] == [0, 1, 2]
