@@ -5,33 +5,39 @@ row positions and order statistics over customers or products would then be
 bounded by one executor. ``GlobalOrder`` does the same work in ranges:
 
 1. Count the rows, and choose one range per ``rows_per_range`` rows.
-2. Sample the sort key, and keep range bounds as literals in the plan. Every
-   recomputation, after a lost executor too, then puts a row in the same range.
-3. Find each row's range with a binary search made of ``CASE`` expressions
-   over struct comparisons, and count the rows of each range. There are as
-   many counts as ranges: a bounded list that goes to the driver.
-4. Give rows their position inside the range with a window partitioned by
-   range, and add the range's offset.
-
-Sort keys must be unique (add an id as the last key) so that ranges balance
-even when one value is shared by a third of the rows. Inputs are read several
-times, so callers pass materialised DataFrames (see ``cut_lineage``).
+2. ``repartitionByRange`` sends each row to its range (Spark samples the keys
+   and finds a row's range by binary search), and ``sortWithinPartitions``
+   sorts each range.
+3. Right after the sort, each row records its range (``spark_partition_id``)
+   and its place in the range (``monotonically_increasing_id`` keeps the
+   record number in its low 33 bits). The result is checkpointed, so these
+   numbers are data from then on: a recomputation after a lost executor reads
+   them back instead of drawing new range bounds.
+4. The rows per range are counted (one small row per range goes to the driver),
+   and a row's global position is its range's offset plus its place.
+
+Sort keys must be unique (add an id as the last key), so that ranges balance
+even when one value is shared by a third of the rows, and so that positions are
+the same on every run.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmarts.sources.catalog import cut_lineage
+
 ROWS_PER_RANGE_CONF = "spark.salesmarts.ordering.rowsPerRange"
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-SAMPLES_PER_RANGE = 64
-MAX_RANGES = 4096
-_SEED = 20240101
+DEFAULT_ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 100_000
+_LOW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -55,126 +61,69 @@ class GlobalOrder:
     """Positions and order statistics of ``df`` sorted by ``keys``."""
 
     def __init__(self, df: DataFrame, keys: list[SortKey | str], per_range: int | None = None, n: int | None = None):
-        self.df = df
         self.keys = _as_keys(keys)
-        self._per_range = per_range or rows_per_range(df)
+        self.n = df.count() if n is None else n
+        per_range = per_range or rows_per_range(df)
+        self.ranges = min(MAX_RANGES, max(1, math.ceil(self.n / per_range)))
+        order = [F.col(k.column).asc_nulls_last() if k.nulls_last else F.col(k.column).asc_nulls_first() for k in self.keys]
+        part = F.spark_partition_id().cast("long")
+        placed = (
+            df.repartitionByRange(self.ranges, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_range", part)
+            .withColumn("_place", F.monotonically_increasing_id() - F.shiftleft(part, _LOW_BITS))
+        )
+        self.ordered = cut_lineage(placed)
+        rows = self.ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("rows")).collect()
+        sizes = {r["_range"]: r["rows"] for r in rows}
+        self.range_sizes = [sizes.get(i, 0) for i in range(max(sizes, default=-1) + 1)]
+        self.offsets = [0, *itertools.accumulate(self.range_sizes)][: len(self.range_sizes)]
         fields: list[Column] = []
         self._types: list[T.DataType] = []
         schema = {f.name: f.dataType for f in df.schema.fields}
         for i, key in enumerate(self.keys):
             c = F.col(key.column)
-            flag = c.isNull() if key.nulls_last else c.isNotNull()
-            fields += [flag.alias(f"f{i}"), c.alias(f"v{i}")]
+            fields += [(c.isNull() if key.nulls_last else c.isNotNull()).alias(f"f{i}"), c.alias(f"v{i}")]
             self._types += [T.BooleanType(), schema[key.column]]
         self.key = F.struct(*fields)
-        self.n = df.count() if n is None else n
-        self.bounds = self._sample_bounds()
-        self.range_id = self._range_expr()
-        self._totals: dict[int, float] | None = None
-
-    # -- ranges ---------------------------------------------------------
-    def _sample_bounds(self) -> list[tuple]:
-        ranges = min(MAX_RANGES, max(1, math.ceil(self.n / self._per_range)))
-        if ranges <= 1:
-            return []
-        fraction = min(1.0, ranges * SAMPLES_PER_RANGE / self.n)
-        sample = (
-            self.df.select(self.key.alias("k"))
-            .sample(withReplacement=False, fraction=fraction, seed=_SEED)
-            .orderBy("k")
-            .collect()
-        )
-        keys = [tuple(r["k"]) for r in sample]
-        bounds: list[tuple] = []
-        for i in range(1, ranges):
-            b = keys[i * len(keys) // ranges] if keys else None
-            if b is not None and (not bounds or bounds[-1] != b):
-                bounds.append(b)
-        return bounds
-
-    def literal(self, values: tuple) -> Column:
-        """A key literal comparable with ``self.key``."""
-        return F.struct(
-            *[F.lit(v).cast(t).alias(f"{'f' if j % 2 == 0 else 'v'}{j // 2}") for j, (v, t) in enumerate(zip(values, self._types))]
-        )
 
     def key_literal(self, values: tuple) -> Column:
-        """The literal of a key given by its column values (as ``at_positions`` returns them)."""
-        full: list = []
-        for key, v in zip(self.keys, values):
-            full += [(v is None) if key.nulls_last else (v is not None), v]
-        return self.literal(tuple(full))
-
-    def _range_expr(self) -> Column:
-        lits = [self.literal(b) for b in self.bounds]
-
-        def search(lo: int, hi: int) -> Column:
-            # the answer is the number of bounds <= key, known to lie in [lo, hi]
-            if lo == hi:
-                return F.lit(lo)
-            mid = (lo + hi + 1) // 2
-            return F.when(self.key >= lits[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
-
-        return search(0, len(lits))
-
-    def _range_totals(self, weight: Column | None = None) -> dict[int, float]:
-        if weight is None and not self.bounds:
-            return {0: self.n}
-        w = F.count(F.lit(1)) if weight is None else F.sum(weight)
-        rows = self.df.groupBy(self.range_id.alias("r")).agg(w.alias("t")).collect()
-        return {r["r"]: r["t"] or 0 for r in rows}
-
-    def _offsets(self, totals: dict[int, float]) -> list:
-        offsets, acc = [], 0
-        for r in range(len(self.bounds) + 1):
-            offsets.append(acc)
-            acc += totals.get(r, 0)
-        return offsets
-
-    def _window(self) -> Window:
-        return Window.partitionBy("_range").orderBy("_key")
-
-    # -- results --------------------------------------------------------
-    def running(self, out: str, weight: str | None = None) -> DataFrame:
-        """``df`` plus ``out``: the 1-based position, or the running sum of ``weight`` up to the row."""
-        weight_col = F.col(weight) if weight else None
-        offsets = self._offsets(self._range_totals(weight_col))
-        wtype = "bigint" if weight is None else self.df.schema[weight].dataType.simpleString()
-        offset_of = F.element_at(F.array(*[F.lit(o).cast(wtype) for o in offsets]), F.col("_range") + 1)
-        w = self._window()
-        if weight is None:
-            local = F.row_number().over(w)
-        else:
-            local = F.sum(weight_col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        """A literal comparable with ``self.key``, for a key given by its column values."""
+        parts = []
+        for i, (key, v, t) in enumerate(zip(self.keys, values, self._types[1::2])):
+            flag = (v is None) if key.nulls_last else (v is not None)
+            parts += [F.lit(flag).alias(f"f{i}"), F.lit(v).cast(t).alias(f"v{i}")]
+        return F.struct(*parts)
+
+    def running(self, out: str) -> DataFrame:
+        """The rows of ``df`` plus ``out``, their 1-based position in the order.
+
+        Range offsets are a table of one row per range, at most ``MAX_RANGES``
+        rows, so it is broadcast to the join.
+        """
+        spark = self.ordered.sparkSession
+        offsets = spark.createDataFrame(list(enumerate(self.offsets)), "_range long, _offset long")
         return (
-            self.df.withColumn("_range", self.range_id)
-            .withColumn("_key", self.key)
-            .withColumn(out, (offset_of + local).cast(wtype))
-            .drop("_range", "_key")
+            self.ordered.join(F.broadcast(offsets), "_range", "left")
+            .withColumn(out, F.coalesce(F.col("_offset"), F.lit(0).cast("long")) + F.col("_place") + 1)
+            .drop("_range", "_place", "_offset")
         )
 
     def at_positions(self, positions: list[int]) -> dict[int, tuple]:
         """Sort keys of the rows at the given 0-based positions, as tuples of key values."""
         wanted = sorted({p for p in positions if 0 <= p < self.n})
-        if not wanted:
-            return {}
-        if self._totals is None:
-            self._totals = self._range_totals()
-        offsets = self._offsets(self._totals)
         targets: dict[tuple[int, int], int] = {}
         for p in wanted:
-            r = max(i for i, o in enumerate(offsets) if o <= p and self._totals.get(i, 0) > 0)
-            targets[(r, p - offsets[r] + 1)] = p
-        ranges = sorted({r for r, _ in targets})
-        ranked = (
-            self.df.withColumn("_range", self.range_id)
-            .where(F.col("_range").isin(ranges))
-            .withColumn("_key", self.key)
-            .withColumn("_pos", F.row_number().over(self._window()))
-        )
+            # the last non-empty range starting at or before p holds it
+            r = bisect.bisect_right(self.offsets, p) - 1
+            while self.range_sizes[r] == 0:
+                r -= 1
+            targets[(r, p - self.offsets[r])] = p
+        if not targets:
+            return {}
         cond = None
-        for r, local in targets:
-            c = (F.col("_range") == r) & (F.col("_pos") == local)
+        for r, place in targets:
+            c = (F.col("_range") == r) & (F.col("_place") == place)
             cond = c if cond is None else cond | c
-        rows = ranked.where(cond).select("_range", "_pos", *[k.column for k in self.keys]).collect()
-        return {targets[(row["_range"], row["_pos"])]: tuple(row[k.column] for k in self.keys) for row in rows}
+        rows = self.ordered.where(cond).select("_range", "_place", *[k.column for k in self.keys]).collect()
+        return {targets[(row["_range"], row["_place"])]: tuple(row[k.column] for k in self.keys) for row in rows}

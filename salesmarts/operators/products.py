@@ -4,8 +4,7 @@ Two tiering rules exist. The warehouse rule compares a product's revenue with
 the interpolated 0.33 and 0.67 quantiles; the model rule uses the revenue
 percent rank at 33 and 66. Both need a global order over products, which
 ``GlobalOrder`` provides without a single-partition window: the warehouse rule
-needs only two order statistics, the model rule a running count over distinct
-revenue values.
+needs only two order statistics, the model rule row positions.
 """
 
 from __future__ import annotations
@@ -153,20 +152,22 @@ def product_analysis_ranked(stats: DataFrame) -> DataFrame:
     """Model product mart: statistics plus revenue percent rank and a tier at 66 and 33.
 
     Rows are ordered by revenue ascending with NULL revenue last; the rank is 1
-    plus the rows strictly before, so equal revenues share it. Ranks come from
-    a running count over distinct revenue values, joined back on the value.
+    plus the rows strictly before, so equal revenues share it: it is the first
+    position of the row's revenue in (revenue, product id) order. Positions come
+    from ``GlobalOrder``; the first position per revenue value is an
+    aggregation (partial per task, so a revenue shared by many products is
+    merged before the shuffle) joined back on the value.
     """
     base = cut_lineage(stats)
-    n = base.count()
-    values = cut_lineage(
-        base.where(F.col("total_revenue").isNotNull()).groupBy("total_revenue").agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    counted = GlobalOrder(values, [SortKey("total_revenue")]).running("_upto", weight="_rows")
-    before = counted.select("total_revenue", (F.col("_upto") - F.col("_rows")).alias("_before"))
-    non_null = base.where(F.col("total_revenue").isNotNull()).count()
-    ranked = base.join(before, on="total_revenue", how="left").withColumn(
-        "_before", F.coalesce(F.col("_before"), F.lit(non_null).cast("bigint"))
-    )
+    order = GlobalOrder(base, [SortKey("total_revenue"), SortKey("product_id")])
+    n = order.n
+    positioned = order.running("_pos")
+    first = positioned.groupBy("total_revenue").agg(F.min("_pos").alias("_first"))
+    ranked = positioned.join(
+        first.withColumnRenamed("total_revenue", "_rev"),
+        positioned["total_revenue"].eqNullSafe(F.col("_rev")),
+        "left",
+    ).withColumn("_before", F.col("_first") - 1)
     if n <= 1:
         pct = F.lit(0.0)
         tier = F.lit("Bronze")

@@ -15,7 +15,7 @@ ARRIVAL_ORDER = [SortKey("batch_no"), SortKey("line_no")]
 
 def _positions(pending: DataFrame) -> DataFrame:
     """``pending`` plus ``_pos``, its 1-based place in (batch_no, line_no) order, computed in ranges."""
-    return GlobalOrder(cut_lineage(pending), ARRIVAL_ORDER).running("_pos")
+    return GlobalOrder(pending, ARRIVAL_ORDER).running("_pos")
 
 
 def number_sales_lines(existing: DataFrame, pending: DataFrame) -> DataFrame:

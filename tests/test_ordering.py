@@ -32,7 +32,7 @@ def test_positions_match_a_full_sort(spark, per_range):
     df = _frame(spark, 301, seed=per_range)
     order = GlobalOrder(df, [SortKey("v"), SortKey("customer_id")], per_range=per_range)
     if per_range < 301:
-        assert len(order.bounds) > 1
+        assert order.ranges > 1 and len([x for x in order.range_sizes if x]) > 1
     got = {r["customer_id"]: r["pos"] for r in order.running("pos").collect()}
     assert got == _brute_positions(df)
 
@@ -47,14 +47,12 @@ def test_order_statistics_match_a_full_sort(spark, per_range):
     assert {p: found[p] for p in wanted} == {p: (brute[p]["v"], brute[p]["customer_id"]) for p in wanted}
 
 
-def test_weighted_running_sum(spark):
-    df = spark.createDataFrame([(v, v % 4 + 1) for v in range(50)], "v bigint, w bigint")
-    got = {r["v"]: r["upto"] for r in GlobalOrder(df, ["v"], per_range=7).running("upto", weight="w").collect()}
-    acc, want = 0, {}
-    for v in range(50):
-        acc += v % 4 + 1
-        want[v] = acc
-    assert got == want
+def test_positions_survive_empty_ranges(spark):
+    df = spark.createDataFrame([(v,) for v in range(50)], "v bigint")
+    order = GlobalOrder(df, ["v"], per_range=3)
+    got = {r["v"]: r["pos"] for r in order.running("pos").collect()}
+    assert got == {v: v + 1 for v in range(50)}
+    assert order.at_positions([0, 25, 49, 50]) == {0: (0,), 25: (25,), 49: (49,)}
 
 
 def _bins_brute(values):
@@ -106,7 +104,7 @@ def test_ranges_balance_when_a_third_share_one_value(spark):
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("v"), F.col("id").alias("customer_id")
     )
     order = GlobalOrder(df, [SortKey("v"), SortKey("customer_id")], per_range=300)
-    sizes = [r["n"] for r in df.groupBy(order.range_id.alias("r")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    sizes = [x for x in order.range_sizes if x]
     assert len(sizes) >= 8
     assert max(sizes) <= 2.5 * 3000 / len(sizes)
     positions = {r["customer_id"]: r["pos"] for r in order.running("pos").collect()}

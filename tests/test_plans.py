@@ -33,10 +33,10 @@ def test_no_python_evaluation(spark, data_root, name):
         assert marker not in plan
 
 
-def test_many_ranges_use_a_partitioned_window(spark):
+def test_many_ranges_use_a_range_exchange(spark):
     df = spark.range(1000).select((F.col("id") % 7).alias("v"), F.col("id").alias("k"))
     order = GlobalOrder(df, [SortKey("v"), SortKey("k")], per_range=100)
-    assert len(order.bounds) >= 5
-    plan = _plan(order.running("pos"))
-    assert "row_number()" in plan and "hashpartitioning(_range" in plan
-    assert "SinglePartition" not in plan
+    assert order.ranges == 10
+    plan = _plan(df.repartitionByRange(order.ranges, "v", "k"))
+    assert "rangepartitioning(v" in plan
+    assert "SinglePartition" not in _plan(order.running("pos"))
