@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmarts.operators.ordering import GlobalOrder, SortKey
@@ -13,60 +14,77 @@ from salesmarts.sources.catalog import cut_lineage
 ARRIVAL_ORDER = [SortKey("batch_no"), SortKey("line_no")]
 
 
-def _positions(pending: DataFrame) -> DataFrame:
-    """``pending`` plus ``_pos``, its 1-based place in (batch_no, line_no) order, computed in ranges."""
-    return GlobalOrder(pending, ARRIVAL_ORDER).running("_pos")
+def largest_id(existing: DataFrame, id_col: str, prefix: str | None = None):
+    """The largest id in use: a plain maximum, or the largest n of ids exactly ``<prefix><digits>``.
 
-
-def number_sales_lines(existing: DataFrame, pending: DataFrame) -> DataFrame:
-    """Pending sales lines with order ids ``m + i``, ``m`` the largest existing id.
-
-    Lines are otherwise unchanged; nothing is filtered.
+    Prefixed numbers are read as decimal(38,0), so long ids neither overflow
+    nor get skipped; ids of any other form are ignored. 0 when there is none.
     """
-    m = existing.agg(F.max("order_id").alias("m")).collect()[0]["m"] or 0
-    return _positions(pending).select(
-        (F.lit(m).cast("bigint") + F.col("_pos")).alias("order_id"),
-        "customer_id",
-        "product_id",
-        "quantity",
-        "price",
-        "order_date",
-    )
-
-
-def append_sales_batch(existing_table: str, pending: DataFrame, run_time: _dt.datetime | None = None) -> DataFrame:
-    """Append pending lines to ``existing_table`` with new order ids; return the appended lines.
-
-    The numbered lines are materialised first so the ids are fixed, then
-    written in one insert: Spark's commit makes the new files visible together
-    at job commit, so a failed append adds nothing. ``extracted_at`` is the run time.
+    if prefix is None:
+        found = existing.agg(F.max(id_col).alias("m")).collect()[0]["m"]
+    else:
+        pattern = "^" + re.escape(prefix) + r"[0-9]+\z"
+        digits = F.substring(F.col(id_col), len(prefix) + 1, 1 << 20)
+        number = F.when(F.col(id_col).rlike(pattern), digits.try_cast("decimal(38,0)"))
+        found = existing.agg(F.max(number).alias("m")).collect()[0]["m"]
+    return found or 0
+
+
+def number_batch(
+    existing: DataFrame, batch: DataFrame, order_by: list[SortKey], id_col: str = "order_id", prefix: str | None = None
+) -> DataFrame:
+    """``batch`` with new ids ``m + i``: ``m`` the largest id in use, ``i`` the 1-based place in ``order_by``.
+
+    Places come from ``GlobalOrder``, so numbering a large batch is spread over
+    ranges rather than one task. The result has the id, then the batch's
+    columns that the existing table has, in the table's order.
+    """
+    m = largest_id(existing, id_col, prefix)
+    positioned = GlobalOrder(batch, order_by).running("_pos")
+    if prefix is None:
+        new_id = F.lit(m).cast("bigint") + F.col("_pos")
+    else:
+        number = (F.lit(m).cast("decimal(38,0)") + F.col("_pos")).cast("decimal(38,0)")
+        new_id = F.concat(F.lit(prefix), number.cast("string"))
+    kept = [c for c in existing.columns if c != id_col and c in batch.columns]
+    return positioned.select(new_id.alias(id_col), *kept)
+
+
+def append_with_ids(
+    existing_table: str,
+    batch: DataFrame,
+    order_by: list[SortKey],
+    id_col: str = "order_id",
+    prefix: str | None = None,
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Append ``batch`` to ``existing_table`` with ids continuing the largest one; return the numbered rows.
+
+    The numbered rows are materialised first so the ids are fixed, then
+    written in one insert, with ``extra`` columns (such as a landing time)
+    added. Spark's commit makes the new files visible together at job commit,
+    so a failed append adds nothing; nothing is filtered and existing rows are
+    untouched.
     """
-    spark = pending.sparkSession
+    spark = batch.sparkSession
     existing = spark.table(existing_table)
-    lines = cut_lineage(number_sales_lines(existing, pending))
-    landed = F.lit(run_time or _dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
-    lines.withColumn("extracted_at", landed).select(*existing.columns).write.insertInto(existing_table)
-    return lines
+    rows = cut_lineage(number_batch(existing, batch, order_by, id_col, prefix))
+    out = rows
+    for name, value in (extra or {}).items():
+        out = out.withColumn(name, value)
+    out.select(*existing.columns).write.insertInto(existing_table)
+    return rows
 
 
-def number_regional_rows(existing: DataFrame, pending: DataFrame) -> DataFrame:
-    """Pending regional rows with ids ``ORD-<m + i>``, ``m`` the largest ``ORD-<digits>`` number in use.
+def append_sales_batch(existing_table: str, pending: DataFrame, run_time: _dt.datetime | None = None) -> DataFrame:
+    """Append pending sales lines in (batch_no, line_no) order with order ids after the largest one.
 
-    Only ids that are exactly ``ORD-`` and digits count; the numbers are kept
-    as decimal(38,0) so long ids neither overflow nor get skipped.
+    Returns the appended lines without their landing time, which is the run time.
     """
-    numbers = F.when(F.col("order_id").rlike(r"^ORD-[0-9]+\z"), F.substring("order_id", 5, 1 << 20).try_cast("decimal(38,0)"))
-    m = existing.agg(F.max(numbers).alias("m")).collect()[0]["m"] or 0
-    new_id = F.concat(F.lit("ORD-"), (F.lit(m).cast("decimal(38,0)") + F.col("_pos")).cast("decimal(38,0)").cast("string"))
-    others = [c for c in existing.columns if c != "order_id"]
-    return _positions(pending).select(new_id.alias("order_id"), *others)
+    landed = F.lit(run_time or _dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
+    return append_with_ids(existing_table, pending, ARRIVAL_ORDER, "order_id", None, {"extracted_at": landed})
 
 
 def append_regional_batch(existing_table: str, pending: DataFrame) -> DataFrame:
-    """Append pending regional rows with new ``ORD-n`` ids; return the appended rows."""
-    spark = pending.sparkSession
-    existing = spark.table(existing_table)
-    rows = cut_lineage(number_regional_rows(existing, pending))
-    rows.select(*existing.columns).write.insertInto(existing_table)
-    return rows
-
+    """Append pending regional rows in (batch_no, line_no) order with ids ``ORD-<n>`` after the largest one."""
+    return append_with_ids(existing_table, pending, ARRIVAL_ORDER, "order_id", "ORD-")
