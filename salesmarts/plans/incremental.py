@@ -14,7 +14,9 @@ so late rows for old days are picked up; it assumes rows land with increasing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,14 +74,15 @@ def incremental_sales_load(spark: SparkSession, source: DataFrame, state_dir: st
     """Copy the source rows landed since the last committed load; return the whole copy.
 
     The filter on the landing time reaches the Parquet scan, so row groups
-    landed before the mark are skipped. Repeated rows are copied as often as
-    they occur. ``stop_before_commit`` writes the data but not the log row,
+    landed before the mark are skipped; rows and the new mark are counted while
+    the rows are written. Repeated rows are copied as often as they occur. ``stop_before_commit`` writes the data but not the log row,
     as a run killed at that point would.
     """
     seq, mark, _ = _next_run(spark, state_dir)
-    new = _new_rows(source, mark)
-    stats = new.agg(F.count(F.lit(1)).alias("n"), F.max(CURSOR).alias("hw")).collect()[0]
+    obs = Observation(f"load_{seq}_{uuid.uuid4().hex[:6]}")
+    new = _new_rows(source, mark).observe(obs, F.count(F.lit(1)).alias("n"), F.max(CURSOR).alias("hw"))
     new.write.mode("overwrite").parquet(f"{state_dir}/data/load_seq={seq}")
+    stats = obs.get
     if stop_before_commit:
         return loaded_rows(spark, state_dir)
     _commit(spark, state_dir, seq, stats["hw"] if stats["hw"] is not None else mark, stats["n"])

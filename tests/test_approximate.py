@@ -25,3 +25,11 @@ def test_approx_daily_distincts_within_five_percent(spark, data_root):
     for day, r in approx.items():
         for col in ("unique_customers", "unique_products"):
             assert abs(r[col] - exact[day][col]) <= 0.05 * exact[day][col]
+
+
+def test_preview_rows_come_from_the_segments_once(spark, data_root):
+    data = f"{data_root}/odd"
+    preview = [tuple(r) for r in entrypoints.preview_table(spark, data).collect()]
+    segments = {tuple(r) for r in entrypoints.customer_segments(spark, data).collect()}
+    assert len(preview) == 5 and len(set(preview)) == 5
+    assert set(preview) <= segments
