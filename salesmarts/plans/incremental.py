@@ -1,13 +1,13 @@
 """Incremental loads that survive restarts.
 
 Both jobs keep a run log in a state folder: one small Parquet row per
-committed run with its sequence number and high-water mark, the largest
-landing time (``extracted_at``) loaded so far. A run reads the log, takes the
-source rows landed after the mark, writes its output under its own sequence
-number, and only then appends its log row. A run that stops before its log row
-is written leaves an uncommitted folder that readers ignore; started again it
-takes the same sequence number and mark and overwrites that folder, so nothing
-is lost or counted twice. The cursor is the landing time, not the order date,
+committed run with its sequence number, its high-water mark (the largest
+landing time, ``extracted_at``, loaded so far) and the folders it wrote. A run
+reads the log, takes the source rows landed after the mark, writes its output
+to new folders of its own, and only then adds its log row. Readers follow the
+log, so a run that stops before its log row leaves folders nobody reads; started
+again it takes the same sequence number and mark and writes fresh folders.
+Nothing is lost or counted twice, and no folder is ever removed. The cursor is the landing time, not the order date,
 so late rows for old days are picked up; it assumes rows land with increasing
 ``extracted_at``, as a sync appends them.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmarts.operators import staging
-from salesmarts.sources.catalog import path_exists
+from salesmarts.sources.catalog import path_exists, run_id
 
 CURSOR = "extracted_at"
 _LOG_SCHEMA = T.StructType(
@@ -29,6 +29,8 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("high_water", T.TimestampType()),
         T.StructField("rows_loaded", T.LongType()),
+        T.StructField("output", T.StringType()),
+        T.StructField("pairs", T.StringType()),
     ]
 )
 
@@ -52,10 +54,14 @@ def _next_run(spark: SparkSession, state_dir: str):
     return seq, mark, runs
 
 
-def _commit(spark: SparkSession, state_dir: str, seq: int, high_water, rows: int) -> None:
-    spark.createDataFrame([(seq, high_water, rows)], _LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{_log_path(state_dir)}/seq={seq:09d}"
-    )
+def _fresh(state_dir: str, kind: str, seq: int) -> str:
+    """A folder no earlier attempt has used, for one attempt of run ``seq``."""
+    return f"{state_dir}/{kind}/{seq:09d}_{run_id()}"
+
+
+def _commit(spark: SparkSession, state_dir: str, seq: int, high_water, rows: int, output: str, pairs: str | None = None) -> None:
+    row = [(seq, high_water, rows, output, pairs)]
+    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(_fresh(state_dir, "log", seq))
 
 
 def _new_rows(source: DataFrame, mark) -> DataFrame:
@@ -63,11 +69,12 @@ def _new_rows(source: DataFrame, mark) -> DataFrame:
 
 
 # -- raw copy ----------------------------------------------------------------
-def loaded_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+def loaded_rows(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
     """The rows of all committed loads of ``state_dir``."""
-    seqs = [r["seq"] for r in committed_runs(spark, state_dir)]
-    data = spark.read.parquet(f"{state_dir}/data")
-    return data.where(F.col("load_seq").isin(seqs)).drop("load_seq")
+    paths = [r["output"] for r in committed_runs(spark, state_dir)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def incremental_sales_load(spark: SparkSession, source: DataFrame, state_dir: str, stop_before_commit: bool = False) -> DataFrame:
@@ -75,34 +82,31 @@ def incremental_sales_load(spark: SparkSession, source: DataFrame, state_dir: st
 
     The filter on the landing time reaches the Parquet scan, so row groups
     landed before the mark are skipped; rows and the new mark are counted while
-    the rows are written. Repeated rows are copied as often as they occur. ``stop_before_commit`` writes the data but not the log row,
-    as a run killed at that point would.
+    the rows are written. Repeated rows are copied as often as they occur.
+    ``stop_before_commit`` writes the data but not the log row, as a run killed
+    at that point would.
     """
     seq, mark, _ = _next_run(spark, state_dir)
     obs = Observation(f"load_{seq}_{uuid.uuid4().hex[:6]}")
     new = _new_rows(source, mark).observe(obs, F.count(F.lit(1)).alias("n"), F.max(CURSOR).alias("hw"))
-    new.write.mode("overwrite").parquet(f"{state_dir}/data/load_seq={seq}")
+    output = _fresh(state_dir, "data", seq)
+    new.write.mode("errorifexists").parquet(output)
     stats = obs.get
-    if stop_before_commit:
-        return loaded_rows(spark, state_dir)
-    _commit(spark, state_dir, seq, stats["hw"] if stats["hw"] is not None else mark, stats["n"])
-    return loaded_rows(spark, state_dir)
+    if not stop_before_commit:
+        _commit(spark, state_dir, seq, stats["hw"] if stats["hw"] is not None else mark, stats["n"], output)
+    return loaded_rows(spark, state_dir, source.schema)
 
 
 # -- daily summary -------------------------------------------------------------
 _DISTINCT_KEYS = {"customers": "customer_id", "products": "product_id"}
 
 
-def _days_path(state_dir: str, seq: int) -> str:
-    return f"{state_dir}/days/version={seq}"
-
-
 def current_daily_summary(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The daily summary of the last committed refresh, or None before the first."""
     runs = committed_runs(spark, state_dir)
     if not runs:
         return None
-    return _summary_columns(spark.read.parquet(_days_path(state_dir, runs[-1]["seq"])))
+    return _summary_columns(spark.read.parquet(runs[-1]["output"]))
 
 
 def _summary_columns(days: DataFrame) -> DataFrame:
@@ -130,7 +134,6 @@ def refresh_daily_summary(spark: SparkSession, source: DataFrame, state_dir: str
     totals; never the older sales lines. Revenue stays decimal in the state.
     """
     seq, mark, runs = _next_run(spark, state_dir)
-    committed = [r["seq"] for r in runs]
     landed = _new_rows(source, mark)
     kept = (F.col("quantity") > 0) & (F.col("price") > 0) & F.col("order_date").isNotNull()
     # One pass over the new rows: per kept day its additive totals, plus the
@@ -160,22 +163,19 @@ def refresh_daily_summary(spark: SparkSession, source: DataFrame, state_dir: str
         pairs = new.where(F.col(key).isNotNull()).select("sale_date", F.lit(kind).alias("kind"), F.col(key).alias("id"))
         candidates = pairs if candidates is None else candidates.unionByName(pairs)
     candidates = candidates.distinct()
-    pairs_dir = f"{state_dir}/pairs"
-    if committed and touched:
-        known = (
-            spark.read.parquet(pairs_dir)
-            .where(F.col("seq").isin(committed) & F.col("sale_date").isin(touched))
-            .select("sale_date", "kind", "id")
-        )
+    known_paths = [r["pairs"] for r in runs]
+    if known_paths and touched:
+        known = spark.read.parquet(*known_paths).where(F.col("sale_date").isin(touched)).select("sale_date", "kind", "id")
         candidates = candidates.join(known, ["sale_date", "kind", "id"], "left_anti")
-    candidates.sortWithinPartitions("sale_date").write.mode("overwrite").parquet(f"{pairs_dir}/seq={seq}")
+    pairs_path = _fresh(state_dir, "pairs", seq)
+    candidates.sortWithinPartitions("sale_date").write.mode("errorifexists").parquet(pairs_path)
     fresh = (
-        spark.read.parquet(f"{pairs_dir}/seq={seq}")
+        spark.read.parquet(pairs_path)
         .groupBy("sale_date")
         .agg(*[F.count_if(F.col("kind") == k).alias(f"add_{k}") for k in _DISTINCT_KEYS])
     )
     delta = added.join(fresh, "sale_date", "left")
-    previous = spark.read.parquet(_days_path(state_dir, committed[-1])) if committed else None
+    previous = spark.read.parquet(runs[-1]["output"]) if runs else None
     zero = F.lit(0).cast("bigint")
     if previous is None:
         merged = delta.select(
@@ -197,10 +197,11 @@ def refresh_daily_summary(spark: SparkSession, source: DataFrame, state_dir: str
         plus("unique_customers", "add_customers").alias("unique_customers"),
         plus("unique_products", "add_products").alias("unique_products"),
     )
-    days.write.mode("overwrite").parquet(_days_path(state_dir, seq))
+    days_path = _fresh(state_dir, "days", seq)
+    days.write.mode("errorifexists").parquet(days_path)
     if stop_before_commit:
         # a run killed here leaves its folders uncommitted; readers keep the last committed version
         current = current_daily_summary(spark, state_dir)
         return current if current is not None else _summary_columns(days.where(F.lit(False)))
-    _commit(spark, state_dir, seq, hw if hw is not None else mark, n)
-    return _summary_columns(spark.read.parquet(_days_path(state_dir, seq)))
+    _commit(spark, state_dir, seq, hw if hw is not None else mark, n, days_path, pairs_path)
+    return _summary_columns(spark.read.parquet(days_path))

@@ -40,5 +40,5 @@ def load_csv_seed(spark: SparkSession, path: str, schema: T.StructType = schemas
 
 
 def write_csv_seed(df: DataFrame, path: str) -> None:
-    """Write rows as header-led CSV parts in ``path``, empty fields for NULL."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Write rows as header-led CSV parts in a new folder ``path``, empty fields for NULL."""
+    df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)

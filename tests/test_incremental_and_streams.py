@@ -62,7 +62,7 @@ def test_daily_refresh_tracks_full_rebuild(spark, scratch, landed):
 
 
 def _land(df, source_dir, name):
-    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(source_dir, name))
+    df.coalesce(1).write.mode("errorifexists").parquet(os.path.join(source_dir, name))
 
 
 @pytest.mark.parametrize("kind", ["daily", "customer_daily"])
