@@ -19,14 +19,17 @@ from salesmarts.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed sales lines of ``data_dir``."""
     return read_table(spark, data_dir, "raw_sales")
 
 
 def _strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse staging of the landed sales lines."""
     return staging.stage_sales_strict(_raw(spark, data_dir))
 
 
 def _lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model staging of the landed sales lines."""
     return staging.stage_sales_lenient(_raw(spark, data_dir))
 
 
@@ -38,55 +41,67 @@ def run_date(raw: DataFrame) -> _dt.date:
 
 # -- staging ---------------------------------------------------------------
 def stage_sales_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines with positive quantity and price, renamed for the warehouse marts, with their amount."""
     return _strict(spark, data_dir)
 
 
 def stage_sales_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines with positive quantity whatever their price, with their amount, for the model marts."""
     return _lenient(spark, data_dir)
 
 
 def timestamps_to_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_sales with its landing time narrowed to the UTC calendar date."""
     return staging.timestamps_to_dates(_raw(spark, data_dir))
 
 
 def clean_regional_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-text regional feed typed: order number, customer, date, region, amounts, code and status."""
     return staging.clean_regional_orders(read_table(spark, data_dir, "raw_sales_data"))
 
 
 # -- customers -------------------------------------------------------------
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse customer mart: lines, revenue, mean line, first and last date, products and units per customer."""
     return customers.customer_metrics(_strict(spark, data_dir))
 
 
 def customer_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model customer mart: distinct orders, revenue, mean line, first and last date; NULL customer included."""
     return customers.customer_order_metrics(_lenient(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value segment and activity flag per model customer, as of the day after the last order."""
     raw = _raw(spark, data_dir)
     metrics = customers.customer_order_metrics(staging.stage_sales_lenient(raw))
     return customers.customer_segments(metrics, as_of=run_date(raw))
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and revenue per value segment and activity flag."""
     return customers.segment_counts(customer_segments(spark, data_dir))
 
 
 def customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between each customer's first and last order, and orders per day of that lifetime."""
     return customers.customer_lifetime(customer_order_metrics(spark, data_dir))
 
 
 def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency score 5 (most recent) to 1 per customer."""
     raw = _raw(spark, data_dir)
     metrics = customers.customer_order_metrics(staging.stage_sales_lenient(raw))
     return scoring.recency_score(metrics, as_of=run_date(raw))
 
 
 def frequency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency score 1 to 5 per customer from its distinct order count."""
     return scoring.frequency_score(customer_order_metrics(spark, data_dir))
 
 
 def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monetary score 1 to 5 per customer from its revenue."""
     return scoring.monetary_score(customer_order_metrics(spark, data_dir))
 
 
@@ -98,59 +113,73 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and lines per customer and order date over the model staging."""
     return customers.customer_daily_summary(_lenient(spark, data_dir))
 
 
 def customer_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, units, spend and date range per customer and product."""
     return customers.customer_product_affinity(_strict(spark, data_dir))
 
 
 def customer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All warehouse customers by revenue, highest first: which customers bring the most revenue."""
     return topk.customer_leaderboard(customer_metrics(spark, data_dir))
 
 
 def top_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse customer with the highest revenue."""
     return topk.top_customers(customer_metrics(spark, data_dir), 1)
 
 
 def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of the customer segments, for a look after a model run."""
     return topk.preview_table(customer_segments(spark, data_dir), 5)
 
 
 # -- products --------------------------------------------------------------
 def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse product statistics: lines, units, revenue, unit price mean and range, distinct buyers."""
     return products.product_price_stats(_strict(spark, data_dir))
 
 
 def product_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model product statistics: distinct orders, units, revenue, mean and spread of line amounts."""
     return products.product_order_stats(_lenient(spark, data_dir))
 
 
 def revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 0.33 and 0.67 quantiles of warehouse product revenue, interpolated exactly."""
     return products.revenue_quantiles(product_price_stats(spark, data_dir))
 
 
 def revenue_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 0.33 and 0.67 quantiles of product revenue from a mergeable sketch."""
     return products.revenue_quantiles_approx(product_price_stats(spark, data_dir))
 
 
 def product_analysis_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse product mart with Gold, Silver and Bronze tiers against the revenue quantiles."""
     return products.product_analysis_quantile(product_price_stats(spark, data_dir))
 
 
 def product_analysis_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model product mart with revenue percent rank and tiers at 66 and 33."""
     return products.product_analysis_ranked(product_order_stats(spark, data_dir))
 
 
 def tier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse products per tier, alphabetical."""
     return products.tier_breakdown(product_analysis_quantile(spark, data_dir))
 
 
 def top_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse product with the highest revenue, with its tier."""
     return topk.top_products(product_analysis_quantile(spark, data_dir), 1)
 
 
 def products_in_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold warehouse products by revenue, highest first."""
     return topk.products_in_tier(product_analysis_quantile(spark, data_dir), "Gold")
 
 
@@ -160,6 +189,7 @@ def product_cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's warehouse tier beside its model tier."""
     from salesmarts.sources.catalog import run_concurrently
 
     marts = run_concurrently(
@@ -173,14 +203,17 @@ def tier_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- periods ---------------------------------------------------------------
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, revenue, mean line, units and distinct customers and products per sale date."""
     return periods.daily_sales_summary(_strict(spark, data_dir))
 
 
 def monthly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily measures per calendar month, with distinct counts over the whole month."""
     return periods.monthly_sales_summary(_strict(spark, data_dir))
 
 
 def daily_monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month's summary agrees with the sum of its days."""
     strict = _strict(spark, data_dir)
     return periods.daily_monthly_reconciliation(
         periods.daily_measures(strict), periods.monthly_sales_summary(strict)
@@ -188,51 +221,63 @@ def daily_monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def daily_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers and products per sale date, from HLL sketches."""
     return periods.daily_distinct_approx(_strict(spark, data_dir))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lines, revenue and distinct customers and products, newest month first."""
     return periods.monthly_sales_trend(monthly_sales_summary(spark, data_dir))
 
 
 # -- checks ----------------------------------------------------------------
 def null_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL values per column of the landed sales table."""
     return quality.null_check(_raw(spark, data_dir))
 
 
 def duplicate_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows beyond one per order id in the landed sales table."""
     return quality.duplicate_order_check(_raw(spark, data_dir))
 
 
 def date_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest order date, and rows without one."""
     return quality.date_range_check(_raw(spark, data_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that occur more than once, with their copy counts."""
     return quality.exact_duplicate_rows(_raw(spark, data_dir))
 
 
 def redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines that a later sync delivered again."""
     return quality.redelivered_rows(_raw(spark, data_dir))
 
 
 def landing_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct orders per number of days between order and landing."""
     return quality.landing_lag_profile(_raw(spark, data_dir))
 
 
 def product_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose product is missing from the price list, per product."""
     return quality.product_orphans(_raw(spark, data_dir), read_table(spark, data_dir, "product_prices"))
 
 
 def regional_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional order ids that name rows differing in some column."""
     return quality.regional_id_collisions(read_table(spark, data_dir, "raw_sales_data"))
 
 
 def regional_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, blank, distinct and untypeable values per column of the regional feed."""
     return quality.regional_feed_profile(read_table(spark, data_dir, "raw_sales_data"))
 
 
 def regional_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, orders, customers and gross amount per region, month and status of the typed feed."""
     return regional.regional_order_summary(clean_regional_orders(spark, data_dir))
 
 
@@ -240,6 +285,7 @@ INPUT_TABLE_NAMES = ["raw_sales", "raw_sales_data", "pending_sales", "pending_re
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the six input tables."""
     return quality.table_row_counts(spark, {n: read_table(spark, data_dir, n) for n in INPUT_TABLE_NAMES})
 
 
@@ -300,6 +346,7 @@ def product_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the warehouse job into a new database; rows written per mart."""
     from salesmarts.plans.warehouse import run_warehouse_job
     from salesmarts.sources.catalog import scratch_database
 
@@ -318,6 +365,7 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the regional job into a new database; rows of the landed feed and the typed orders."""
     from salesmarts.plans.regional import run_regional_job
     from salesmarts.sources.catalog import scratch_database
 
@@ -325,6 +373,7 @@ def regional_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the model job into a new database; rows per model table."""
     from salesmarts.plans.model import run_model_job
     from salesmarts.sources.catalog import scratch_database
 
@@ -373,6 +422,7 @@ def sync_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write raw_sales partitioned by order month and read it back."""
     from salesmarts.sources.catalog import scratch_database
     from salesmarts.sources.partitioned import write_month_partitioned
 

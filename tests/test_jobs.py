@@ -183,3 +183,13 @@ def test_unfit_values_per_expected_column(spark):
 def test_preview_with_order(spark):
     df = spark.range(20).select((F.col("id") * 7 % 20).alias("v"))
     assert [r["v"] for r in topk.preview_table(df, 3, ["v"]).collect()] == [0, 1, 2]
+
+
+def test_concurrent_writes_raise_and_keep_each_table_whole(spark):
+    db = catalog.scratch_database(spark, "conc")
+    catalog.materialize_tables({"a": lambda: spark.range(2), "b": lambda: spark.range(3)}, db)
+    bad = lambda: spark.range(5).select((F.lit(1) / (F.col("id") - 2)).cast("int").alias("id"))  # divides by zero when the rows are written
+    with pytest.raises(Exception):
+        catalog.materialize_tables({"a": lambda: spark.range(4), "b": bad}, db)
+    assert spark.table(f"{db}.a").count() == 4
+    assert spark.table(f"{db}.b").count() == 3
