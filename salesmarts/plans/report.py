@@ -87,7 +87,11 @@ def summary_report(spark: SparkSession, db: str, raw_table: str, known_counts: d
         part("top_product", top_product)
     for section, metric, value in rows:
         log.info("%-13s %-26s %s", section, metric, value)
-    return spark.createDataFrame(rows, _REPORT_SCHEMA)
+    try:
+        return spark.createDataFrame(rows, _REPORT_SCHEMA)
+    except Exception as exc:  # the report must never fail the run
+        log.warning("report rows could not be built: %s", exc)
+        return spark.createDataFrame([], _REPORT_SCHEMA)
 
 
 def render_report(report: DataFrame) -> str:
