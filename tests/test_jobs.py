@@ -193,3 +193,13 @@ def test_concurrent_writes_raise_and_keep_each_table_whole(spark):
         catalog.materialize_tables({"a": lambda: spark.range(4), "b": bad}, db)
     assert spark.table(f"{db}.a").count() == 4
     assert spark.table(f"{db}.b").count() == 3
+
+
+def test_failed_sync_leaves_the_target_as_it_was(spark, raw):
+    db = catalog.scratch_database(spark, "sync")
+    sync.sync_table(raw, db, "raw_copy")
+    # a source whose rows cannot be produced: the order id divides by zero
+    broken = raw.withColumn("order_id", (F.col("order_id") / F.lit(0)).cast("bigint"))
+    with pytest.raises(Exception):
+        sync.sync_table(broken, db, "raw_copy")
+    assert rows(spark.table(f"{db}.raw_copy")) == rows(raw)
