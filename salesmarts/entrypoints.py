@@ -432,3 +432,8 @@ def month_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines sold below list price and the value given up, per product and month."""
     return products.list_price_discounts(_strict(spark, data_dir), read_table(spark, data_dir, "product_prices"))
+
+
+def regional_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, orders, customers, gross amount and tax per region and order date of the typed feed."""
+    return regional.regional_daily_summary(clean_regional_orders(spark, data_dir))
