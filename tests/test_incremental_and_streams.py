@@ -96,3 +96,13 @@ def test_stream_copy_is_exactly_once_across_restarts(spark, scratch, landed):
     _land(landed.where(~cut), source, "landing_00001")
     summaries.run_until_caught_up(summaries.start_landing_copy(spark, source, target, checkpoint))
     assert rows(spark.read.parquet(target)) == rows(landed)
+
+
+def test_stream_reads_empty_before_anything_lands(spark, scratch):
+    base = _state(scratch, "empty")
+    os.makedirs(f"{base}/landed")
+    summaries.run_until_caught_up(
+        summaries.start_daily_sales_stream(spark, f"{base}/landed", f"{base}/summary", f"{base}/checkpoint")
+    )
+    out = summaries.daily_sales_from_stream(spark, f"{base}/summary")
+    assert out.collect() == [] and out.columns[0] == "sale_date"
