@@ -437,3 +437,22 @@ def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, orders, customers, gross amount and tax per region and order date of the typed feed."""
     return regional.regional_daily_summary(clean_regional_orders(spark, data_dir))
+
+
+TRANSITION_DAYS = 30
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value-segment moves between the run 30 days before the run date and the run date.
+
+    The earlier run saw the lines landed before its date; the current run sees all lines.
+    """
+    from salesmarts.functions import utc_date
+
+    raw = _raw(spark, data_dir)
+    as_of = run_date(raw)
+    earlier = as_of - _dt.timedelta(days=TRANSITION_DAYS)
+    seen_then = raw.where(utc_date("extracted_at") < F.lit(earlier))
+    previous = customers.customer_segments(customers.customer_order_metrics(staging.stage_sales_lenient(seen_then)), as_of=earlier)
+    current = customers.customer_segments(customers.customer_order_metrics(staging.stage_sales_lenient(raw)), as_of=as_of)
+    return customers.segment_transitions(previous, current)

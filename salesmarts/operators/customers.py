@@ -168,3 +168,25 @@ def customer_product_affinity(strict: DataFrame) -> DataFrame:
         "first_purchase_date",
         "last_purchase_date",
     )
+
+
+def segment_transitions(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Customers moving between value segments from one run to the next.
+
+    ``previous`` and ``current`` are ``customer_segments`` results of two runs.
+    One row per (previous_segment, current_segment) pair present: customers
+    and their current revenue. A customer absent from the earlier run has a
+    NULL previous segment; the NULL customer matches only itself. Both sides
+    are one row per customer, so the join is one-to-one.
+    """
+    p = previous.select(F.col("customer_id").alias("_pid"), F.col("customer_segment").alias("previous_segment"))
+    c = current.select(
+        F.col("customer_id").alias("_cid"),
+        F.col("customer_segment").alias("current_segment"),
+        F.col("total_revenue").cast("decimal(38,2)").alias("_revenue"),
+    )
+    joined = c.join(p, c["_cid"].eqNullSafe(p["_pid"]), "left")
+    return joined.groupBy("previous_segment", "current_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_revenue").cast("double").alias("current_revenue"),
+    )
