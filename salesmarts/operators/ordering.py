@@ -127,3 +127,109 @@ class GlobalOrder:
             cond = c if cond is None else cond | c
         rows = self.ordered.where(cond).select("_range", "_place", *[k.column for k in self.keys]).collect()
         return {targets[(row["_range"], row["_place"])]: tuple(row[k.column] for k in self.keys) for row in rows}
+
+
+SAMPLE_SIZE = 200_000
+
+
+def sort_key(keys: list[SortKey | str]) -> Column:
+    """A struct that compares like the sort order of ``keys`` (NULL placement included)."""
+    return F.struct(*_key_fields(_as_keys(keys)))
+
+
+def key_literal(df: DataFrame, keys: list[SortKey | str], values: tuple) -> Column:
+    """A literal comparable with ``sort_key(keys)``, for a key given by its column values."""
+    keys = _as_keys(keys)
+    schema = {f.name: f.dataType for f in df.schema.fields}
+    return _literal(keys, [schema[k.column] for k in keys], values)
+
+
+def _key_fields(keys: list[SortKey]) -> list[Column]:
+    fields: list[Column] = []
+    for i, key in enumerate(keys):
+        c = F.col(key.column)
+        fields += [(c.isNull() if key.nulls_last else c.isNotNull()).alias(f"f{i}"), c.alias(f"v{i}")]
+    return fields
+
+
+def _literal(keys: list[SortKey], types: list[T.DataType], values: tuple) -> Column:
+    parts = []
+    for i, (key, v, t) in enumerate(zip(keys, values, types)):
+        flag = (v is None) if key.nulls_last else (v is not None)
+        parts += [F.lit(flag).alias(f"f{i}"), F.lit(v).cast(t).alias(f"v{i}")]
+    return F.struct(*parts)
+
+
+def order_statistics(
+    df: DataFrame,
+    keys: list[SortKey | str],
+    positions: list[int],
+    n: int | None = None,
+    per_range: int | None = None,
+    sample_size: int = SAMPLE_SIZE,
+) -> dict[int, tuple]:
+    """Sort keys of the rows at the given 0-based positions of ``df`` in ``keys`` order.
+
+    Small inputs (one range) are sorted whole by ``GlobalOrder``. Larger ones
+    use selection: a bounded sample of keys brackets each wanted position,
+    one aggregation pass counts exactly the rows below and inside each
+    bracket, and only the rows inside the brackets are sorted. When a bracket
+    misses its position (an unlucky sample), the whole input is sorted instead,
+    so the answer is always exact.
+    """
+    keys = _as_keys(keys)
+    n = df.count() if n is None else n
+    per_range = per_range or rows_per_range(df)
+    wanted = sorted({p for p in positions if 0 <= p < n})
+    if not wanted:
+        return {}
+    if n <= per_range:
+        return GlobalOrder(df, keys, per_range=per_range, n=n).at_positions(wanted)
+    schema = {f.name: f.dataType for f in df.schema.fields}
+    types = [schema[k.column] for k in keys]
+    key = F.struct(*_key_fields(keys))
+    fraction = min(1.0, sample_size / n)
+    sample = sorted(tuple(r["k"]) for r in df.select(key.alias("k")).sample(False, fraction, seed=20240101).collect())
+    m = len(sample)
+    # a sample quantile's index has a standard deviation of at most sqrt(m)/2: four of them each way
+    spread = int(2 * math.sqrt(max(m, 1))) + 2
+    brackets = {}
+    for p in wanted:
+        t = p * m / n
+        lo_i, hi_i = math.floor(t) - spread, math.ceil(t) + spread
+        lo = sample[lo_i] if 0 <= lo_i < m else None
+        hi = sample[hi_i] if 0 <= hi_i < m else None
+        brackets[p] = (lo, hi)
+
+    def lit(values: tuple) -> Column:
+        return _literal(keys, types, tuple(values[1::2]))
+
+    def inside(lo, hi) -> Column:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (key >= lit(lo))
+        if hi is not None:
+            cond = cond & (key <= lit(hi))
+        return cond
+
+    in_any = None
+    for lo, hi in brackets.values():
+        in_any = inside(lo, hi) if in_any is None else in_any | inside(lo, hi)
+    checks = []
+    for i, (p, (lo, hi)) in enumerate(brackets.items()):
+        below = key < lit(lo) if lo is not None else F.lit(False)
+        checks += [
+            F.count_if(below).alias(f"lt{i}"),
+            F.count_if(inside(lo, hi)).alias(f"in{i}"),
+            F.count_if(below & in_any).alias(f"ulow{i}"),
+        ]
+    counts = df.agg(*checks).collect()[0]
+    for i, p in enumerate(brackets):
+        if not counts[f"lt{i}"] <= p < counts[f"lt{i}"] + counts[f"in{i}"]:
+            return GlobalOrder(df, keys, per_range=per_range, n=n).at_positions(wanted)
+    # the wanted row sits at (p - rows below its bracket) within its bracket, and
+    # rows of other brackets below it move it up by as many places
+    local = {p: p - counts[f"lt{i}"] + counts[f"ulow{i}"] for i, p in enumerate(brackets)}
+    candidates = df.where(in_any)
+    found = GlobalOrder(candidates, keys, per_range=per_range).at_positions(list(local.values()))
+    return {p: found[q] for p, q in local.items()}

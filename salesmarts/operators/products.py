@@ -2,9 +2,9 @@
 
 Two tiering rules exist. The warehouse rule compares a product's revenue with
 the interpolated 0.33 and 0.67 quantiles; the model rule uses the revenue
-percent rank at 33 and 66. Both need a global order over products, which
-``GlobalOrder`` provides without a single-partition window: the warehouse rule
-needs only two order statistics, the model rule row positions.
+percent rank at 33 and 66. Both need a global order over products without a
+single-partition window: the warehouse rule needs only two order statistics
+(``order_statistics``), the model rule row positions (``GlobalOrder``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmarts.functions import mean_of, month_text, to_double
-from salesmarts.operators.ordering import GlobalOrder, SortKey
+from salesmarts.operators.ordering import GlobalOrder, SortKey, order_statistics
 from salesmarts.sources.catalog import cut_lineage
 
 # Warehouse cut points, as quantiles of product revenue.
@@ -71,16 +71,21 @@ def product_order_stats(lenient: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_order(stats: DataFrame) -> GlobalOrder:
-    return GlobalOrder(
-        stats.where(F.col("total_revenue").isNotNull()), [SortKey("total_revenue"), SortKey("product_id")]
-    )
+REVENUE_ORDER = [SortKey("total_revenue"), SortKey("product_id")]
+
+
+def _revenues_at(stats: DataFrame, positions: list[int], n: int) -> dict[int, tuple]:
+    """(revenue, product) keys at the given positions among products with a revenue."""
+    return order_statistics(stats.where(F.col("total_revenue").isNotNull()), REVENUE_ORDER, positions, n=n)
+
+
+def _revenue_count(stats: DataFrame) -> int:
+    return stats.where(F.col("total_revenue").isNotNull()).count()
 
 
 def revenue_quantile_values(stats: DataFrame, cuts: tuple[float, ...] = QUANTILE_CUTS) -> list[float | None]:
     """Interpolated quantiles of ``total_revenue``, computed exactly and rounded once to double."""
-    order = _revenue_order(stats)
-    n = order.n
+    n = _revenue_count(stats)
     if n == 0:
         return [None for _ in cuts]
     plan = []
@@ -88,7 +93,7 @@ def revenue_quantile_values(stats: DataFrame, cuts: tuple[float, ...] = QUANTILE
         h = Fraction(str(q)) * (n - 1)
         lo = h.numerator // h.denominator
         plan.append((lo, h - lo))
-    found = order.at_positions([lo for lo, _ in plan] + [lo + 1 for lo, frac in plan if frac])
+    found = _revenues_at(stats, [lo for lo, _ in plan] + [lo + 1 for lo, frac in plan if frac], n)
     out = []
     for lo, frac in plan:
         x_lo = Fraction(Decimal(repr(found[lo][0])))
@@ -128,15 +133,14 @@ def product_analysis_quantile(stats: DataFrame, cuts: tuple[float, float] = QUAN
     revenue values at those positions are the only cut points needed.
     """
     base = cut_lineage(stats)
-    order = _revenue_order(base)
-    n = order.n
+    n = _revenue_count(base)
     silver_q, gold_q = (Fraction(str(q)) for q in cuts)
     edges = {}
     if n > 0:
         for tier, q in (("Gold", gold_q), ("Silver", silver_q)):
             t = q * (n - 1)
             edges[tier] = -((-t.numerator) // t.denominator)  # ceil
-        found = order.at_positions(list(edges.values()))
+        found = _revenues_at(base, list(edges.values()), n)
         gold, silver = found[edges["Gold"]][0], found[edges["Silver"]][0]
         tier = (
             F.when(F.col("total_revenue") >= F.lit(gold), F.lit("Gold"))

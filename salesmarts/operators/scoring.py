@@ -2,8 +2,9 @@
 
 The scores are quantile bins over all customers. Instead of ranking every row
 in one task, each score needs only a few order statistics: the rows at the bin
-edges. ``GlobalOrder`` finds them with range-partitioned work, and every row is
-then scored by comparing its sort key with at most four literal edge keys.
+edges. ``order_statistics`` finds them exactly (by selection on large inputs),
+and every row is then scored by comparing its sort key with at most four
+literal edge keys.
 Edges are decided in integer arithmetic, so no score depends on rounding.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmarts.functions import days_between
 from salesmarts.operators.customers import as_of_column, lifetime_columns
-from salesmarts.operators.ordering import GlobalOrder, SortKey
+from salesmarts.operators.ordering import SortKey, key_literal, order_statistics, sort_key
 from salesmarts.sources.catalog import cut_lineage
 
 BINS = 5
@@ -34,16 +35,18 @@ def rank_bin_score(metrics: DataFrame, value: str, id_col: str = "customer_id",
 
 
 def _rank_bin_expr(metrics: DataFrame, value: str, id_col: str, n: int | None = None) -> Column:
-    order = GlobalOrder(metrics.where(F.col(value).isNotNull()), [SortKey(value), SortKey(id_col)], n=n)
-    n = order.n
+    scored = metrics.where(F.col(value).isNotNull())
+    keys = [SortKey(value), SortKey(id_col)]
+    n = scored.count() if n is None else n
     if n <= 1:
         return F.when(F.col(value).isNotNull(), F.lit(1))
     # bin >= b exactly when the 0-based position is at least (b-1)(n-1) div 5 + 1
     edges = {b: (b - 1) * (n - 1) // BINS + 1 for b in range(2, BINS + 1)}
-    found = order.at_positions(list(edges.values()))
+    found = order_statistics(scored, keys, list(edges.values()), n=n)
+    key = sort_key(keys)
     score: Column = F.lit(1)
     for b, pos in edges.items():
-        score = score + F.when(order.key >= order.key_literal(found[pos]), 1).otherwise(0)
+        score = score + F.when(key >= key_literal(metrics, keys, found[pos]), 1).otherwise(0)
     return F.when(F.col(value).isNotNull(), score.cast("int"))
 
 
@@ -53,8 +56,8 @@ def recency_expr(metrics: DataFrame, days: str, id_col: str = "customer_id", n:
     Bin edges ``e_k`` are the interpolated quantiles at 0-based positions
     ``(n-1)k/5``; a value's bin is the smallest ``k >= 1`` with ``d <= e_k``.
     """
-    order = GlobalOrder(metrics.where(F.col(days).isNotNull()), [SortKey(days), SortKey(id_col)], n=n)
-    n = order.n
+    dated = metrics.where(F.col(days).isNotNull())
+    n = dated.count() if n is None else n
     if n <= 1:
         return F.when(F.col(days).isNotNull(), F.lit(BINS))
     positions = {}
@@ -62,7 +65,7 @@ def recency_expr(metrics: DataFrame, days: str, id_col: str = "customer_id", n:
         lo, rem = divmod((n - 1) * k, BINS)
         positions[k] = (lo, rem)
     wanted = [lo for lo, _ in positions.values()] + [lo + 1 for lo, rem in positions.values() if rem]
-    found = order.at_positions(wanted)
+    found = order_statistics(dated, [SortKey(days), SortKey(id_col)], wanted, n=n)
     older: Column = F.lit(0)
     for lo, rem in positions.values():
         x_lo = found[lo][0]

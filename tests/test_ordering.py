@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmarts.operators import scoring
-from salesmarts.operators.ordering import GlobalOrder, SortKey
+from salesmarts.operators.ordering import GlobalOrder, SortKey, order_statistics
 
 
 def _frame(spark, n, seed, distinct=7):
@@ -111,3 +111,30 @@ def test_ranges_balance_when_a_third_share_one_value(spark):
     assert sorted(positions.values()) == list(range(1, 3001))
     # ids 0, 3, ..., 2997 and id 1 hold the value 1: 1001 rows ahead of all others
     assert positions[0] == 1 and positions[1] == 2 and positions[2997] == 1001 and positions[2] == 1002
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_selection_matches_a_full_sort(spark, seed):
+    df = _frame(spark, 2000, seed=seed, distinct=5)
+    keys = [SortKey("v"), SortKey("customer_id")]
+    brute = sorted(df.collect(), key=lambda r: (r["v"] is None, r["v"] or 0, r["customer_id"] is None, r["customer_id"] or 0))
+    wanted = [0, 1, 399, 400, 999, 1000, 1600, 1998, 1999]
+    # per_range below the row count takes the selection path; a small sample forces wide or missed brackets
+    for sample_size in (300, 40):
+        got = order_statistics(df, keys, wanted, per_range=500, sample_size=sample_size)
+        assert got == {p: (brute[p]["v"], brute[p]["customer_id"]) for p in wanted}
+
+
+def test_rfm_scores_same_through_selection(spark, data_root):
+    from salesmarts import entrypoints
+
+    data = f"{data_root}/sf0.01"
+    one_range = sorted((tuple(r) for r in entrypoints.customer_rfm_scores(spark, data).collect()), key=repr)
+    spark.conf.set("spark.salesmarts.ordering.rowsPerRange", "300")
+    try:
+        selected = sorted((tuple(r) for r in entrypoints.customer_rfm_scores(spark, data).collect()), key=repr)
+        tiers = sorted((tuple(r) for r in entrypoints.product_analysis_quantile(spark, data).collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.salesmarts.ordering.rowsPerRange")
+    assert selected == one_range
+    assert tiers == sorted((tuple(r) for r in entrypoints.product_analysis_quantile(spark, data).collect()), key=repr)
