@@ -53,7 +53,7 @@ def test_warehouse_fails_before_marts_on_empty_input(spark, raw):
 def test_verify_searches_every_database(spark, raw):
     first, second = catalog.scratch_database(spark, "a"), catalog.scratch_database(spark, "b")
     with pytest.raises(LookupError, match="raw_sales"):
-        quality.verify_table(spark, "raw_sales", [first, second])
+        quality.verify_table(spark, "raw_sales", [first, second, "no_such_database"])
     sync.sync_table(raw, second, "raw_sales")
     found = quality.verify_table(spark, "raw_sales", [first, second]).collect()[0]
     assert found["database"] == second and found["row_count"] == raw.count()
