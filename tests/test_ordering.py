@@ -5,6 +5,8 @@ import random
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salesmarts.operators import scoring
@@ -138,3 +140,19 @@ def test_rfm_scores_same_through_selection(spark, data_root):
         spark.conf.unset("spark.salesmarts.ordering.rowsPerRange")
     assert selected == one_range
     assert tiers == sorted((tuple(r) for r in entrypoints.product_analysis_quantile(spark, data).collect()), key=repr)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.integers(min_value=50, max_value=900),
+    st.integers(min_value=1, max_value=6),
+    st.integers(min_value=0, max_value=10_000),
+)
+def test_selection_property(spark, n, distinct, seed):
+    # made-up rows with heavy ties and a NULL id, against a brute-force sort
+    df = _frame(spark, n, seed=seed, distinct=distinct)
+    keys = [SortKey("v"), SortKey("customer_id")]
+    brute = sorted(df.collect(), key=lambda r: (r["v"] is None, r["v"] or 0, r["customer_id"] is None, r["customer_id"] or 0))
+    wanted = sorted({0, n - 1, n // 3, n // 2, (4 * n) // 5, seed % n})
+    got = order_statistics(df, keys, wanted, n=n, per_range=40, sample_size=120)
+    assert got == {p: (brute[p]["v"], brute[p]["customer_id"]) for p in wanted}
