@@ -127,13 +127,12 @@ def regional_feed_profile(feed: DataFrame) -> DataFrame:
         untyped = F.lit(False)
         if c in parsed_as:
             untyped = raw.isNotNull() & ~is_blank(raw) & typed[parsed_as[c]].isNull()
-        pairs.append(
-            F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), raw.alias("value"), untyped.alias("untyped"))
-        )
+        pairs.append(F.struct(F.lit(i).alias("pos"), raw.alias("value"), untyped.alias("untyped")))
     exploded = feed.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    per_value = exploded.groupBy("pos", "column_name", "value", "untyped").agg(F.count(F.lit(1)).alias("n"))
+    per_value = exploded.groupBy("pos", "value", "untyped").agg(F.count(F.lit(1)).alias("n"))
+    names = F.element_at(F.array(*[F.lit(c) for c in feed.columns]), F.col("pos") + 1)
     return (
-        per_value.groupBy("pos", "column_name")
+        per_value.groupBy("pos")
         .agg(
             F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_values"),
             F.sum(F.when(is_blank("value"), F.col("n")).otherwise(0)).alias("blank_values"),
@@ -142,7 +141,7 @@ def regional_feed_profile(feed: DataFrame) -> DataFrame:
         )
         .orderBy("pos")
         .select(
-            "column_name",
+            names.alias("column_name"),
             F.col("null_values").cast("bigint").alias("null_values"),
             F.col("blank_values").cast("bigint").alias("blank_values"),
             "distinct_values",
