@@ -70,7 +70,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: Share of all tokens that each domain is to have.
-DOMAIN_TARGETS = {"good": 0.93, "poor": 0.04, "toxic": 0.03}
+DOMAIN_TARGETS = {"good": 0.84, "poor": 0.07, "toxic": 0.09}
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
