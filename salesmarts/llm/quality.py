@@ -83,7 +83,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``BUCKETS`` entries however large the corpus is.
     """
     trusted = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1))
-    marked = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left")
     counts = (
         marked.select("is_trusted", F.explode(bound(words_of(F.col("text")), _ngram_buckets)).alias("bucket"))
         .groupBy("bucket")
