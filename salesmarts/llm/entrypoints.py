@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmarts.llm import decontamination, language_id, licenses, mixing, quality, simhash, surrogates, token_files, url_filter
+from salesmarts.llm import decontamination, language_id, licenses, mixing, quality, repeats, simhash, surrogates, token_files, url_filter
 from salesmarts.sources.catalog import checkpoint_dir
 from salesmarts.sources.tables import read_table
 
@@ -90,3 +90,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     index = decontamination.build_index(docs, read_table(spark, data_dir, "benchmark"))
     return decontamination.find_leaks(docs, index)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is text that also stands elsewhere, and a digest of what stays."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
