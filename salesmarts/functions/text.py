@@ -40,9 +40,8 @@ def parse_digits(text: Column) -> Column:
 
 def parse_prefixed_number(text: Column, prefix: str) -> Column:
     """``n`` from ``<prefix><digits>``; NULL for any other form."""
-    pattern = "^" + prefix.replace("-", r"\-") + r"[0-9]+\z"
-    digits = F.substring(text, len(prefix) + 1, 1 << 20)
-    return F.when(text.rlike(pattern), digits.try_cast("bigint"))
+    digits = F.regexp_extract(text, "^" + prefix.replace("-", r"\-") + r"([0-9]+)\z", 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmarts.operators.ordering import GlobalOrder, SortKey
-from salesmarts.sources.catalog import cut_lineage
+from salesmarts.sources.catalog import cut_lineage, move_into_place, run_id
 
 ARRIVAL_ORDER = [SortKey("batch_no"), SortKey("line_no")]
 
@@ -17,15 +17,16 @@ ARRIVAL_ORDER = [SortKey("batch_no"), SortKey("line_no")]
 def largest_id(existing: DataFrame, id_col: str, prefix: str | None = None):
     """The largest id in use: a plain maximum, or the largest n of ids exactly ``<prefix><digits>``.
 
-    Prefixed numbers are read as decimal(38,0), so long ids neither overflow
-    nor get skipped; ids of any other form are ignored. 0 when there is none.
+    Prefixed numbers are read as decimal(38,0); a longer one raises, since no
+    id could continue it. Ids of any other form are ignored. 0 when there is none.
     """
     if prefix is None:
         found = existing.agg(F.max(id_col).alias("m")).collect()[0]["m"]
     else:
-        pattern = "^" + re.escape(prefix) + r"[0-9]+\z"
-        digits = F.substring(F.col(id_col), len(prefix) + 1, 1 << 20)
-        number = F.when(F.col(id_col).rlike(pattern), digits.try_cast("decimal(38,0)"))
+        pattern = "^" + re.escape(prefix) + r"([0-9]+)\z"
+        digits = F.regexp_extract(id_col, pattern, 1)
+        too_long = F.raise_error(F.concat(F.lit("id has more than 38 digits: "), id_col)).cast("decimal(38,0)")
+        number = F.when(digits != "", F.coalesce(digits.try_cast("decimal(38,0)"), too_long))
         found = existing.agg(F.max(number).alias("m")).collect()[0]["m"]
     return found or 0
 
@@ -60,11 +61,10 @@ def append_with_ids(
 ) -> DataFrame:
     """Append ``batch`` to ``existing_table`` with ids continuing the largest one; return the numbered rows.
 
-    The numbered rows are materialised first so the ids are fixed, then
-    written in one insert, with ``extra`` columns (such as a landing time)
-    added. Spark's commit makes the new files visible together at job commit,
-    so a failed append adds nothing; nothing is filtered and existing rows are
-    untouched.
+    The numbered rows, with ``extra`` columns (such as a landing time) added,
+    are written to a folder beside the table's and then renamed into it in one
+    step. A run that stops before leaves the table as it was, and the next one
+    gives the same ids. Nothing is filtered and existing rows are untouched.
     """
     spark = batch.sparkSession
     existing = spark.table(existing_table)
@@ -72,7 +72,14 @@ def append_with_ids(
     out = rows
     for name, value in (extra or {}).items():
         out = out.withColumn(name, value)
-    out.select(*existing.columns).write.insertInto(existing_table)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {existing_table}").where("col_name = 'Location'").first()
+    location, batch_id = described["data_type"].rstrip("/"), run_id()
+    typed = [F.col(f.name).cast(f.dataType) for f in existing.schema.fields]
+    out.select(*typed).write.mode("errorifexists").parquet(f"{location}_appending/{batch_id}")
+    # Batches are folders inside the table's own, so the table has to read those too.
+    spark.sql(f"ALTER TABLE {existing_table} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+    move_into_place(spark, f"{location}_appending/{batch_id}", f"{location}/appended_{batch_id}")
+    spark.catalog.refreshTable(existing_table)
     return rows
 
 
