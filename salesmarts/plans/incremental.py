@@ -2,7 +2,8 @@
 
 Both jobs keep a run log in a state folder: one small Parquet row per
 committed run with its sequence number, its high-water mark (the largest
-landing time, ``extracted_at``, loaded so far) and the folders it wrote. A run
+landing time, ``extracted_at``, loaded so far, in microseconds since 1970 so
+that no clock change or time zone shifts it) and the folders it wrote. A run
 reads the log, takes the source rows landed after the mark, writes its output
 to new folders of its own, and only then adds its log row. Readers follow the
 log, so a run that stops before its log row leaves folders nobody reads; started
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmarts.operators import staging
-from salesmarts.sources.catalog import path_exists, run_id
+from salesmarts.sources.catalog import move_into_place, path_exists, run_id
 
 CURSOR = "extracted_at"
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
-        T.StructField("high_water", T.TimestampType()),
+        T.StructField("high_water", T.LongType()),
         T.StructField("rows_loaded", T.LongType()),
         T.StructField("output", T.StringType()),
         T.StructField("pairs", T.StringType()),
@@ -59,13 +60,18 @@ def _fresh(state_dir: str, kind: str, seq: int) -> str:
     return f"{state_dir}/{kind}/{seq:09d}_{run_id()}"
 
 
-def _commit(spark: SparkSession, state_dir: str, seq: int, high_water, rows: int, output: str, pairs: str | None = None) -> None:
+def _commit(
+    spark: SparkSession, state_dir: str, seq: int, high_water: int | None, rows: int, output: str, pairs: str | None = None
+) -> None:
+    """Add the log row of run ``seq``; raises if another run has committed that number meanwhile."""
     row = [(seq, high_water, rows, output, pairs)]
-    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(_fresh(state_dir, "log", seq))
+    written = _fresh(state_dir, "uncommitted", seq)
+    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(written)
+    move_into_place(spark, written, f"{_log_path(state_dir)}/{seq:09d}")
 
 
 def _new_rows(source: DataFrame, mark) -> DataFrame:
-    return source if mark is None else source.where(F.col(CURSOR) > F.lit(mark))
+    return source if mark is None else source.where(F.col(CURSOR) > F.timestamp_micros(F.lit(mark)))
 
 
 # -- raw copy ----------------------------------------------------------------
@@ -88,7 +94,7 @@ def incremental_sales_load(spark: SparkSession, source: DataFrame, state_dir: st
     """
     seq, mark, _ = _next_run(spark, state_dir)
     obs = Observation(f"load_{seq}_{uuid.uuid4().hex[:6]}")
-    new = _new_rows(source, mark).observe(obs, F.count(F.lit(1)).alias("n"), F.max(CURSOR).alias("hw"))
+    new = _new_rows(source, mark).observe(obs, F.count(F.lit(1)).alias("n"), F.max(F.unix_micros(CURSOR)).alias("hw"))
     output = _fresh(state_dir, "data", seq)
     new.write.mode("errorifexists").parquet(output)
     stats = obs.get
@@ -142,7 +148,7 @@ def refresh_daily_summary(spark: SparkSession, source: DataFrame, state_dir: str
         landed.groupBy(F.when(kept, F.col("order_date")).alias("sale_date"))
         .agg(
             F.count(F.lit(1)).alias("landed"),
-            F.max(CURSOR).alias("hw"),
+            F.max(F.unix_micros(CURSOR)).alias("hw"),
             F.count_if(kept).alias("add_orders"),
             F.sum(F.when(kept, F.col("quantity") * F.col("price"))).cast("decimal(38,2)").alias("add_revenue"),
             F.sum(F.when(kept, F.col("quantity"))).cast("bigint").alias("add_items"),

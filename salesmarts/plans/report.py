@@ -44,7 +44,11 @@ def summary_report(spark: SparkSession, db: str, raw_table: str, known_counts: d
             log.warning("report part %s skipped: %s", label, exc)
 
     def exists(name: str) -> bool:
-        return spark.catalog.tableExists(f"{db}.{name}")
+        try:
+            return spark.catalog.tableExists(f"{db}.{name}")
+        except Exception as exc:  # such as a database name that does not parse
+            log.warning("report could not look for %s: %s", name, exc)
+            return False
 
     part("raw", lambda: [("raw", "records", str(spark.table(raw_table).count()))])
     for mart in WAREHOUSE_MARTS:
