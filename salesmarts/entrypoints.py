@@ -216,7 +216,7 @@ def daily_monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Whether each month's summary agrees with the sum of its days."""
     strict = _strict(spark, data_dir)
     return periods.daily_monthly_reconciliation(
-        periods.daily_measures(strict), periods.monthly_sales_summary(strict)
+        periods.daily_sales_summary(strict), periods.monthly_sales_summary(strict)
     )
 
 
@@ -290,11 +290,29 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema report for the tables named in ``schema_specs``; it does not raise."""
+    """The schema report for the tables named in ``schema_specs``, also when the check fails."""
+    from salesmarts.sources.catalog import path_exists
+
     specs = read_table(spark, data_dir, "schema_specs")
     names = [r["table_name"] for r in specs.select("table_name").distinct().collect()]
-    tables = {n: spark.read.parquet(f"{data_dir}/{n}.parquet") for n in names}
-    return quality.validate_schema(specs, tables, fail=False)
+    paths = {n: f"{data_dir}/{n}.parquet" for n in names}
+    tables = {n: spark.read.parquet(path) for n, path in paths.items() if path_exists(spark, path)}
+    try:
+        return quality.validate_schema(specs, tables)
+    except quality.SchemaValidationError as failed:
+        return failed.report
+
+
+#: Types that the all-text regional feeds are to be read as.
+REGIONAL_TYPES = {"customer_id": "bigint", "order_date": "date", "gross_amount": "decimal(12,2)", "tax_rate": "decimal(5,4)"}
+
+
+def unfit_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of the input tables would be lost if their columns were typed as expected."""
+    specs = [tuple(r) for r in read_table(spark, data_dir, "schema_specs").collect()]
+    specs += [(feed, column, kind) for feed in ("raw_sales_data", "pending_regional") for column, kind in REGIONAL_TYPES.items()]
+    names = ("raw_sales", "raw_sales_data", "pending_sales", "pending_regional")
+    return quality.unfit_value_counts({n: read_table(spark, data_dir, n) for n in names}, specs)
 
 
 def quality_gate_order() -> list[str]:
@@ -360,7 +378,10 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmarts.sources.catalog import scratch_database
 
     db = scratch_database(spark, "warehouse")
-    counts = run_warehouse_job(spark, _raw(spark, data_dir), db, report=False).collect()
+    try:
+        counts = run_warehouse_job(spark, _raw(spark, data_dir), db, report=False).collect()
+    except quality.EmptyTableError:  # the report then says that nothing landed
+        counts = []
     return report(spark, db, f"{db}.raw_sales", known_counts={r["table_name"]: r["row_count"] for r in counts})
 
 
@@ -447,12 +468,11 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The earlier run saw the lines landed before its date; the current run sees all lines.
     """
-    from salesmarts.functions import utc_date
-
     raw = _raw(spark, data_dir)
     as_of = run_date(raw)
     earlier = as_of - _dt.timedelta(days=TRANSITION_DAYS)
-    seen_then = raw.where(utc_date("extracted_at") < F.lit(earlier))
+    midnight = _dt.datetime.combine(earlier, _dt.time(), _dt.timezone.utc)
+    seen_then = raw.where(F.col("extracted_at") < F.timestamp_seconds(F.lit(int(midnight.timestamp()))))
     previous = customers.customer_segments(customers.customer_order_metrics(staging.stage_sales_lenient(seen_then)), as_of=earlier)
     current = customers.customer_segments(customers.customer_order_metrics(staging.stage_sales_lenient(raw)), as_of=as_of)
     return customers.segment_transitions(previous, current)

@@ -7,7 +7,9 @@ rows group by the full row, which merges repeats on the map side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +24,11 @@ class EmptyTableError(ValueError):
 
 
 class SchemaValidationError(ValueError):
-    """An input table lacks an expected column or has it with another type."""
+    """An input table lacks an expected column or has it with another type; ``report`` has every spec."""
+
+    def __init__(self, message: str, report: DataFrame) -> None:
+        super().__init__(message)
+        self.report = report
 
 
 def null_check(df: DataFrame) -> DataFrame:
@@ -151,14 +157,15 @@ def regional_feed_profile(feed: DataFrame) -> DataFrame:
 
 
 def validate_schema(
-    specs: DataFrame, tables: dict[str, DataFrame], fail: bool = False
+    specs: DataFrame, tables: dict[str, DataFrame], fail: bool = True
 ) -> DataFrame:
     """Compare input tables with expected columns and type prefixes.
 
     One report row per spec: the actual Spark type name of the column (names
     match regardless of case), and ``missing``, ``mismatch`` or ``ok``. Extra
-    columns pass. With ``fail`` the report is computed, shown, and then a
-    ``SchemaValidationError`` names every column that is not ``ok``.
+    columns pass; all columns of a table that ``tables`` lacks are missing.
+    With ``fail`` a ``SchemaValidationError`` names every column that is not
+    ``ok`` and carries the whole report.
     """
     spark = specs.sparkSession
     actual_rows = [
@@ -189,30 +196,60 @@ def validate_schema(
     report = joined.select("table_name", "column_name", "expected_type", "actual_type", status.alias("status"))
     if fail:
         bad = report.where(F.col("status") != "ok").orderBy("table_name", "column_name").collect()
-        report.show(truncate=False)
         if bad:
             listed = ", ".join(f"{r.table_name}.{r.column_name} ({r.status})" for r in bad)
-            raise SchemaValidationError(f"input schema check failed: {listed}")
+            raise SchemaValidationError(f"input schema check failed: {listed}", report)
     return report
 
 
-def unfit_value_counts(df: DataFrame, expected: dict[str, str]) -> DataFrame:
-    """Per expected column, the non-NULL values that do not convert to the expected type.
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"
+
 
-    ``expected`` maps column names to Spark type names (``bigint``,
-    ``decimal(12,2)``, ``date``...). One pass over the table counts, per column,
-    values whose ``try_cast`` to that type is NULL; columns the table lacks
-    are reported with NULL counts. Rows come in the order of ``expected``.
+def fits_type(value: Column, expected: str) -> Column:
+    """Whether a value's text reads as the ``expected`` Spark type without loss, spaces around it aside.
+
+    Integers are plain digits and decimals plain decimal numbers, both with an
+    optional minus; trailing zeros are no loss. Dates are possible
+    ``yyyy-MM-dd``, with or without ``T`` and a time of day.
     """
-    present = {c.lower(): c for c in df.columns}
-    checks = {
-        f"c{i}": F.count_if(F.col(present[c.lower()]).isNotNull() & F.col(present[c.lower()]).try_cast(t).isNull())
-        for i, (c, t) in enumerate(expected.items())
-        if c.lower() in present
-    }
-    counts = df.agg(*[e.alias(k) for k, e in checks.items()]).collect()[0].asDict() if checks else {}
-    rows = [(c, t, counts.get(f"c{i}")) for i, (c, t) in enumerate(expected.items())]
-    return df.sparkSession.createDataFrame(rows, "column_name string, expected_type string, unfit_values bigint")
+    text, expected = F.trim(value.cast("string")), expected.lower()
+    if expected == "string":
+        return F.lit(True)
+    if expected in ("bigint", "int", "smallint", "tinyint"):
+        return text.rlike(r"^-?[0-9]+\z") & text.try_cast(expected).isNotNull()
+    if expected.startswith("decimal"):
+        size = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", expected)
+        if not size:
+            return text.rlike(_DECIMAL)
+        whole, fraction = int(size[1]) - int(size[2]), int(size[2])
+        return text.rlike(_DECIMAL) & text.rlike(rf"^-?0*[0-9]{{0,{whole}}}(\.[0-9]{{0,{fraction}}}0*)?\z")
+    if expected == "date":
+        return text.rlike(rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T{_TIME})?\z") & F.substring(text, 1, 10).try_cast("date").isNotNull()
+    return text.try_cast(expected).isNotNull()
+
+
+def unfit_value_counts(tables: dict[str, DataFrame], specs: list[tuple[str, str, str]]) -> DataFrame:
+    """Per spec (table, column, expected type), the filled values and those that do not read as the type.
+
+    Values that are neither NULL nor blank text are filled. Each table is read
+    once for all its columns, whose names match regardless of case. Both
+    counts are NULL for a table or column that does not exist.
+    """
+    counts: dict[str, int] = {}
+    for name, df in tables.items():
+        present = {c.lower(): c for c in df.columns}
+        checks = []
+        for i, (table, column, expected) in enumerate(specs):
+            if table == name and column.lower() in present:
+                value = F.col(f"`{present[column.lower()]}`")
+                filled = value.isNotNull() & value.cast("string").rlike(r"\S")
+                checks += [F.count_if(filled).alias(f"filled{i}"), F.count_if(filled & ~fits_type(value, expected)).alias(f"unfit{i}")]
+        if checks:
+            counts |= df.agg(*checks).first().asDict()
+    rows = [(*spec, counts.get(f"filled{i}"), counts.get(f"unfit{i}")) for i, spec in enumerate(specs)]
+    columns = "table_name string, column_name string, expected_type string, filled_values bigint, unfit_values bigint"
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, columns)
 
 
 def table_row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

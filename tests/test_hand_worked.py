@@ -20,51 +20,48 @@ def raw_rows(spark, lines):
     return spark.createDataFrame(data, schemas.RAW_SALES)
 
 
-def test_rfm_scores_on_six_customers(spark):
-    # customer metrics with text dates, as a model table delivers them
+def test_rfm_scores_of_five_customers(spark):
+    # With five different values each takes one of the five bins.
     data = [
-        ("C1", 10, 1000.0, 100.0, "2024-01-01", "2024-12-01", 5, 50),
-        ("C2", 5, 500.0, 100.0, "2024-02-01", "2024-11-01", 3, 25),
-        ("C3", 8, 800.0, 100.0, "2024-03-01", "2024-10-01", 4, 40),
-        ("C4", 3, 300.0, 100.0, "2024-04-01", "2024-09-01", 2, 15),
-        ("C5", 7, 700.0, 100.0, "2024-05-01", "2024-08-01", 3, 35),
-        ("C6", 2, 200.0, 100.0, "2024-06-01", "2024-07-01", 1, 10),
+        ("ann", 12, 90.0, D(2025, 3, 1), D(2025, 3, 31)),
+        ("bob", 4, 400.0, D(2025, 1, 1), D(2025, 4, 10)),
+        ("cleo", 9, 250.0, D(2025, 2, 1), D(2025, 2, 1)),
+        ("dora", 1, 15.0, D(2024, 12, 31), D(2025, 1, 10)),
+        ("emil", 6, 1000.0, D(2025, 4, 1), D(2025, 5, 1)),
     ]
     metrics = spark.createDataFrame(
-        data,
-        "customer_id string, total_orders bigint, total_revenue double, avg_order_value double, "
-        "first_order_date string, last_order_date string, unique_products bigint, total_items_purchased bigint",
-    ).select(
-        "customer_id", "total_orders", "total_revenue", "avg_order_value",
-        F.col("first_order_date").cast("date").alias("first_order_date"),
-        F.col("last_order_date").cast("date").alias("last_order_date"),
-        "unique_products", "total_items_purchased",
-    )
-    out = scoring.customer_rfm_analysis(metrics, as_of=D(2025, 1, 15))
+        data, "customer_id string, total_orders bigint, total_revenue double, first_order_date date, last_order_date date"
+    ).withColumns({"avg_order_value": F.col("total_revenue") / F.col("total_orders"), "note": F.lit("kept")})
+    out = scoring.customer_rfm_analysis(metrics, as_of=D(2025, 5, 11))
     got = rows(out, "customer_id", "customer_lifetime_days", "recency_score", "frequency_score", "monetary_score", "rfm_score")
     assert got == [
-        ("C1", 335, 5, 5, 5, 15),
-        ("C2", 274, 5, 2, 2, 9),
-        ("C3", 214, 4, 4, 4, 12),
-        ("C4", 153, 3, 1, 1, 5),
-        ("C5", 92, 2, 3, 3, 8),
-        ("C6", 30, 1, 1, 1, 3),
+        ("ann", 30, 3, 5, 2, 10),
+        ("bob", 99, 4, 2, 4, 10),
+        ("cleo", 0, 2, 4, 3, 9),
+        ("dora", 10, 1, 1, 1, 3),
+        ("emil", 30, 5, 3, 5, 13),
     ]
-    assert "unique_products" in out.columns and "total_items_purchased" in out.columns
+    assert "note" in out.columns
 
 
-def test_product_cohorts_on_ten_lines(spark):
+def test_product_cohorts_of_two_products(spark):
     data = [
-        (f"O{i}", f"C{i % 3}", f"P{i % 5}", D(2024, (i % 9) + 1, 1), float(100 + 10 * i), i + 1) for i in range(10)
+        ("a", "pen", D(2025, 1, 3), 4.0, 2),
+        ("b", "pen", D(2025, 1, 30), 6.0, 3),
+        ("c", "pen", D(2025, 2, 1), 1.0, 1),
+        ("d", "cup", D(2025, 1, 15), 9.0, 1),
+        ("e", "cup", D(2025, 3, 15), 2.5, 5),
+        ("f", "cup", D(2025, 3, 16), 2.5, 5),
+        ("g", None, D(2025, 3, 16), 2.5, 5),
+        ("h", "cup", None, 2.5, 5),
+    ]
+    staged = spark.createDataFrame(data, "order_id string, product_id string, order_date date, total_amount double, quantity bigint")
+    assert rows(products.product_cohorts(staged)) == [
+        ("cup", "2025-01", 1, 9.0, 1),
+        ("cup", "2025-03", 2, 5.0, 10),
+        ("pen", "2025-01", 2, 10.0, 5),
+        ("pen", "2025-02", 1, 1.0, 1),
     ]
-    staged = spark.createDataFrame(
-        data, "order_id string, customer_id string, product_id string, order_date date, total_amount double, quantity bigint"
-    )
-    out = products.product_cohorts(staged).collect()
-    assert len(out) == 10
-    assert all(r["orders"] == 1 for r in out)
-    assert sum(r["revenue"] for r in out) == 1450
-    assert sum(r["units_sold"] for r in out) == 55
 
 
 def test_stagings_differ_on_price(spark):

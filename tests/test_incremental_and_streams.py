@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 import uuid
 from decimal import Decimal
 
@@ -106,3 +107,44 @@ def test_stream_reads_empty_before_anything_lands(spark, scratch):
     )
     out = summaries.daily_sales_from_stream(spark, f"{base}/summary")
     assert out.collect() == [] and out.columns[0] == "sale_date"
+
+
+def test_stream_counts_old_files_and_skips_unfinished_attempts(spark, scratch, landed):
+    base = _state(scratch, "old_files")
+    source, target, checkpoint = f"{base}/landed", f"{base}/summary", f"{base}/checkpoint"
+    _land(landed, source, "landing_00000")
+    _land(landed, source, "landing_00001")
+    month_ago = time.time() - 30 * 86400
+    for name in os.listdir(f"{source}/landing_00000"):
+        os.utime(f"{source}/landing_00000/{name}", (month_ago, month_ago))
+    summaries.run_until_caught_up(summaries.start_daily_sales_stream(spark, source, target, checkpoint))
+    died = spark.read.parquet(f"{target}/batches/batch_id=0/*")
+    died.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/batches/batch_id=0/attempt=died")
+    twice = landed.unionByName(landed)
+    assert rows(summaries.daily_sales_from_stream(spark, target)) == rows(periods.daily_measures(staging.stage_sales_strict(twice)))
+
+
+def test_repeated_autumn_hour_loads_every_row_once(spark, scratch, landed, monkeypatch):
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        first = dt.datetime(2025, 10, 26, 0, 30, tzinfo=dt.timezone.utc)  # 02:30 local time, which comes again an hour later
+        at = lambda when: landed.limit(1).withColumn("extracted_at", F.timestamp_seconds(F.lit(int(when.timestamp()))))
+        source, copy, days = at(first), _state(scratch, "autumn_copy"), _state(scratch, "autumn_days")
+        for rows_landed in (1, 2, 3, 3):
+            assert incremental.incremental_sales_load(spark, source, copy).count() == rows_landed
+            incremental.refresh_daily_summary(spark, source, days)
+            assert sum(r["rows_loaded"] for r in incremental.committed_runs(spark, days)) == rows_landed
+            if rows_landed < 3:
+                source = source.unionByName(at(first + dt.timedelta(minutes=30 * rows_landed)))
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_one_commit_per_run_number(spark, scratch):
+    state = _state(scratch, "commit")
+    incremental._commit(spark, state, 1, 5, 1, "a")
+    with pytest.raises(Exception, match="exists"):
+        incremental._commit(spark, state, 1, 6, 1, "b")
+    assert [r["output"] for r in incremental.committed_runs(spark, state)] == ["a"]
