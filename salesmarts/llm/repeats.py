@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmarts.sources.catalog import cut_lineage
@@ -83,6 +83,11 @@ def _all_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, first long, number long, seed long, whole long")
 
 
+def _run_id() -> Column:
+    """One number for runs that are equal as a whole."""
+    return F.xxhash64("seed", "whole").alias("run")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """Return (doc_id, spans) for documents (doc_id long, text binary) with strings of ``length`` bytes that also start elsewhere.
 
@@ -92,30 +97,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     """
     found = _all_runs(docs, length, seed)
     kinds = found.groupBy("seed", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "number")).alias("sample"))
-    by_seed = kinds.groupBy("seed").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
-    tied = cut_lineage(kinds.join(by_seed, "seed").select("seed", "whole", "n", "sample", "kinds"))
+    same_seed = Window.partitionBy("seed")
+    counted = kinds.withColumns({"total": F.sum("n").over(same_seed), "kinds": F.count("*").over(same_seed)})
+    tied = cut_lineage(counted.where("total > 1").select("seed", "whole", "n", "sample", "kinds"))
 
     # Runs that share a seed but not all of their text: rank each of their windows at full length.
-    samples = tied.where("kinds > 1").groupBy("sample.doc_id").agg(F.collect_list(F.struct("sample.first", "sample.number", "seed", "whole", "n")).alias("runs"))
+    samples = tied.where("kinds > 1").groupBy("sample.doc_id").agg(F.collect_list(F.struct("sample.first", "sample.number", _run_id(), F.least("n", F.lit(2)).alias("n"))).alias("runs"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, listed in zip(batch.column("text"), batch.column("runs")):
                 prints, listed = Fingerprints(text.as_py()), listed.values.flatten()
-                first, number, *rest = (column.to_numpy() for column in listed)
+                first, number, run, n = (column.to_numpy() for column in listed)
                 offset = np.arange(number.sum()) - np.repeat(number.cumsum() - number, number)
                 start = np.repeat(first, number) + offset
-                columns = [prints.at(start, start + length).view(np.int64), offset, *(np.repeat(r, number) for r in rest)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "offset", "seed", "whole", "n"])
+                columns = [prints.at(start, start + length).view(np.int64), np.repeat(run, number), offset.astype(np.int16), np.repeat(n, number).astype(np.int16)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "run", "offset", "n"])
 
-    ranked = docs.join(samples, "doc_id").select("text", "runs").mapInArrow(windows, "rank long, offset long, seed long, whole long, n long")
+    ranked = docs.join(samples, "doc_id").select("text", "runs").mapInArrow(windows, "rank long, run long, offset short, n short")
     same = ranked.withColumn("total", F.sum("n").over(Window.partitionBy("rank"))).where("total > 1")
-    partly = same.groupBy("seed", "whole").agg(F.collect_list("offset").alias("offsets"))
-    wholly = tied.where("kinds = 1").select("seed", "whole", F.lit(None).cast("array<long>").alias("offsets"))
+    partly = same.groupBy("run").agg(F.collect_list("offset").alias("offsets"))
+    wholly = tied.where("kinds = 1").select(_run_id(), F.lit(None).cast("array<short>").alias("offsets"))
     repeated = partly.unionByName(wholly)
     starts = F.transform("offsets", lambda o: F.struct((F.col("first") + o).alias("start"), (F.col("first") + o + length).alias("end")))
     all_of_run = F.array(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("number") - 1 + length).alias("end")))
-    spans = found.join(repeated, ["seed", "whole"]).select("doc_id", F.coalesce(starts, all_of_run).alias("spans"))
+    spans = found.select("doc_id", "first", "number", _run_id()).join(repeated, "run").select("doc_id", F.coalesce(starts, all_of_run).alias("spans"))
     return spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
