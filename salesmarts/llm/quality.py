@@ -42,10 +42,7 @@ def _ngram_buckets(words: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words inside windows of ``WINDOW_WORDS`` words that occur twice or more in the text."""
     last = F.size(words) - WINDOW_WORDS
-    windows = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, WINDOW_WORDS)).alias("h"), i.alias("at")),
-    )
+    windows = F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS)))
 
     def covered(found: Column) -> Column:
         same = lambda i, j: F.coalesce(F.get(found, i)["h"] == F.get(found, j)["h"], F.lit(False))
@@ -59,7 +56,12 @@ def repeated_words(words: Column) -> Column:
             ),
         )
 
-    return F.when(last >= 0, bound(F.sort_array(windows), covered)).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at")))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)  # so in most texts, which then need no sorting
+        return F.when(all_differ, 0).otherwise(bound(F.sort_array(placed), covered))
+
+    return F.when(last >= 0, bound(windows, counted)).otherwise(0)
 
 
 def text_statistics(text: Column, words: Column) -> dict[str, Column]:
