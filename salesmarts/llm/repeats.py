@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmarts.sources.catalog import cut_lineage
@@ -24,6 +24,8 @@ from salesmarts.sources.catalog import cut_lineage
 LENGTH = 200
 SEED = 50
 _PLACE_BITS = 28  # longest text: 256 MB
+_STEP_BITS = 16  # longest window: 64 KB
+_KEY = ["doc_id", "version"]  # the version tells apart different texts under one id
 _BASE = 0x9E3779B97F4A7C15 | 1
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
@@ -51,11 +53,24 @@ class Fingerprints:
         return mixed ^ (mixed >> np.uint64(29))
 
 
+def _whole(prints: Fingerprints, at: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprint of whole runs: their text, the place of the seed in it and the number of windows."""
+    first, offset, number = _unpacked(at)
+    text = prints.at(first, first + number + length - 1)
+    return (text + (offset * (1 << _STEP_BITS) + number).astype(np.uint64) * np.uint64(_BASE)).view(np.int64)
+
+
+def _unpacked(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, distance from it to the seed, and number of windows of packed runs."""
+    step = (1 << _STEP_BITS) - 1
+    return at >> (2 * _STEP_BITS), (at >> _STEP_BITS) & step, at & step
+
+
 def runs(text: bytes | None, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, ...]:
-    """Neighbouring windows with the same representative: first window, number, seed and whole fingerprint."""
+    """Neighbouring windows with the same representative: where they are (packed), seed and whole fingerprint."""
     windows = len(text or b"") - length + 1
     if windows < 1:
-        return (np.empty(0, np.int64),) * 4
+        return (np.empty(0, np.int64),) * 3
     prints = Fingerprints(text)
     seeds = prints.at(slice(0, len(text) - seed + 1), slice(seed, len(text) + 1))
     place = np.uint64((1 << _PLACE_BITS) - 1)
@@ -68,8 +83,8 @@ def runs(text: bytes | None, length: int = LENGTH, seed: int = SEED) -> tuple[np
     chosen = (smallest & place).astype(np.int64)
     first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
     number = np.diff(np.r_[first, windows])
-    whole = prints.at(first, first + number + length - 1) + (chosen[first] - first).astype(np.uint64) * np.uint64(_BASE) + number.astype(np.uint64)
-    return first, number, seeds[chosen[first]].view(np.int64), whole.view(np.int64)
+    at = ((first << _STEP_BITS | chosen[first] - first) << _STEP_BITS) | number
+    return at, seeds[chosen[first]].view(np.int64), _whole(prints, at, length)
 
 
 def _all_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
@@ -77,52 +92,51 @@ def _all_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
         for batch in batches:
             found = [runs(text.as_py(), length, seed) for text in batch.column("text")]
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            columns = [pa.array(np.concatenate([f[i] for f in found])) for i in range(4)] if found else [pa.array([], pa.int64())] * 4
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), *columns], ["doc_id", "first", "number", "seed", "whole"])
-
-    return docs.mapInArrow(read, "doc_id long, first long, number long, seed long, whole long")
-
+            columns = [pa.array(np.concatenate([f[i] for f in found])) for i in range(3)] if found else [pa.array([], pa.int64())] * 3
+            keys = [batch.column(key).take(pa.array(rows)) for key in _KEY]
+            yield pa.RecordBatch.from_arrays([*keys, *columns], [*_KEY, "at", "seed", "whole"])
 
-def _run_id() -> Column:
-    """One number for runs that are equal as a whole."""
-    return F.xxhash64("seed", "whole").alias("run")
+    return docs.mapInArrow(read, "doc_id long, version long, at long, seed long, whole long")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
-    """Return (doc_id, spans) for documents (doc_id long, text binary) with strings of ``length`` bytes that also start elsewhere.
+    """Return (doc_id, version, spans) for texts (doc_id long, version long, text binary) with strings of ``length`` bytes that also start elsewhere.
 
-    ``spans`` lists (start, end) in bytes, possibly overlapping. Runs that are
-    equal as a whole are handled once with their number, so a large group of
-    copies costs as much as a single text.
+    ``spans`` lists stretches in bytes, possibly overlapping, as start times
+    2 ** 32 plus end. Runs that are equal as a whole are handled once with
+    their number, so a large group of copies costs as much as a single text.
     """
     found = _all_runs(docs, length, seed)
-    kinds = found.groupBy("seed", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "number")).alias("sample"))
+    kinds = found.groupBy("seed", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*_KEY, "at")).alias("sample"))
     same_seed = Window.partitionBy("seed")
     counted = kinds.withColumns({"total": F.sum("n").over(same_seed), "kinds": F.count("*").over(same_seed)})
-    tied = cut_lineage(counted.where("total > 1").select("seed", "whole", "n", "sample", "kinds"))
+    tied = cut_lineage(counted.where("total > 1").select("whole", "n", "sample", "kinds"))
 
     # Runs that share a seed but not all of their text: rank each of their windows at full length.
-    samples = tied.where("kinds > 1").groupBy("sample.doc_id").agg(F.collect_list(F.struct("sample.first", "sample.number", _run_id(), F.least("n", F.lit(2)).alias("n"))).alias("runs"))
+    marked = F.shiftleft("sample.at", 1) + (F.col("n") > 1).cast("long")
+    samples = tied.where("kinds > 1").groupBy("sample.doc_id", "sample.version").agg(F.collect_list(marked).alias("runs"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, listed in zip(batch.column("text"), batch.column("runs")):
-                prints, listed = Fingerprints(text.as_py()), listed.values.flatten()
-                first, number, run, n = (column.to_numpy() for column in listed)
+                prints, listed = Fingerprints(text.as_py()), listed.values.to_numpy()
+                first, _, number = _unpacked(listed >> 1)
                 offset = np.arange(number.sum()) - np.repeat(number.cumsum() - number, number)
                 start = np.repeat(first, number) + offset
-                columns = [prints.at(start, start + length).view(np.int64), np.repeat(run, number), offset.astype(np.int16), np.repeat(n, number).astype(np.int16)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "run", "offset", "n"])
+                whole, n = _whole(prints, listed >> 1, length), (listed & 1) + 1
+                columns = [prints.at(start, start + length).view(np.int64), np.repeat(whole, number), offset.astype(np.int32), np.repeat(n, number).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "whole", "offset", "n"])
 
-    ranked = docs.join(samples, "doc_id").select("text", "runs").mapInArrow(windows, "rank long, run long, offset short, n short")
+    ranked = docs.repartition(*_KEY).join(samples, _KEY).select("text", "runs").mapInArrow(windows, "rank long, whole long, offset int, n int")
     same = ranked.withColumn("total", F.sum("n").over(Window.partitionBy("rank"))).where("total > 1")
-    partly = same.groupBy("run").agg(F.collect_list("offset").alias("offsets"))
-    wholly = tied.where("kinds = 1").select(_run_id(), F.lit(None).cast("array<short>").alias("offsets"))
-    repeated = partly.unionByName(wholly)
-    starts = F.transform("offsets", lambda o: F.struct((F.col("first") + o).alias("start"), (F.col("first") + o + length).alias("end")))
-    all_of_run = F.array(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("number") - 1 + length).alias("end")))
-    spans = found.select("doc_id", "first", "number", _run_id()).join(repeated, "run").select("doc_id", F.coalesce(starts, all_of_run).alias("spans"))
-    return spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    # A run has fewer windows than a window has bytes, so from its first repeated window to its last no byte is left out.
+    partly = same.groupBy("whole").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    number = F.col("sample.at").bitwiseAND(F.lit((1 << _STEP_BITS) - 1)).cast("int")
+    repeated = partly.unionByName(tied.where("kinds = 1").select("whole", F.lit(0).alias("low"), (number - 1).alias("high")))
+    first = F.shiftright("at", 2 * _STEP_BITS)
+    span = F.shiftleft(first + F.col("low"), 32) + first + F.col("high") + length
+    spans = found.select(*_KEY, "at", "whole").join(repeated, "whole").select(*_KEY, span.alias("span"))
+    return spans.groupBy(_KEY).agg(F.collect_list("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -132,8 +146,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anywhere else, in any document or the same one, is removed; ``n_spans``
     counts the removed stretches. Strings never reach across documents and
     are judged on the input, so every copy goes. A NULL text counts as empty.
+    Rows that repeat a ``doc_id`` are texts of their own.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.crc32(text).alias("version"), text.alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,14 +158,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 text = np.frombuffer(text.as_py(), np.uint8)
                 depth = np.zeros(len(text) + 1, np.int64)
                 if spans.is_valid:
-                    start, end = (column.to_numpy() for column in spans.values.flatten())
-                    np.add.at(depth, start, 1)
-                    np.add.at(depth, end, -1)
+                    found = spans.values.to_numpy()
+                    np.add.at(depth, found >> 32, 1)
+                    np.add.at(depth, found & 0xFFFFFFFF, -1)
                 gone = depth.cumsum()[:-1] > 0
                 begun = np.count_nonzero(gone & ~np.r_[False, gone[:-1]])
                 rows.append((len(text), int(gone.sum()), begun, text[~gone].tobytes()))
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_text"])
 
-    joined = texts.join(repeated_spans(texts, length), "doc_id", "left")
+    # Both joins deal the texts by the same key, so that Spark shuffles them once.
+    joined = texts.repartition(*_KEY).join(repeated_spans(texts, length), _KEY, "left")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary")
