@@ -476,3 +476,13 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = customers.customer_segments(customers.customer_order_metrics(staging.stage_sales_lenient(seen_then)), as_of=earlier)
     current = customers.customer_segments(customers.customer_order_metrics(staging.stage_sales_lenient(raw)), as_of=as_of)
     return customers.segment_transitions(previous, current)
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and what they spend."""
+    return customers.customer_retention_cohorts(_strict(spark, data_dir))
+
+
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue grew as late lines landed: when a reported month can be trusted."""
+    return periods.monthly_revenue_restatement(_raw(spark, data_dir))

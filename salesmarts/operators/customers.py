@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmarts.functions import days_between, mean_of, to_double
+from salesmarts.functions import days_between, mean_of, month_start, to_double
 
 
 def as_of_column(as_of: _dt.date | str | Column | None) -> Column:
@@ -190,3 +190,33 @@ def segment_transitions(previous: DataFrame, current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.sum("_revenue").cast("double").alias("current_revenue"),
     )
+
+
+def customer_retention_cohorts(strict: DataFrame) -> DataFrame:
+    """Buyers and revenue per month of first purchase and calendar months since then.
+
+    Lines without a customer or date are left out. Lines are first added up
+    per customer and month, so finding each customer's first month sorts a
+    few rows per customer, however many lines a large reseller has.
+    """
+    months = (
+        strict.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+        .groupBy("customer_id", month_start("sale_date").alias("_month"))
+        .agg(F.sum("total_amount").alias("_spent"))
+        .withColumn("cohort_month", F.min("_month").over(Window.partitionBy("customer_id")))
+    )
+    since = 12 * (F.year("_month") - F.year("cohort_month")) + F.month("_month") - F.month("cohort_month")
+    active = months.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_spent").alias("_revenue")
+    )
+    # Every customer of a cohort bought in its first month.
+    first = F.when(F.col("months_since") == 0, F.col("active_customers"))
+    sized = active.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort_month")))
+    return sized.select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        to_double("_revenue").alias("revenue"),
+    )

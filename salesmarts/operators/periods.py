@@ -10,10 +10,11 @@ second grouping at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmarts.functions import mean_of, month_start, to_double
+from salesmarts.functions import line_amount, mean_of, month_start, to_double, utc_date
+
 
 def _period_summary(strict: DataFrame, period: str, period_expr) -> DataFrame:
     agg = (
@@ -123,3 +124,28 @@ def monthly_sales_trend(monthly: DataFrame) -> DataFrame:
     return monthly.select(
         "sale_month", "total_orders", "total_revenue", "unique_customers", "unique_products"
     ).orderBy(F.col("sale_month").desc())
+
+
+def monthly_revenue_restatement(raw: DataFrame) -> DataFrame:
+    """Each sale month's revenue as it was known after every month in which lines of it landed.
+
+    Counts lines with positive quantity and price, like the warehouse staging,
+    and leaves out those without a date. Landing months are in UTC whatever
+    the session's time zone. The running sums read one row per pair of months.
+    """
+    landed = (
+        raw.where((F.col("quantity") > 0) & (F.col("price") > 0) & F.col("order_date").isNotNull())
+        .groupBy(month_start("order_date").alias("sale_month"), month_start(utc_date("extracted_at")).alias("landed_month"))
+        .agg(F.count(F.lit(1)).alias("landed_lines"), F.sum(line_amount()).alias("_revenue"))
+    )
+    month = Window.partitionBy("sale_month")
+    so_far = month.orderBy("landed_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = landed.withColumns({"_known": F.sum("_revenue").over(so_far), "_total": F.sum("_revenue").over(month)})
+    return known.select(
+        "sale_month",
+        "landed_month",
+        "landed_lines",
+        to_double("_revenue").alias("landed_revenue"),
+        to_double("_known").alias("revenue_to_date"),
+        (to_double("_known") / to_double("_total")).alias("share_known"),
+    )

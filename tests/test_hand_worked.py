@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmarts import schemas
-from salesmarts.operators import customers, products, scoring, staging
+from salesmarts.operators import customers, periods, products, scoring, staging
 from tests.conftest import rows
 
 D = dt.date
@@ -192,3 +192,34 @@ def test_ties_break_by_id_with_null_last(spark):
     metrics = spark.createDataFrame([(None, 5), (3, 5), (1, 5)], "customer_id bigint, total_orders bigint")
     got = {r["customer_id"]: r["score"] for r in scoring.rank_bin_score(metrics, "total_orders").collect()}
     assert got == {1: 1, 3: 3, None: 5}
+
+
+def test_retention_of_two_cohorts(spark):
+    raw = raw_rows(spark, [
+        (1, 11, 7, 1, 10, D(2024, 11, 30)),
+        (2, 11, 7, 2, 10, D(2025, 1, 1)),
+        (2, 11, 7, 2, 10, D(2025, 1, 1)),  # delivered twice: only revenue counts it again
+        (3, 12, 7, 1, 5, D(2024, 11, 1)),
+        (4, 13, 7, 1, 7, D(2025, 1, 31)),
+        (5, 13, 7, 1, 0, D(2024, 11, 2)),  # no price: not a purchase
+        (6, None, 7, 1, 7, D(2025, 1, 31)),
+        (7, 12, 7, 1, 7, None),
+    ])
+    out = customers.customer_retention_cohorts(staging.stage_sales_strict(raw))
+    columns = ("cohort_month", "months_since", "cohort_size", "active_customers", "retention", "revenue")
+    assert rows(out, *columns) == [
+        (D(2024, 11, 1), 0, 2, 2, 1.0, 15.0),
+        (D(2024, 11, 1), 2, 2, 1, 0.5, 40.0),
+        (D(2025, 1, 1), 0, 1, 1, 1.0, 7.0),
+    ]
+
+
+def test_late_lines_restate_a_month(spark):
+    raw = raw_rows(spark, [(i, 11, 7, 1, price, D(2024, 5, 9)) for i, price in enumerate([30, 50, 20, 0])])
+    hours = F.when(F.col("order_id") == 1, 24 * 40).otherwise(0)  # the line of 50 lands 40 days later
+    late = raw.withColumn("extracted_at", F.col("extracted_at") + F.make_dt_interval(hours=hours))
+    columns = ("sale_month", "landed_month", "landed_lines", "landed_revenue", "revenue_to_date", "share_known")
+    assert rows(periods.monthly_revenue_restatement(late), *columns) == [
+        (D(2024, 5, 1), D(2024, 6, 1), 2, 50.0, 50.0, 0.5),
+        (D(2024, 5, 1), D(2024, 7, 1), 1, 50.0, 100.0, 1.0),
+    ]
