@@ -22,7 +22,7 @@ _NAME = r"\p{Lu}[\p{L}'-]+"
 #: What each kind of value looks like. The first kind that fits at a place counts.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<!\w)[0-9a-f]{32,128}(?!\w)",
+    "secret": r"(?<!\w)[0-9a-fA-F]{32,128}(?!\w)",
     "card": r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)",
     "ip": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\w]|\.\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
