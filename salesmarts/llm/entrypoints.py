@@ -54,8 +54,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like those that people labelled good and harmless."""
-    trusted = read_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
-    return quality.judge_quality(read_table(spark, data_dir, "documents"), trusted)
+    labels = read_table(spark, data_dir, "labels")
+    rejected = labels.where("quality = 0 or toxic = 1").select("doc_id", F.when(F.col("toxic") == 1, "toxic").otherwise("poor").alias("kind"))
+    return quality.judge_quality(read_table(spark, data_dir, "documents"), labels.where("quality = 1 and toxic = 0"), rejected)
 
 
 def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:

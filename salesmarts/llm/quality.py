@@ -3,7 +3,9 @@
 Words and word pairs are hashed into a fixed number of buckets. One
 multinomial over the buckets comes from trusted documents, one from the whole
 corpus. A document's score is the mean log-ratio of both over its n-grams, so
-long and short texts compare. Everything runs as Spark SQL expressions.
+long and short texts compare. The least score to keep a document is set on
+labelled documents that were kept out of the trusted counts. Everything runs
+as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
-MIN_SCORE = -0.05  # below what trusted documents reach, whatever their length
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
+_FOLDS = 5
+_SCORE_STEP = 0.001
 _BLANKS = r"[ \t-\r]+"
 
 
@@ -100,20 +103,53 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return total.select(F.transform("all", ratio).alias("ratios"))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def _mean_ratio(words: Column, ratios: Column) -> Column:
+    """Mean log-ratio over the n-grams of a text; 0 for a text without words."""
+    return F.aggregate(_ngram_buckets(words), F.lit(0.0), lambda total, b: total + F.get(ratios, b)) / F.greatest(2 * F.size(words), F.lit(1))
+
+
+def least_score(scored: DataFrame) -> float:
+    """The score that best parts trusted documents from every kind of rejected ones.
+
+    ``scored`` has ``score`` and ``kind``, which is NULL for trusted documents.
+    The best score has the highest sum of the share of trusted documents at or
+    above it and the share below it of the kind that is hardest to tell apart,
+    so a rare kind counts as much as a common one. Minus infinity if there are
+    no trusted or no rejected documents.
+    """
+    step = F.floor(F.col("score") / _SCORE_STEP).alias("step")
+    counts = scored.groupBy(step, F.coalesce("kind", F.lit("")).alias("kind")).count().toPandas()
+    table = counts.pivot_table(index="step", columns="kind", values="count", aggfunc="sum", fill_value=0).sort_index()
+    if "" not in table or table.shape[1] < 2:
+        return float("-inf")
+    below = table.cumsum().shift(fill_value=0) / table.sum()
+    return float((below.drop(columns="").min(axis=1) - below[""]).idxmax() * _SCORE_STEP)
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Return (doc_id, statistics, base_failed, score, kept) for every row of ``docs``.
 
     ``base_failed``: fewer than ``MIN_WORDS`` words, or more than
     ``MAX_REPEATED_PERCENT`` percent of them in repeated windows. ``kept``:
-    not failed and a score of ``min_score`` or more. A NULL or blank text has
-    no words, score 0 and fails. Without trusted documents all scores are near 0.
+    not failed and at least the score that parts a fifth of the ``trusted``
+    documents (doc_id), which the ratios do not count, from a fifth of the
+    ``rejected`` ones (doc_id, kind). Without ``rejected`` all trusted documents
+    are counted and no score is too low. A NULL or blank text has no words,
+    score 0 and fails. Without trusted documents all scores are near 0.
     """
-    ratios = ",".join(f"{ratio:.4f}" for ratio in log_ratios(docs, trusted).first()["ratios"])
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS == 0
+    taught = trusted if rejected is None else trusted.where(~held_out)
+    ratios = ",".join(f"{ratio:.4f}" for ratio in log_ratios(docs, taught).first()["ratios"])
     ratios = F.split(F.lit(ratios), ",").cast("array<double>")  # a constant: evaluated once, when the query is planned
 
+    min_score = float("-inf")
+    if rejected is not None:
+        kinds = trusted.select("doc_id", F.lit(None).cast("string").alias("kind")).union(rejected.select("doc_id", "kind"))
+        scores = docs.where(held_out).select("doc_id", bound(words_of(F.col("text")), lambda w: _mean_ratio(w, ratios)).alias("score"))
+        min_score = least_score(scores.join(kinds.where(held_out), "doc_id"))
+
     def measured(words: Column) -> Column:
-        mean = F.aggregate(_ngram_buckets(words), F.lit(0.0), lambda total, b: total + F.get(ratios, b)) / F.greatest(2 * F.size(words), F.lit(1))
-        return F.struct(*(c.alias(n) for n, c in text_statistics(F.col("text"), words).items()), mean.alias("score"))
+        return F.struct(*(c.alias(n) for n, c in text_statistics(F.col("text"), words).items()), _mean_ratio(words, ratios).alias("score"))
 
     found = docs.select("doc_id", bound(words_of(F.col("text")), measured).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
