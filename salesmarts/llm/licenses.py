@@ -2,9 +2,10 @@
 
 A document and every license template are sets of five-word shingles. For
 each template length the document is read in overlapping windows of that
-length. Windows whose MinHash bands agree with a template's are candidates,
-and those that hold enough of its shingles are matches. Everything runs as
-Spark SQL expressions.
+length. Windows whose MinHash bands agree with a template's are candidates.
+Around each, the window at every single start is compared, and those that
+hold enough of the template's shingles are matches. Everything runs as Spark
+SQL expressions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from salesmarts.llm.quality import bound
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Windows at the least similarity of 0.6 that an edge of 0.8 and a shift of an eighth leave, collide with probability 1 - (1 - 0.6) ** 12 > 0.99998.
+#: Windows at the least similarity of 0.5 that an edge of 0.8 and a shift of an eighth leave, collide with probability 1 - (1 - 0.5) ** 12 > 0.9997.
 BANDS = 12
 
 #: Public notices by license identifier.
@@ -68,18 +69,23 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
     step = F.greatest(F.lit(1), F.floor(F.col("size") / 4)).cast("int")
     last = F.greatest(F.lit(0), F.size("shingles") - F.col("size"))
     starts = F.array_distinct(F.concat(F.sequence(F.lit(0), last, step), F.array(last)))
+    first = F.greatest(F.lit(0), F.col("at") - step + 1)  # the starts nearer than one step lie from here to ``at + step - 1``
+    near = F.slice("shingles", first + 1, F.col("at") - first + F.col("size") + step - 1)
     windows = (
         read.select("doc_id", "shingles", sizes.alias("size"))
         .select("doc_id", "shingles", "size", F.explode(starts).alias("at"))
-        .select("doc_id", "size", "at", F.slice("shingles", F.col("at") + 1, F.col("size")).alias("window"))
+        .select("doc_id", "size", first.alias("first"), near.alias("near"), F.slice("shingles", F.col("at") + 1, F.col("size")).alias("window"))
         .where(F.arrays_overlap("window", anywhere))
     )
     banded = windows.select("*", F.posexplode(_bands(F.col("window"))).alias("band", "value"))
     retrieved = banded.join(F.broadcast(known.select("*", F.posexplode(_bands(F.col("wanted"))).alias("band", "value"))), ["size", "band", "value"])
-    share = F.size(F.array_intersect("window", "wanted")) / F.size(F.array_distinct("wanted"))
+    share = lambda i: F.size(F.array_intersect(F.slice("near", i + 1, F.col("size")), "wanted")) / F.size(F.array_distinct("wanted"))
+    shifts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("near") - F.col("size")))
+    best = F.array_max(F.transform(shifts, lambda i: F.struct(share(i).alias("containment"), (-F.col("first") - i).alias("back"))))
     return (
-        retrieved.select("doc_id", "license", share.alias("containment"), "at")
-        .where(F.col("containment") >= containment)
+        retrieved.select("doc_id", "license", best.alias("best"))
+        .where(F.col("best.containment") >= containment)
         .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"), F.min_by("at", F.struct(-F.col("containment"), "at")).alias("at_word"))
+        .agg(F.max("best").alias("best"))
+        .select("doc_id", "license", "best.containment", (-F.col("best.back")).alias("at_word"))
     )
