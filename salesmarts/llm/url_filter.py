@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 ORDER = 5  # longest context in characters; with the next one it fits a 64-bit code
 PRIOR = 2.0  # weight of the next shorter context's estimate, in characters seen
-CELL_BITS = 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _FOLDS = 5
 _SCORE_RANGE, _SCORE_STEPS = 5.0, 1000
@@ -44,44 +43,55 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fitting
 
 
-def _cells(url: str) -> tuple[np.ndarray, np.ndarray]:
-    """Cells of the contexts of every character and of each context with its character, by context length."""
+def _codes(url: str) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the contexts of every character and of each context with its character, by context length."""
     signs = np.frombuffer(b"\x02" * ORDER + url.encode() + b"\x03", np.uint8).astype(np.uint64)
     n = len(signs) - ORDER
     context, contexts, grams = np.zeros(n, np.uint64), [], []
     for length in range(ORDER + 1):
         if length:
             context = context | (signs[ORDER - length : ORDER - length + n] << np.uint64(8 * length))
-        for found, code in ((contexts, context), (grams, context | signs[ORDER:])):
-            mixed = (code + np.uint64(length + 1)) * np.uint64(0x9E3779B97F4A7C15)
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            found.append((mixed >> np.uint64(64 - CELL_BITS)).astype(np.int64))
+        kind = np.uint64(2 * length << 48)  # above the six characters, so that no two different strings share a code
+        contexts.append(context | kind)
+        grams.append(context | signs[ORDER:] | kind | np.uint64(1 << 48))
     return np.stack(contexts), np.stack(grams)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Counts per hashed context of accepted (0) and rejected (1) URLs, and the lowest accepted score."""
+    """Counts per context of accepted (0) and rejected (1) URLs, and the lowest accepted score.
 
+    ``codes`` lists the contexts in ascending order; ``counts`` has a column for each and a last one of zeros.
+    """
+
+    codes: np.ndarray
     counts: np.ndarray
     threshold: float
 
+    def _seen(self, codes: np.ndarray) -> np.ndarray:
+        """How often each context was counted in accepted and in rejected URLs."""
+        if not len(self.codes):
+            return np.zeros((2, *codes.shape), np.float32)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return self.counts[:, np.where(self.codes[at] == codes, at, len(self.codes))]
+
     def score(self, url: str | None) -> float:
         """Mean log-likelihood ratio per character; above 0 the URL looks accepted. 0 for NULL."""
         if url is None:
             return 0.0
-        contexts, grams = _cells(url)
-        likelihood = np.full((2, grams.shape[1]), 1 / 256)
-        for context, gram in zip(contexts, grams):
-            likelihood = (self.counts[:, gram] + PRIOR * likelihood) / (np.maximum(self.counts[:, context], self.counts[:, gram]) + PRIOR)
+        contexts, grams = map(self._seen, _codes(url))
+        likelihood = np.full((2, grams.shape[2]), 1 / 256)
+        for length in range(ORDER + 1):
+            likelihood = (grams[:, length] + PRIOR * likelihood) / (contexts[:, length] + PRIOR)
         return float(np.log(likelihood[0] / likelihood[1]).mean())
 
 
 def fit_url_model(labelled: DataFrame) -> UrlModel:
     """Fit on ``labelled`` (url, accepted boolean): four in five URLs are counted, the fifth sets the threshold.
 
-    The models are tables of ``2 ** CELL_BITS`` hashed cells whatever the
-    number of URLs, so they can go to every task. The threshold splits the
+    The models count every different context by itself, so their size grows
+    with the number of different strings of up to six characters in the URLs,
+    and they go to every task. The threshold splits the
     kept-out URLs with the highest mean of both classes' hit rates. If a class
     has no URL, the threshold is minus infinity: every URL is accepted.
     """
@@ -89,19 +99,20 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
     labelled = labelled.select("url", "accepted", fold.alias("fold")).dropna()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, 1 << CELL_BITS), np.int64)
         for frame in frames:
-            for url, accepted in zip(frame["url"], frame["accepted"]):
-                contexts, grams = _cells(url)
-                np.add.at(total[0 if accepted else 1], np.concatenate([contexts.ravel(), grams.ravel()]), 1)
-        used = np.nonzero(total.any(0))[0]
-        yield pd.DataFrame({"cell": used, "accepted": total[0, used], "rejected": total[1, used]})
-
-    counted = labelled.where("fold > 0").mapInPandas(count, "cell int, accepted long, rejected long")
-    cells = counted.groupBy("cell").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")).toPandas()
-    counts = np.zeros((2, 1 << CELL_BITS), np.float32)
-    counts[:, cells["cell"]] = cells[["accepted", "rejected"]].to_numpy().T
-    model = UrlModel(counts, -np.inf)
+            found = {}
+            for accepted, urls in frame.groupby("accepted")["url"]:
+                codes = np.concatenate([part.ravel() for url in urls for part in _codes(url)])
+                found["accepted" if accepted else "rejected"] = pd.Series(*np.unique(codes.view(np.int64), return_counts=True)[::-1])
+            both = pd.DataFrame(found, columns=["accepted", "rejected"]).fillna(0).astype(np.int64)
+            yield both.rename_axis("code").reset_index()
+
+    counted = labelled.where("fold > 0").mapInPandas(count, "code long, accepted long, rejected long")
+    table = counted.groupBy("code").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")).toPandas().sort_values("code")
+    counts = np.zeros((2, len(table) + 1), np.float32)
+    counts[:, :-1] = table[["accepted", "rejected"]].to_numpy().T
+    codes = table["code"].to_numpy(np.int64).view(np.uint64)
+    model = UrlModel(codes, counts, -np.inf)
 
     step = 2 * _SCORE_RANGE / _SCORE_STEPS
     binned = F.floor((F.greatest(F.lit(-_SCORE_RANGE), F.least(F.lit(_SCORE_RANGE), "score"))) / step).alias("bin")
@@ -111,7 +122,7 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
         return model
     below_yes, below_no = bins["yes"].cumsum().shift(fill_value=0), bins["no"].cumsum().shift(fill_value=0)
     gain = below_no / bins["no"].sum() - below_yes / bins["yes"].sum()
-    return UrlModel(counts, float(bins["bin"][int(gain.argmax())] * step))
+    return UrlModel(codes, counts, float(bins["bin"][int(gain.argmax())] * step))
 
 
 def score_urls(urls: DataFrame, model: UrlModel, others: str) -> DataFrame:
