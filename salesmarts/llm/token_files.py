@@ -28,33 +28,35 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_ID = 0
+_JOINED_BLANK = re.compile(r"\s ")
 _PIECE_START = re.compile(r"(?<=\S) (?=\S)")
-_CACHED_PIECES = 3_000_000
+#: Words whose ids a task remembers, about 130 MB.
+KNOWN_WORDS = 500_000
 _MANIFEST = "shards.json"
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_str(definition), {}
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
 
 
-def encode(texts: list[str], definition: str, width: str) -> list[bytes]:
+def encode(texts: list[str], tokenizer: Tokenizer, width: str, known: dict[str, bytes]) -> list[bytes]:
     """Token ids of each whole text as flat integers of numpy type ``width``.
 
-    A byte-level vocabulary never joins characters across a single blank
-    between two words, so the blank and its word are encoded once per task and
-    then looked up; encoding whole texts gives the same ids.
+    A byte-level vocabulary never joins characters across a single blank that
+    follows a word, so the blank and the word after it are encoded once and then
+    looked up in ``known``; encoding whole texts gives the same ids. The caller
+    keeps ``known`` for as long as it encodes; a full one is emptied.
     """
-    tokenizer, known = _encoder(definition)
-    split = [_PIECE_START.split(text) for text in texts]
-    if len(known) > _CACHED_PIECES:
+    split = [_PIECE_START.split(text) if _JOINED_BLANK.search(text) else text.split(" ") for text in texts]
+    heads = [pieces.pop(0) for pieces in split]
+    if len(known) > KNOWN_WORDS:
         known.clear()
-    new = list({piece for pieces in split for piece in pieces[1:]} - known.keys())
-    heads = [pieces[0] for pieces in split]
+    new = list(set().union(*split).difference(known))
     found = tokenizer.encode_batch_fast([f" {piece}" for piece in new] + heads, add_special_tokens=False)
     flat = [np.array(e.ids, width).tobytes() for e in found]
     known.update(zip(new, flat))
-    return [head + b"".join([known[p] for p in pieces[1:]]) for head, pieces in zip(flat[len(new) :], split)]
+    return [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(flat[len(new) :], split)]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, shards: int | None = None) -> str:
@@ -75,12 +77,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(target)
         name, offsets, ids = uuid.uuid4().hex, [0], []
+        tokenizer, known = _tokenizer(definition), {}  # the words go with the task
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
                 ids += batch.column("doc_id").to_pylist()
                 for at in range(0, batch.num_rows, 256):
-                    for flat in encode(batch.column("text").slice(at, 256).to_pylist(), definition, width):
+                    for flat in encode(batch.column("text").slice(at, 256).to_pylist(), tokenizer, width, known):
                         out.write(flat + end)
                         offsets.append(offsets[-1] + len(flat) // len(end) + 1)
         for kind, values in (("offsets", offsets), ("docs", ids)):
