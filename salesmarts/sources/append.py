@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmarts.operators.ordering import GlobalOrder, SortKey
-from salesmarts.sources.catalog import cut_lineage, move_into_place, run_id
+from salesmarts.sources.catalog import cut_lineage, move_into_place, path_exists, run_id
 
 ARRIVAL_ORDER = [SortKey("batch_no"), SortKey("line_no")]
 
@@ -58,6 +58,7 @@ def append_with_ids(
     id_col: str = "order_id",
     prefix: str | None = None,
     extra: dict[str, Column] | None = None,
+    batch_name: str | None = None,
 ) -> DataFrame:
     """Append ``batch`` to ``existing_table`` with ids continuing the largest one; return the numbered rows.
 
@@ -65,31 +66,40 @@ def append_with_ids(
     are written to a folder beside the table's and then renamed into it in one
     step. A run that stops before leaves the table as it was, and the next one
     gives the same ids. Nothing is filtered and existing rows are untouched.
+
+    A batch with a ``batch_name`` is appended once: if the table already holds
+    one of that name, its rows are returned and nothing is written.
     """
     spark = batch.sparkSession
     existing = spark.table(existing_table)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {existing_table}").where("col_name = 'Location'").first()
+    location, batch_id = described["data_type"].rstrip("/"), batch_name or run_id()
+    if batch_name and path_exists(spark, f"{location}/appended_{batch_id}"):
+        return spark.read.schema(existing.schema).parquet(f"{location}/appended_{batch_id}").drop(*(extra or {}))
     rows = cut_lineage(number_batch(existing, batch, order_by, id_col, prefix))
     out = rows
     for name, value in (extra or {}).items():
         out = out.withColumn(name, value)
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {existing_table}").where("col_name = 'Location'").first()
-    location, batch_id = described["data_type"].rstrip("/"), run_id()
     typed = [F.col(f.name).cast(f.dataType) for f in existing.schema.fields]
-    out.select(*typed).write.mode("errorifexists").parquet(f"{location}_appending/{batch_id}")
+    attempt = f"{location}_appending/{run_id()}"
+    out.select(*typed).write.mode("errorifexists").parquet(attempt)
     # Batches are folders inside the table's own, so the table has to read those too.
     spark.sql(f"ALTER TABLE {existing_table} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
-    move_into_place(spark, f"{location}_appending/{batch_id}", f"{location}/appended_{batch_id}")
+    move_into_place(spark, attempt, f"{location}/appended_{batch_id}")
     spark.catalog.refreshTable(existing_table)
     return rows
 
 
-def append_sales_batch(existing_table: str, pending: DataFrame, run_time: _dt.datetime | None = None) -> DataFrame:
+def append_sales_batch(
+    existing_table: str, pending: DataFrame, run_time: _dt.datetime | None = None, batch_name: str | None = None
+) -> DataFrame:
     """Append pending sales lines in (batch_no, line_no) order with order ids after the largest one.
 
-    Returns the appended lines without their landing time, which is the run time.
+    Returns the appended lines without their landing time, which is the run
+    time. Lines with a ``batch_name`` are appended only once.
     """
     landed = F.lit(run_time or _dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
-    return append_with_ids(existing_table, pending, ARRIVAL_ORDER, "order_id", None, {"extracted_at": landed})
+    return append_with_ids(existing_table, pending, ARRIVAL_ORDER, "order_id", None, {"extracted_at": landed}, batch_name)
 
 
 def append_regional_batch(existing_table: str, pending: DataFrame) -> DataFrame:
