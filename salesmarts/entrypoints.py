@@ -486,3 +486,29 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's revenue grew as late lines landed: when a reported month can be trusted."""
     return periods.monthly_revenue_restatement(_raw(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are bought in the same order, and how much more often than chance, for cross-selling."""
+    return products.products_bought_together(_strict(spark, data_dir))
+
+
+def sales_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every landed line once to a clean or a quarantine table and return the rows of both."""
+    from salesmarts.plans.cleanup import clean_sales
+    from salesmarts.sources.catalog import scratch_database
+
+    clean, quarantine = clean_sales(_raw(spark, data_dir), scratch_database(spark, "cleanup")).values()
+    return clean.unionByName(quarantine)
+
+
+#: Days on which the customer segments are recorded: the first of every quarter.
+SEGMENT_RUNS = [_dt.date(2024 + (q + 1) // 4, 3 * ((q + 1) % 4) + 1, 1) for q in range(12)]
+
+
+def segment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which value segment each customer was in, and when, by quarterly runs over the lines landed by then."""
+    from salesmarts.plans.history import record_segments
+    from salesmarts.sources.catalog import scratch_database
+
+    return record_segments(spark, _raw(spark, data_dir), scratch_database(spark, "history"), SEGMENT_RUNS)

@@ -264,3 +264,43 @@ def list_price_discounts(strict: DataFrame, prices: DataFrame) -> DataFrame:
         to_double(F.col("_list_value") - F.col("_revenue")).alias("discount_amount"),
         (F.col("discounted_lines") / F.col("lines")).alias("discounted_share"),
     )
+
+
+#: Products of an order that one task pairs with the others of the order.
+PAIRING_BLOCK = 1000
+
+
+def products_bought_together(strict: DataFrame) -> DataFrame:
+    """Products that share orders, with the lift over what chance would bring.
+
+    One row per pair of products that at least one order holds, the smaller id
+    first: orders with both, orders with each, and ``lift``, how many times more
+    orders hold both than if the two were bought independently. Lines without
+    an order or product are left out; repeated lines count once.
+
+    The products of an order are gathered as a set, merged on the map side, so
+    an order is never larger than the product list however many lines it has.
+    Large orders are cut into blocks whose products are paired in tasks of their own.
+    """
+    lines = strict.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    size = F.size("items")
+    small = baskets.where((size > 1) & (size <= PAIRING_BLOCK)).select("items", F.lit(0).alias("block"))
+    blocks = F.explode(F.sequence(F.lit(0), F.floor((size - 1) / PAIRING_BLOCK).cast("int")))
+    large = baskets.where(size > PAIRING_BLOCK).select("order_id", "items", blocks.alias("block")).repartition("order_id", "block")
+    firsts = small.unionByName(large.select("items", "block")).select(
+        "items", F.posexplode(F.slice("items", F.col("block") * PAIRING_BLOCK + 1, F.lit(PAIRING_BLOCK))).alias("place", "product_a"), "block"
+    )
+    after = F.col("block") * PAIRING_BLOCK + F.col("place") + 2
+    pairs = (
+        firsts.select("product_a", F.explode(F.slice("items", after, size)).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    each = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    orders = baskets.agg(F.count(F.lit(1)).cast("double")).scalar()
+    found = pairs.join(each.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a")), "product_a").join(
+        each.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b")), "product_b"
+    )
+    lift = F.col("orders_together") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return found.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
