@@ -12,6 +12,7 @@ document ``i`` of a shard starts at ``base + offsets[i]`` of the corpus.
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -36,11 +37,26 @@ _MANIFEST = "shards.json"
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
-def encode(texts: list[str], tokenizer: Tokenizer, width: str, known: dict[str, bytes]) -> list[bytes]:
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and for every id whether its token starts with a blank."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
+    tokenizer = Tokenizer.from_str(definition)
+    starts = np.zeros(tokenizer.get_vocab_size(), bool)
+    starts[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+    return tokenizer, starts
+
+
+def _encode_words(words: list[str], tokenizer: Tokenizer, starts: np.ndarray, width: str) -> list[bytes]:
+    """Ids of a blank and each word. Many words are encoded as one text, which a token with a blank parts again."""
+    joined = [f" {' '.join(words[i : i + 1000])}" for i in range(0, len(words), 1000)]
+    found = [np.array(e.ids, width) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+    ids = np.concatenate([*found, np.empty(0, width)])
+    flat, size = ids.tobytes(), ids.itemsize
+    cuts = [*(np.flatnonzero(starts[ids]) * size).tolist(), len(flat)]
+    return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def encode(texts: list[str], definition: str, width: str, known: dict[str, bytes]) -> list[bytes]:
     """Token ids of each whole text as flat integers of numpy type ``width``.
 
     A byte-level vocabulary never joins characters across a single blank that
@@ -48,15 +64,19 @@ def encode(texts: list[str], tokenizer: Tokenizer, width: str, known: dict[str,
     looked up in ``known``; encoding whole texts gives the same ids. The caller
     keeps ``known`` for as long as it encodes; a full one is emptied.
     """
+    tokenizer, starts = _tokenizer(definition)
     split = [_PIECE_START.split(text) if _JOINED_BLANK.search(text) else text.split(" ") for text in texts]
     heads = [pieces.pop(0) for pieces in split]
     if len(known) > KNOWN_WORDS:
         known.clear()
-    new = list(set().union(*split).difference(known))
-    found = tokenizer.encode_batch_fast([f" {piece}" for piece in new] + heads, add_special_tokens=False)
+    new = set().union(*split).difference(known)
+    plain = [piece for piece in new if piece and piece.isprintable() and " " not in piece]
+    known.update(zip(plain, _encode_words(plain, tokenizer, starts, width), strict=True))
+    odd = list(new.difference(plain))  # with white space inside or nothing at all
+    found = tokenizer.encode_batch_fast([f" {piece}" for piece in odd] + heads, add_special_tokens=False)
     flat = [np.array(e.ids, width).tobytes() for e in found]
-    known.update(zip(new, flat))
-    return [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(flat[len(new) :], split)]
+    known.update(zip(odd, flat))
+    return [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(flat[len(odd) :], split)]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, shards: int | None = None) -> str:
@@ -77,13 +97,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(target)
         name, offsets, ids = uuid.uuid4().hex, [0], []
-        tokenizer, known = _tokenizer(definition), {}  # the words go with the task
+        known: dict[str, bytes] = {}  # goes with the task
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
                 ids += batch.column("doc_id").to_pylist()
-                for at in range(0, batch.num_rows, 256):
-                    for flat in encode(batch.column("text").slice(at, 256).to_pylist(), tokenizer, width, known):
+                for at in range(0, batch.num_rows, 1024):
+                    for flat in encode(batch.column("text").slice(at, 1024).to_pylist(), definition, width, known):
                         out.write(flat + end)
                         offsets.append(offsets[-1] + len(flat) // len(end) + 1)
         for kind, values in (("offsets", offsets), ("docs", ids)):
