@@ -512,3 +512,35 @@ def segment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmarts.sources.catalog import scratch_database
 
     return record_segments(spark, _raw(spark, data_dir), scratch_database(spark, "history"), SEGMENT_RUNS)
+
+
+#: Date on which activity is judged where a report has to cover all sales.
+REPORT_DATE = _dt.date(2027, 1, 1)
+
+
+def customer_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers keep buying before they are lost, to time win-back offers."""
+    metrics = customer_order_metrics(spark, data_dir)
+    return customers.customer_survival_curve(customers.customer_segments(metrics, as_of=REPORT_DATE), customers.customer_lifetime(metrics))
+
+
+def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change in the price charged for a product, with the price before it."""
+    return products.product_price_changes(_strict(spark, data_dir))
+
+
+def active_customers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers active on each day, from a table of daily sketches that is written first."""
+    from salesmarts.sources.catalog import materialize_table, scratch_database
+
+    sketches = customers.daily_customer_sketches(_lenient(spark, data_dir))
+    return customers.active_customers_by_day(materialize_table(sketches, scratch_database(spark, "activity"), "daily_customers"))
+
+
+def customer_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write customers in five groups alike in recency, orders and spending, and a description of each group."""
+    from salesmarts.plans.groups import write_customer_groups
+    from salesmarts.sources.catalog import scratch_database
+
+    segments = customers.customer_segments(customer_order_metrics(spark, data_dir), as_of=REPORT_DATE)
+    return write_customer_groups(segments, scratch_database(spark, "groups"))

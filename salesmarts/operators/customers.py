@@ -220,3 +220,39 @@ def customer_retention_cohorts(strict: DataFrame) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
         to_double("_revenue").alias("revenue"),
     )
+
+
+def customer_survival_curve(segments: DataFrame, lifetimes: DataFrame) -> DataFrame:
+    """Share of customers who go on buying beyond each lifetime (Kaplan-Meier estimate).
+
+    ``segments`` says who is still active, ``lifetimes`` how long each customer
+    has been buying. A customer no longer active is lost at the end of their
+    lifetime; an active one has lasted at least that long. The NULL customer and
+    NULL lifetimes are left out. The running figures read one row per lifetime
+    in days, so their single window is bounded by the calendar.
+    """
+    known = lifetimes.where("customer_id IS NOT NULL AND customer_lifetime_days IS NOT NULL").select("customer_id", "customer_lifetime_days")
+    ended = known.join(segments.select("customer_id", "is_active"), "customer_id").groupBy(F.col("customer_lifetime_days").alias("lifetime_days"))
+    counts = ended.agg(F.count_if(~F.col("is_active")).alias("lost_customers"), F.count_if("is_active").alias("active_customers"))
+    longer = Window.orderBy("lifetime_days").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    shorter = Window.orderBy("lifetime_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = counts.withColumn("at_risk", F.sum(F.col("lost_customers") + F.col("active_customers")).over(longer))
+    survival = F.product(1 - F.col("lost_customers") / F.col("at_risk")).over(shorter)
+    return at_risk.select("lifetime_days", "at_risk", "lost_customers", "active_customers", survival.alias("survival"))
+
+
+def daily_customer_sketches(lenient: DataFrame) -> DataFrame:
+    """One sketch per order date of the customers who bought on it: (order_date, customers)."""
+    known = lenient.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    return known.groupBy("order_date").agg(F.hll_sketch_agg("customer_id", 14).alias("customers"))
+
+
+def active_customers_by_day(sketches: DataFrame, active_days: int = 30) -> DataFrame:
+    """Estimated customers who bought on each day or at most ``active_days`` days before it, from daily sketches.
+
+    Each day's sketch is handed to the days that count it, so the work depends
+    on the number of days and not on sales. Days without sales have no row.
+    """
+    span = F.explode(F.sequence("order_date", F.date_add("order_date", active_days))).alias("day")
+    counted = sketches.select("customers", span).join(sketches.select(F.col("order_date").alias("day")), "day")
+    return counted.groupBy(F.col("day").alias("order_date")).agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmarts.functions import mean_of, month_text, to_double
@@ -304,3 +304,25 @@ def products_bought_together(strict: DataFrame) -> DataFrame:
     )
     lift = F.col("orders_together") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return found.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def product_price_changes(strict: DataFrame) -> DataFrame:
+    """Every line whose price differs from that of the product's line before it, with that price and its date.
+
+    Lines follow each other by date, order and price; lines without a product
+    or date are left out. A product's lines are compared day by day, and each
+    day's first line with the closing price of the product's day before, so that
+    a product with very many lines is spread over as many tasks as it has days.
+    """
+    lines = strict.where("product_id IS NOT NULL AND sale_date IS NOT NULL").select("product_id", "sale_date", "order_id", "unit_price")
+    day = Window.partitionBy("product_id", "sale_date").orderBy("order_id", "unit_price")
+    placed = lines.withColumns({"place": F.row_number().over(day), "previous_price": F.lag("unit_price").over(day)})
+    within = placed.where("place > 1").withColumn("previous_sale_date", F.col("sale_date"))
+    days = lines.groupBy("product_id", "sale_date").agg(F.max_by("unit_price", F.struct("order_id", "unit_price")).alias("closing"))
+    by_date = Window.partitionBy("product_id").orderBy("sale_date")
+    before = days.select(
+        "product_id", "sale_date", F.lag("closing").over(by_date).alias("previous_price"), F.lag("sale_date").over(by_date).alias("previous_sale_date")
+    )
+    across = placed.where("place = 1").drop("previous_price").join(before, ["product_id", "sale_date"])
+    columns = ["product_id", "sale_date", "order_id", "unit_price", "previous_price", "previous_sale_date"]
+    return within.select(*columns).unionByName(across.select(*columns)).where("unit_price <> previous_price")

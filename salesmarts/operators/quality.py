@@ -298,3 +298,32 @@ def verify_table(spark: SparkSession, name: str, databases: list[str]) -> DataFr
                 "database string, table_name string, columns array<string>, row_count bigint",
             )
     raise LookupError(f"table {name} not found in databases {databases}")
+
+
+#: Parts that two tables are compared by before any row is looked at.
+AUDIT_BUCKETS = 1 << 16
+
+
+def sync_audit(source: DataFrame, copy: DataFrame, buckets: int = AUDIT_BUCKETS) -> DataFrame:
+    """Rows that do not occur equally often in ``source`` and ``copy``, with their count in each.
+
+    Both tables need the same columns; NULLs are equal to each other. Rows are
+    dealt by a hash into buckets, of which each task sends only the row count and
+    two sums of row hashes. Only rows of buckets that differ in one of them are
+    compared in full, so the audit of a good copy shuffles next to nothing.
+    """
+    columns = source.columns
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns])
+    sides = {
+        side: table.select(*columns).withColumns({"_hash": F.xxhash64(*columns, nulls), "_other": F.xxhash64(nulls, *reversed(columns))}).withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+        for side, table in (("source_rows", source), ("copy_rows", copy))
+    }
+    digest = [F.count(F.lit(1)).alias("n"), *[F.sum(F.col(h).cast("decimal(38,0)")).alias(h) for h in ("_hash", "_other")]]
+    totals = [rows.groupBy("_bucket").agg(*digest) for rows in sides.values()]
+    differing = totals[0].unionByName(totals[1]).groupBy("_bucket", "n", "_hash", "_other").count().where("count = 1").select("_bucket").distinct()
+    counted = [
+        rows.join(differing, "_bucket", "left_semi").select(*columns, *[F.lit(int(name == side)).alias(name) for name in sides])
+        for side, rows in sides.items()
+    ]
+    found = counted[0].unionByName(counted[1]).groupBy(*columns).agg(*[F.sum(name).alias(name) for name in sides])
+    return found.where("source_rows <> copy_rows")
