@@ -123,12 +123,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
                 first, _, number = _unpacked(listed >> 1)
                 offset = np.arange(number.sum()) - np.repeat(number.cumsum() - number, number)
                 start = np.repeat(first, number) + offset
-                whole, n = _whole(prints, listed >> 1, length), (listed & 1) + 1
-                columns = [prints.at(start, start + length).view(np.int64), np.repeat(whole, number), offset.astype(np.int32), np.repeat(n, number).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "whole", "offset", "n"])
-
-    ranked = docs.repartition(*_KEY).join(samples, _KEY).select("text", "runs").mapInArrow(windows, "rank long, whole long, offset int, n int")
-    same = ranked.withColumn("total", F.sum("n").over(Window.partitionBy("rank"))).where("total > 1")
+                whole = _whole(prints, listed >> 1, length)
+                place = offset << 1 | np.repeat(listed & 1, number)  # its last bit tells whether there are more runs like this
+                columns = [prints.at(start, start + length).view(np.int64), np.repeat(whole, number), place.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "whole", "place"])
+
+    ranked = docs.repartition(*_KEY).join(samples, _KEY).select("text", "runs").mapInArrow(windows, "rank long, whole long, place int")
+    number_of_runs = F.sum(1 + F.col("place") % 2).over(Window.partitionBy("rank"))
+    same = ranked.withColumn("total", number_of_runs).where("total > 1").select("whole", F.shiftright("place", 1).alias("offset"))
     # A run has fewer windows than a window has bytes, so from its first repeated window to its last no byte is left out.
     partly = same.groupBy("whole").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
     number = F.col("sample.at").bitwiseAND(F.lit((1 << _STEP_BITS) - 1)).cast("int")
