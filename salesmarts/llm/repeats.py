@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,11 +100,28 @@ def _all_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, version long, at long, seed long, whole long")
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
+def _dealt(docs: DataFrame) -> DataFrame:
+    """Texts dealt by their key, packed more tightly than the shuffle does by itself."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            packed = pa.array([pa.compress(text.as_buffer(), "zstd", asbytes=True) for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(key) for key in _KEY), pc.binary_length(texts).cast(pa.int32()), packed], [*_KEY, "size", "packed"])
+
+    return docs.select(*_KEY, "text").mapInArrow(pack, "doc_id long, version long, size int, packed binary").repartition(*_KEY)
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[bytes]:
+    for size, packed in zip(batch.column("size").to_pylist(), batch.column("packed")):
+        yield pa.decompress(packed.as_buffer(), size, "zstd", asbytes=True)
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED, dealt: DataFrame | None = None) -> DataFrame:
     """Return (doc_id, version, spans) for texts (doc_id long, version long, text binary) with strings of ``length`` bytes that also start elsewhere.
 
     ``spans`` lists stretches in bytes, possibly overlapping, as start times
-    2 ** 32 plus end. Runs that are equal as a whole are handled once with
+    2 ** 32 plus end. ``dealt`` are the same texts as ``_dealt`` gives them, if the caller needs those too. Runs that are equal as a whole are handled once with
     their number, so a large group of copies costs as much as a single text.
     """
     found = _all_runs(docs, length, seed)
@@ -118,8 +136,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, listed in zip(batch.column("text"), batch.column("runs")):
-                prints, listed = Fingerprints(text.as_py()), listed.values.to_numpy()
+            for text, listed in zip(_unpack(batch), batch.column("runs")):
+                prints, listed = Fingerprints(text), listed.values.to_numpy()
                 first, _, number = _unpacked(listed >> 1)
                 offset = np.arange(number.sum()) - np.repeat(number.cumsum() - number, number)
                 start = np.repeat(first, number) + offset
@@ -128,7 +146,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
                 columns = [prints.at(start, start + length).view(np.int64), np.repeat(whole, number), place.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "whole", "place"])
 
-    ranked = docs.repartition(*_KEY).join(samples, _KEY).select("text", "runs").mapInArrow(windows, "rank long, whole long, place int")
+    ranked = (_dealt(docs) if dealt is None else dealt).join(samples, _KEY).select("size", "packed", "runs").mapInArrow(windows, "rank long, whole long, place int")
     number_of_runs = F.sum(1 + F.col("place") % 2).over(Window.partitionBy("rank"))
     same = ranked.withColumn("total", number_of_runs).where("total > 1").select("whole", F.shiftright("place", 1).alias("offset"))
     # A run has fewer windows than a window has bytes, so from its first repeated window to its last no byte is left out.
@@ -156,8 +174,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                text = np.frombuffer(text.as_py(), np.uint8)
+            for text, spans in zip(_unpack(batch), batch.column("spans")):
+                text = np.frombuffer(text, np.uint8)
                 depth = np.zeros(len(text) + 1, np.int64)
                 if spans.is_valid:
                     found = spans.values.to_numpy()
@@ -170,5 +188,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_text"])
 
     # Both joins deal the texts by the same key, so that Spark shuffles them once.
-    joined = texts.repartition(*_KEY).join(repeated_spans(texts, length), _KEY, "left")
+    dealt = _dealt(texts)
+    joined = dealt.join(repeated_spans(texts, length, dealt=dealt), _KEY, "left")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary")
