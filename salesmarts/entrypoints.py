@@ -544,3 +544,29 @@ def customer_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     segments = customers.customer_segments(customer_order_metrics(spark, data_dir), as_of=REPORT_DATE)
     return write_customer_groups(segments, scratch_database(spark, "groups"))
+
+
+def quality_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the quality of the landed table developed: one run catches up on all days but the last, another adds that day."""
+    from salesmarts.functions import utc_date
+    from salesmarts.plans.quality_history import record_quality
+    from salesmarts.sources.catalog import scratch_database
+
+    raw, db = _raw(spark, data_dir), scratch_database(spark, "quality")
+    last = raw.agg(utc_date(F.max("extracted_at"))).first()[0] or REPORT_DATE
+    record_quality(spark, raw, db, last - _dt.timedelta(days=1))
+    return record_quality(spark, raw, db, last)
+
+
+#: Recommendations are learned from the lines landed before this date.
+RECOMMENDATION_DATE = _dt.date(2026, 10, 1)
+
+
+def product_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten products that each customer is most likely to buy next."""
+    from salesmarts.plans.recommendations import write_recommendations
+    from salesmarts.sources.catalog import scratch_database
+
+    midnight = _dt.datetime.combine(RECOMMENDATION_DATE, _dt.time(), _dt.timezone.utc)
+    known = _raw(spark, data_dir).where(F.col("extracted_at") < F.timestamp_seconds(F.lit(int(midnight.timestamp()))))
+    return write_recommendations(staging.stage_sales_strict(known), scratch_database(spark, "recommendations"))

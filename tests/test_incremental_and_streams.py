@@ -74,8 +74,6 @@ def test_stream_restart_equals_batch(spark, scratch, landed, kind):
     cut = F.col("extracted_at") < F.lit(T0 + dt.timedelta(hours=5))
     _land(landed.where(cut), source, "landing_00000")
     summaries.run_until_caught_up(start(spark, source, target, checkpoint))
-    keys = summaries.DAILY_KEYS if kind == "daily" else summaries.CUSTOMER_DAILY_KEYS
-    summaries.compact_partials(spark, target, keys)
     _land(landed.where(~cut), source, "landing_00001")
     summaries.run_until_caught_up(start(spark, source, target, checkpoint))
     if kind == "daily":
@@ -118,8 +116,7 @@ def test_stream_counts_old_files_and_skips_unfinished_attempts(spark, scratch, l
     for name in os.listdir(f"{source}/landing_00000"):
         os.utime(f"{source}/landing_00000/{name}", (month_ago, month_ago))
     summaries.run_until_caught_up(summaries.start_daily_sales_stream(spark, source, target, checkpoint))
-    died = spark.read.parquet(f"{target}/batches/batch_id=0/*")
-    died.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/batches/batch_id=0/attempt=died")
+    spark.read.parquet(f"{target}/batch_id=0").write.parquet(f"{target}/_attempts/died")
     twice = landed.unionByName(landed)
     assert rows(summaries.daily_sales_from_stream(spark, target)) == rows(periods.daily_measures(staging.stage_sales_strict(twice)))
 
@@ -148,3 +145,36 @@ def test_one_commit_per_run_number(spark, scratch):
     with pytest.raises(Exception, match="exists"):
         incremental._commit(spark, state, 1, 6, 1, "b")
     assert [r["output"] for r in incremental.committed_runs(spark, state)] == ["a"]
+
+
+@pytest.mark.parametrize("stopped", ["before", "after"])
+def test_deduplicated_copy(spark, scratch, landed, monkeypatch, stopped):
+    """Redeliveries in the same batch, a later batch and after a stop while a batch is being put in place."""
+    base = _state(scratch, f"deduplicated_{stopped}")
+    later = lambda hours: landed.withColumn("extracted_at", F.col("extracted_at") + F.expr(f"interval {hours} hours"))
+    run = lambda: summaries.run_until_caught_up(
+        summaries.start_deduplicated_copy(spark, f"{base}/landed", f"{base}/copy", f"{base}/checkpoint", 1)
+    )
+    wanted = rows(landed.groupBy(*summaries.LINE).agg(F.min("extracted_at").alias("extracted_at")))
+    first = F.col("order_id") % 2 == 0
+    _land(later(5).where(first).unionByName(landed.where(first)), f"{base}/landed", "landing_00000")
+    run()
+    assert summaries.read_deduplicated_copy(spark, f"{base}/copy").count() == landed.where(first).select(*summaries.LINE).distinct().count()
+    _land(landed.where(~first).unionByName(later(7)), f"{base}/landed", "landing_00001")
+    place = summaries.move_into_place
+
+    def stop(*args):
+        if stopped == "after":
+            place(*args)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(summaries, "move_into_place", stop)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.undo()
+    run()
+    assert rows(summaries.read_deduplicated_copy(spark, f"{base}/copy")) == wanted
+    _land(later(9), f"{base}/landed", "landing_00002")
+    run()
+    run()
+    assert rows(summaries.read_deduplicated_copy(spark, f"{base}/copy")) == wanted
