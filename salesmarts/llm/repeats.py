@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmarts.sources.catalog import cut_lineage
@@ -25,6 +25,7 @@ LENGTH = 200
 SEED = 50
 _PLACE_BITS = 28  # longest text: 256 MB
 _STEP_BITS = 16  # longest window: 64 KB
+_RUN_BITS = 27  # runs that one task may number
 _KEY = ["doc_id", "version"]  # the version tells apart different texts under one id
 _BASE = 0x9E3779B97F4A7C15 | 1
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -68,6 +69,8 @@ def _unpacked(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def runs(text: bytes | None, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, ...]:
     """Neighbouring windows with the same representative: where they are (packed), seed and whole fingerprint."""
+    if len(text or b"") >> _PLACE_BITS:
+        raise ValueError(f"a text of {len(text)} bytes is longer than {1 << _PLACE_BITS}")
     windows = len(text or b"") - length + 1
     if windows < 1:
         return (np.empty(0, np.int64),) * 3
@@ -99,6 +102,14 @@ def _all_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, version long, at long, seed long, whole long")
 
 
+def _run_number() -> Column:
+    """A number for every row, below 2 ** 46: the task's and that within the task."""
+    number = F.monotonically_increasing_id()
+    task, row = F.shiftright(number, 33), number.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (task < 1 << (46 - _RUN_BITS)) & (row < 1 << _RUN_BITS)
+    return F.when(fits, F.shiftleft(task, _RUN_BITS) + row).otherwise(F.raise_error(F.lit("too many runs in one task: raise spark.sql.shuffle.partitions")).cast("long"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """Return (doc_id, version, spans) for texts (doc_id long, version long, text binary) with strings of ``length`` bytes that also start elsewhere.
 
@@ -110,31 +121,32 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     kinds = found.groupBy("seed", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*_KEY, "at")).alias("sample"))
     same_seed = Window.partitionBy("seed")
     counted = kinds.withColumns({"total": F.sum("n").over(same_seed), "kinds": F.count("*").over(same_seed)})
-    tied = cut_lineage(counted.where("total > 1").select("whole", "n", "sample", "kinds"))
+    tied = cut_lineage(counted.where("total > 1").select("whole", "n", "sample", "kinds", _run_number().alias("run")))
 
     # Runs that share a seed but not all of their text: rank each of their windows at full length.
     marked = F.shiftleft("sample.at", 1) + (F.col("n") > 1).cast("long")
-    samples = tied.where("kinds > 1").groupBy("sample.doc_id", "sample.version").agg(F.collect_list(marked).alias("runs"))
+    run = F.struct(marked.alias("at"), "run")
+    samples = tied.where("kinds > 1").groupBy("sample.doc_id", "sample.version").agg(F.collect_list(run).alias("runs"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, listed in zip(batch.column("text"), batch.column("runs")):
-                prints, listed = Fingerprints(text.as_py()), listed.values.to_numpy()
+                prints, (listed, run) = Fingerprints(text.as_py()), (column.to_numpy() for column in listed.values.flatten())
                 first, _, number = _unpacked(listed >> 1)
                 offset = np.arange(number.sum()) - np.repeat(number.cumsum() - number, number)
                 start = np.repeat(first, number) + offset
-                whole = _whole(prints, listed >> 1, length)
-                place = offset << 1 | np.repeat(listed & 1, number)  # its last bit tells whether there are more runs like this
-                columns = [prints.at(start, start + length).view(np.int64), np.repeat(whole, number), place.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "whole", "place"])
+                # The run, the window's place in it and, as last bit, whether there are more runs like it: one number takes less disk than three.
+                place = np.repeat(run << (_STEP_BITS + 1) | listed & 1, number) | offset << 1
+                yield pa.RecordBatch.from_arrays([pa.array(prints.at(start, start + length).view(np.int64)), pa.array(place)], ["rank", "place"])
 
-    ranked = docs.repartition(*_KEY).join(samples, _KEY).select("text", "runs").mapInArrow(windows, "rank long, whole long, place int")
+    ranked = docs.repartition(*_KEY).join(samples, _KEY).select("text", "runs").mapInArrow(windows, "rank long, place long")
     number_of_runs = F.sum(1 + F.col("place") % 2).over(Window.partitionBy("rank"))
-    same = ranked.withColumn("total", number_of_runs).where("total > 1").select("whole", F.shiftright("place", 1).alias("offset"))
+    offset = F.shiftright("place", 1).bitwiseAND(F.lit((1 << _STEP_BITS) - 1)).cast("int")
+    same = ranked.withColumn("total", number_of_runs).where("total > 1").select(F.shiftright("place", _STEP_BITS + 1).alias("run"), offset.alias("offset"))
     # A run has fewer windows than a window has bytes, so from its first repeated window to its last no byte is left out.
-    partly = same.groupBy("whole").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    partly = same.groupBy("run").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).join(tied.select("run", "whole"), "run").drop("run")
     number = F.col("sample.at").bitwiseAND(F.lit((1 << _STEP_BITS) - 1)).cast("int")
-    repeated = partly.unionByName(tied.where("kinds = 1").select("whole", F.lit(0).alias("low"), (number - 1).alias("high")))
+    repeated = partly.select("whole", "low", "high").unionByName(tied.where("kinds = 1").select("whole", F.lit(0).alias("low"), (number - 1).alias("high")))
     first = F.shiftright("at", 2 * _STEP_BITS)
     span = F.shiftleft(first + F.col("low"), 32) + first + F.col("high") + length
     spans = found.select(*_KEY, "at", "whole").join(repeated, "whole").select(*_KEY, span.alias("span"))
@@ -147,7 +159,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Each byte covered by a string of ``length`` bytes that also starts
     anywhere else, in any document or the same one, is removed; ``n_spans``
     counts the removed stretches. Strings never reach across documents and
-    are judged on the input, so every copy goes. A NULL text counts as empty.
+    are judged on the input, so every copy goes. A NULL text counts as empty;
+    one of 256 MB or more raises an error.
     Rows that repeat a ``doc_id`` are texts of their own.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
