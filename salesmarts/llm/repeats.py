@@ -102,6 +102,25 @@ def _all_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, version long, at long, seed long, whole long")
 
 
+def _kinds_of_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
+    """Different runs of every batch of texts: how many there are of each, and where one of them is.
+
+    A large group of copies thus sends one row per batch, and dealing the rows by
+    seed alone serves both the count of equal runs and that of runs with the same seed.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [runs(text.as_py(), length, seed) for text in batch.column("text")]
+            at, seeds, whole = (np.concatenate([np.empty(0, np.int64), *(f[i] for f in found)]) for i in range(3))
+            whole, one, number = np.unique(whole, return_index=True, return_counts=True)
+            text = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])[one], pa.int64())
+            keys = [batch.column(key).take(text) for key in _KEY]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, (at[one], seeds[one], whole, number))], [*_KEY, "at", "seed", "whole", "n"])
+
+    return docs.mapInArrow(read, "doc_id long, version long, at long, seed long, whole long, n long").repartition("seed")
+
+
 def _run_number() -> Column:
     """A number for every row, below 2 ** 46: the task's and that within the task."""
     number = F.monotonically_increasing_id()
@@ -118,7 +137,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     their number, so a large group of copies costs as much as a single text.
     """
     found = _all_runs(docs, length, seed)
-    kinds = found.groupBy("seed", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*_KEY, "at")).alias("sample"))
+    kinds = _kinds_of_runs(docs, length, seed).groupBy("seed", "whole").agg(F.sum("n").alias("n"), F.min(F.struct(*_KEY, "at")).alias("sample"))
     same_seed = Window.partitionBy("seed")
     counted = kinds.withColumns({"total": F.sum("n").over(same_seed), "kinds": F.count("*").over(same_seed)})
     tied = cut_lineage(counted.where("total > 1").select("whole", "n", "sample", "kinds", _run_number().alias("run")))
