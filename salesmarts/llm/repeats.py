@@ -26,6 +26,7 @@ SEED = 50
 _PLACE_BITS = 28  # longest text: 256 MB
 _STEP_BITS = 16  # longest window: 64 KB
 _RUN_BITS = 27  # runs that one task may number
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _KEY = ["doc_id", "version"]  # the version tells apart different texts under one id
 _BASE = 0x9E3779B97F4A7C15 | 1
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -121,6 +122,17 @@ def _kinds_of_runs(docs: DataFrame, length: int, seed: int) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, version long, at long, seed long, whole long, n long").repartition("seed")
 
 
+def _cut_and_free(df: DataFrame) -> DataFrame:
+    """``df`` without its lineage, and without the shuffle files behind it, which would else stay until the driver collects garbage."""
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return cut_lineage(df.select("*"))  # planned anew, under this setting
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
+
+
 def _run_number() -> Column:
     """A number for every row, below 2 ** 46: the task's and that within the task."""
     number = F.monotonically_increasing_id()
@@ -140,7 +152,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     kinds = _kinds_of_runs(docs, length, seed).groupBy("seed", "whole").agg(F.sum("n").alias("n"), F.min(F.struct(*_KEY, "at")).alias("sample"))
     same_seed = Window.partitionBy("seed")
     counted = kinds.withColumns({"total": F.sum("n").over(same_seed), "kinds": F.count("*").over(same_seed)})
-    tied = cut_lineage(counted.where("total > 1").select("whole", "n", "sample", "kinds", _run_number().alias("run")))
+    tied = _cut_and_free(counted.where("total > 1").select("whole", "n", "sample", "kinds", _run_number().alias("run")))
 
     # Runs that share a seed but not all of their text: rank each of their windows at full length.
     marked = F.shiftleft("sample.at", 1) + (F.col("n") > 1).cast("long")
