@@ -17,18 +17,24 @@ from salesmarts.sources.catalog import cut_lineage
 
 _MALE = ["Mr", "Mister", "Herr", "Señor", "Monsieur", "Господин"]
 _FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Госпожа"]
-_NAME = r"\p{Lu}[\p{L}'-]+"
+_NAME = r"\p{Lu}(?:\p{L}|['-](?!s(?!\p{L}))(?=\p{L}))+"  # without a final 's
+_HEX = "[0-9a-fA-F]{1,4}"
 
 #: What each kind of value looks like. The first kind that fits at a place counts.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<!\w)[0-9a-fA-F]{32,128}(?!\w)",
-    "card": r"(?<![\w.])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)",
+    "token": r"(?<!\w)(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,255})(?!\w)",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)",
+    "card": r"(?<![\w.])(?:\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{4}|3[47]\d{2}(?<space>[ -]?)\d{6}\k<space>\d{5})(?!\w)",
+    "ssn": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "ipv6": rf"(?<![\w:])(?=[a-fA-F:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])",
     "ip": r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\w]|\.\d)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
+    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<![\w.])\+\d{8,15}(?!\w)",
     "person": rf"(?<!\w)(?:{'|'.join(_MALE + _FEMALE)})\.? {_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_ANY_OR_NAME = rf"{_ANY}|(?<![\p{{L}}\w]){_NAME}"
 
 #: Beginnings of invented names by script and gender; surnames go by script only, with a gendered ending.
 _GIVEN = {
@@ -52,16 +58,17 @@ def _parts(mention: Column) -> Column:
     names = F.slice(F.split(mention, " "), 2, 2)
     gender = F.when(mention.rlike(rf"^(?:{'|'.join(_FEMALE)})\b"), "_f").otherwise("_m")
     script = F.when(mention.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
+    surname = F.when(script == "latin", "surname_latin_m").otherwise(F.concat(F.lit("surname_"), script, gender))  # one for a whole family
     named = F.transform(
         names,
-        lambda n, i: F.struct(F.concat(F.when(i < F.size(names) - 1, "given_").otherwise("surname_"), script, gender).alias("kind"), n.alias("value")),
+        lambda n, i: F.struct(F.when(i < F.size(names) - 1, F.concat(F.lit("given_"), script, gender)).otherwise(surname).alias("kind"), n.alias("value")),
     )
     return F.when(kind == "person", named).otherwise(F.array(F.struct(kind.alias("kind"), mention.alias("value"))))
 
 
-def _surrogate(key: str, kind: Column, value: Column, attempt: int) -> Column:
+def _surrogate(key: Column, kind: Column, value: Column, attempt: int) -> Column:
     """Keyed replacement of a value: digits for digits, letters for letters, names for names."""
-    stream = lambda *of: F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), *of), 512)
+    stream = lambda *of: F.sha2(F.concat_ws("\n", key, F.lit(str(attempt)), *of), 512)
     byte = lambda digest, i: F.conv(F.substring(digest, 2 * (i % 64) + 1, 2), 16, 10).cast("int")
 
     def same_look(text: Column, digest: Column, letters: int) -> Column:
@@ -84,8 +91,13 @@ def _surrogate(key: str, kind: Column, value: Column, attempt: int) -> Column:
     last = F.pmod(F.right(drawn, F.lit(1)).try_cast("int") + luhn(value) - luhn(drawn), F.lit(10)).cast("string")
     card = F.concat(F.substring(drawn, F.lit(1), F.char_length(drawn) - 1), last)  # keeps a valid check digit valid
     domain = F.translate(F.substring(stream(F.lower(F.substring_index(value, "@", -1))), 1, 8), "0123456789", "ghijklmnop")
-    country = F.regexp_extract(value, r"^\+\d+", 0)
+    country = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)", 0)
     phone = F.concat(country, F.substring(drawn, F.char_length(country) + 1, F.char_length(value)))
+    account = F.substring(drawn, F.lit(5), F.char_length(drawn))
+    moved = F.split(F.concat(F.regexp_replace(account, " ", ""), F.substring(value, 1, 2), F.lit("00")), "")
+    remainder = F.aggregate(moved, F.lit(0), lambda a, c: F.when(c.rlike("[0-9]"), a * 10 + c.try_cast("int")).otherwise(a * 100 + F.ascii(c) - 55) % 97)
+    iban = F.concat(F.substring(value, 1, 2), F.lpad((98 - remainder).cast("string"), 2, "0"), account)  # with valid check digits
+    token = F.concat(F.substring(value, 1, 4), F.substring(drawn, F.lit(5), F.char_length(drawn)))
     email = F.concat(same_look(F.substring_index(value, "@", 1), digest, 26), F.lit("@"), domain, F.lit(".example.com"))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: byte(digest, i).cast("string")), ".")
     name = F.lit(None).cast("string")
@@ -97,10 +109,17 @@ def _surrogate(key: str, kind: Column, value: Column, attempt: int) -> Column:
     name = F.when(value == F.upper(value), F.upper(name)).otherwise(name)
     return (
         F.when(kind == "email", email).when(kind == "card", card).when(kind == "ip", octets)
-        .when(kind == "secret", same_look(value, digest, 6)).when(kind == "phone", phone).otherwise(name)
+        .when(kind.isin("secret", "ipv6"), same_look(value, digest, 6)).when(kind == "phone", phone)
+        .when(kind == "iban", iban).when(kind == "token", token).when(kind == "ssn", drawn).otherwise(name)
     )
 
 
+def draw_surrogates(values: DataFrame, key: str, attempt: int) -> DataFrame:
+    """``values`` (kind, value) with a ``surrogate`` each. The key is data and no literal, so no plan or event log shows it."""
+    secret = values.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    return values.withColumn("key", secret).withColumn("surrogate", _surrogate(F.col("key"), F.col("kind"), F.col("value"), attempt)).drop("key")
+
+
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """Return (kind, value, surrogate) for the distinct ``values`` (kind, value), without collisions.
 
@@ -112,7 +131,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     done: list[DataFrame] = []
     attempt = 0
     while not open_values.isEmpty():
-        drawn = open_values.withColumn("surrogate", _surrogate(key, F.col("kind"), F.col("value"), attempt))
+        drawn = draw_surrogates(open_values, key, attempt)
         winners = drawn.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("w")).join(taken, "surrogate", "left_anti")
         winners = cut_lineage(winners.select("w.kind", "w.value", "surrogate"))
         done.append(winners)
@@ -125,8 +144,9 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Return (doc_id, text, n_replaced) for every row of ``docs``, its personal data replaced.
 
-    NULL texts stay NULL with 0 replacements, and all other characters stay
-    as they are. Rows are matched by id and text together, so NULL or
+    A person is found by a title before the name; the same names without one
+    are then replaced in the whole text. NULL texts stay NULL with 0
+    replacements, and all other characters stay as they are. Rows are matched by id and text together, so NULL or
     repeated ids do no harm.
     """
     mentions = F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))
@@ -139,14 +159,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     name = lambda p: F.col("known")[F.concat_ws(":", p["kind"], p["value"])]
 
     def renewed(mention: Column) -> Column:
-        parts = F.transform(_parts(mention), name)
-        titled = F.when(F.substring_index(_parts(mention)[0]["kind"], "_", 1).isin("given", "surname"), F.split(mention, " ")[0])
-        return F.concat_ws(" ", titled, parts)
-
-    pieces = F.zip_with(
-        F.split("text", _ANY, -1), F.transform(mentions, renewed), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))
-    )
-    text = F.when(F.col("known").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    count = F.when(F.col("known").isNull(), 0).otherwise(F.size(mentions))
+        """What stands in place of a mention; a name without title stays unless the text has it with one."""
+        parts = _parts(mention)
+        titled = F.when(F.substring_index(parts[0]["kind"], "_", 1).isin("given", "surname"), F.split(mention, " ")[0])
+        kinds = ["surname_latin_m", "surname_cyrillic_m", "surname_cyrillic_f", *(f"given_{group}" for group in _GIVEN)]
+        alone = F.coalesce(*(F.col("known")[F.concat(F.lit(f"{kind}:"), mention)] for kind in kinds), mention)
+        return F.when(mention.rlike(f"^{_NAME}$") & ~mention.rlike(f"^(?:{_ANY})$"), alone).otherwise(F.concat_ws(" ", titled, F.transform(parts, name)))
+
+    old = F.regexp_extract_all("text", F.lit(_ANY_OR_NAME), F.lit(0))
     joined = docs.select("doc_id", "text", row.alias("row")).join(by_row, "row", "left")
-    return joined.select("doc_id", text.alias("text"), count.alias("n_replaced"))
+    joined = joined.withColumn("new", F.when(F.col("known").isNotNull(), F.transform(old, renewed)))
+    pieces = F.zip_with(F.split("text", _ANY_OR_NAME, -1), "new", lambda kept, new: F.concat(kept, F.coalesce(new, F.lit(""))))
+    text = F.when(F.col("known").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    changed = F.size(F.filter(F.zip_with(old, "new", lambda a, b: a != b), lambda differs: differs))
+    return joined.select("doc_id", text.alias("text"), F.when(F.col("known").isNull(), 0).otherwise(changed).alias("n_replaced"))
