@@ -9,7 +9,7 @@ from math import sqrt
 import pytest
 
 from salesmarts import schemas
-from salesmarts.operators import staging
+from salesmarts.operators import products, staging
 from salesmarts.plans import quality_history, recommendations
 from salesmarts.sources import catalog
 from tests.conftest import rows
@@ -90,3 +90,22 @@ def test_recommendations(spark, count, neighbours):
     strict = staging.stage_sales_strict(spark.createDataFrame(lines, schemas.RAW_SALES))
     assert rows(recommendations.recommend_products(strict, count, neighbours)) == recommended(bought, count, neighbours)
     assert rows(recommendations.recommend_products(strict.limit(0))) == []
+
+
+@pytest.mark.parametrize("large, together", [(1000, 2_000_000), (8, 60)])
+def test_nearest_products_of_all_pairs(spark, monkeypatch, large, together):
+    """Searching each product's neighbours gives those that a list of all pairs has, with orders that hold nearly every product."""
+    from salesmarts.operators import nearest
+
+    monkeypatch.setattr(products, "PAIRING_BLOCK", large)
+    monkeypatch.setattr(nearest, "ORDERED_PRODUCTS", together)
+    draw = random.Random(7)
+    held = {(order, int(draw.triangular(1, 40, 5))) for order in range(40) for _ in range(draw.randrange(1, 6))}
+    held |= {(order, p) for order in (50, 51, 52) for p in range(1, 45) if draw.random() < 0.8} | {(60, 99), (None, 1), (61, None)}
+    lines = spark.createDataFrame(sorted(held, key=repr), "order_id long, product_id long")
+    pairs = rows(products.products_bought_together(lines))
+    wanted = []
+    for p in {pair[i] for pair in pairs for i in (0, 1)}:
+        own = [(p, b if a == p else a, n, *((x, y) if a == p else (y, x)), lift) for a, b, n, x, y, lift in pairs if p in (a, b)]
+        wanted += sorted(own, key=lambda r: (-r[2] / sqrt(r[3] * r[4]), r[1]))[:4]
+    assert rows(products.products_bought_together(lines, 4)) == sorted(wanted, key=repr)
