@@ -9,7 +9,7 @@ subsequence of words with the benchmark passage and hold its answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -24,8 +24,8 @@ from salesmarts.sources.catalog import cut_lineage
 TERMS = 1 << 14
 RANK = 96
 BLOCK = 32  # words; a passage is two blocks, and passages overlap by one
-FIT_DOCUMENTS = 2000
-FIT_TASKS = 6
+POWER_STEPS = 2
+SLICES = 16
 MIN_COSINE = 0.5
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
@@ -104,77 +104,102 @@ def _pieces(text: str | None) -> list[tuple[list[bytes], list[bytes]]]:
     return [(part, sentences[-1] if i == len(parts) - 1 else part[-8:]) for i, part in enumerate(parts)]
 
 
+def _passage_words(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different terms of every passage, one passage after another, how often each occurs, and where passages begin and end."""
+    sizes = np.array([len(terms) for terms in texts], np.int64)
+    counts = -(-sizes // (2 * BLOCK))
+    within = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
+    passage = np.repeat(counts.cumsum() - counts, sizes) + within // (2 * BLOCK)
+    keys, times = np.unique(passage * TERMS + np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64), return_counts=True)
+    return keys % TERMS, times.astype(np.float32), np.searchsorted(keys, np.arange(counts.sum() + 1) * TERMS)
+
+
+def _power(texts: list[np.ndarray], weighted: np.ndarray, total: np.ndarray) -> None:
+    """Add to ``total`` the term matrix of the texts' passages, transposed, times itself and ``weighted``."""
+    terms, times, bounds = _passage_words(texts)
+    for a, b in zip(bounds, bounds[1:]):
+        own, n = terms[a:b], times[a:b]
+        total[own] += np.outer(n, n @ weighted.take(own, axis=0) / n.sum())
+
+
+def _moments(texts: list[np.ndarray], weighted: np.ndarray, total: np.ndarray) -> None:
+    """Add to ``total`` the second moments of the passages' latent vectors, by number of words."""
+    terms, times, bounds = _passage_words(texts)
+    latent = [times[a:b] @ weighted.take(terms[a:b], axis=0) / np.sqrt(times[a:b].sum()) for a, b in zip(bounds, bounds[1:])]
+    if latent:
+        total += np.transpose(latent) @ np.array(latent)
+
+
+def _sum_over(terms: DataFrame, add: Callable[[list[np.ndarray], np.ndarray, np.ndarray], None], weighted: np.ndarray, rows: int) -> np.ndarray:
+    """The matrix of ``rows`` rows that ``add`` sums up over all texts, given by their ``terms``.
+
+    Every task adds up its own texts. The tasks' matrices are cut into ``SLICES``, each summed in one place.
+    """
+    shape = rows, weighted.shape[1]
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, np.float32)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                add([np.frombuffer(text.as_buffer(), np.uint16) for text in batch.column("terms").slice(at, 64)], weighted, total)
+        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "part": [piece.tobytes() for piece in np.array_split(total, SLICES)]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, piece in zip(batch.column("slice").to_pylist(), batch.column("part")):
+                totals[at] = totals.get(at, 0) + np.frombuffer(piece.as_buffer(), np.float32)
+        yield pa.RecordBatch.from_pydict({"slice": list(totals), "part": [t.tobytes() for t in totals.values()]}, pa.schema([("slice", pa.int32()), ("part", pa.binary())]))
+
+    schema = "slice int, part binary"
+    found = terms.mapInArrow(part, schema).repartition(SLICES, "slice").mapInArrow(add_up, schema).collect()
+    flat = b"".join(row.part for row in sorted(found))
+    return np.frombuffer(flat, np.float32).reshape(shape) if flat else np.zeros(shape, np.float32)  # nothing without documents
+
+
 def build_index(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> BenchmarkIndex:
     """Index ``benchmark`` (item_id, text) in the latent space of its own and the corpus' passages.
 
-    Document frequencies count every document. The decomposition reads the
-    benchmark and about ``FIT_DOCUMENTS`` documents drawn by a hash of their
-    ids, in three passes, each adding up one small matrix per task. NULL and
-    empty benchmark texts are left out.
+    Document frequencies and the decomposition take in every passage of every
+    document. The texts are read once; the terms of their words, two bytes
+    each, are kept for the passes that follow. NULL and empty benchmark texts
+    are left out.
     """
     items = [(row.item_id, *piece) for row in benchmark.select("item_id", "text").toLocalIterator() for piece in _pieces(row.text)]
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [_terms(_words(text.as_py())).astype(np.uint16).tobytes() for text in batch.column("text")]
+            yield pa.RecordBatch.from_pydict({"terms": pa.array(terms, pa.binary())})
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                total[np.unique(_terms(_words(text.as_py())))] += 1
+            for text in batch.column("terms"):
+                total[np.unique(np.frombuffer(text.as_buffer(), np.uint16))] += 1
                 total[-1] += 1
         yield pa.RecordBatch.from_pydict({"term": np.arange(TERMS + 1), "n": total})
 
-    counted = texts.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    terms = cut_lineage(docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(hashed, "terms binary"))
+    counted = terms.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     found = np.zeros(TERMS + 1)
     found[counted["term"]] = counted["n"]
-    weight = np.log((found[-1] + 1) / (found[:-1] + 1)).astype(np.float32) + 1e-3
-
-    share = min(1.0, FIT_DOCUMENTS / max(1.0, found[-1]))
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("text")
-    drawn = cut_lineage(drawn.repartition(FIT_TASKS))  # the corpus is read once, and the passes read the drawn texts alone
+    weight = np.log((found[-1] + 1) / (found[:-1] + 1)).astype(np.float32)[:, None] + np.float32(1e-3)
     own = [_terms(words) for _, words, _ in items]
 
-    def power(terms: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
-        """One power step: the weighted term matrix of the passages, transposed, times itself and ``basis``."""
-        joined = np.concatenate([*terms, np.empty(0, np.int64)])
-        if not len(joined):
-            return np.zeros_like(basis)
-        passage = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-        starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-        latent = np.add.reduceat(basis[joined] * weight[joined, None], starts, axis=0)
-        latent /= np.maximum(1, np.diff(np.r_[starts, len(joined)]))[:, None]
-        spread = np.repeat(latent, np.diff(np.r_[starts, len(joined)]), axis=0) * weight[joined, None]
-        return np.stack([np.bincount(joined, column, TERMS) for column in spread.T], axis=1).astype(np.float32)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One matrix from those of all tasks, so that the driver gets a single one."""
-        total = np.zeros(TERMS * rank, np.float32)
-        for batch in batches:
-            for part in batch.column("part"):
-                total += np.frombuffer(part.as_buffer(), np.float32)
-        yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
-
     basis = np.random.default_rng(0).standard_normal((TERMS, rank), np.float32)
-    for _ in range(3):
-
-        def step(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in batches:
-                all_terms = (_terms(_words(text.as_py())) for text in batch.column("text"))
-                passages = [t[i : i + 2 * BLOCK] for t in all_terms for i in range(0, len(t), 2 * BLOCK)]
-                for at in range(0, len(passages), 4096):
-                    total += power(passages[at : at + 4096], basis)
-            yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
-
-        parts = drawn.mapInArrow(step, "part binary").repartition(1).mapInArrow(add_up, "part binary").collect()
-        corpus = sum((np.frombuffer(row.part, np.float32).reshape(basis.shape) for row in parts), np.zeros_like(basis))  # none without documents
-        wanted = power(own, basis)
-        spread = basis.T @ corpus  # second moments of the corpus' latent vectors
+    for _ in range(POWER_STEPS):
+        corpus = weight * _sum_over(terms, _power, weight * basis, TERMS)
+        wanted = np.zeros_like(basis)
+        _power(own, weight * basis, wanted)
+        wanted *= weight
         scale = np.linalg.norm(corpus) / max(1e-9, np.linalg.norm(wanted))  # the benchmark counts as much as the corpus
-        previous, basis = basis, np.linalg.qr(corpus + max(1.0, scale) * wanted)[0].astype(np.float32)
+        basis = np.linalg.qr(corpus + max(1.0, scale) * wanted)[0].astype(np.float32)
+    spread = _sum_over(terms, _moments, weight * basis, rank)
     # Directions that all passages of a language share would hide what tells passages apart, so each gets equal weight.
     moments, directions = np.linalg.eigh((spread + spread.T) / 2)
     even = directions / np.sqrt(np.maximum(moments, 1e-4 * max(1e-9, moments[-1])))
-    basis = (weight[:, None] * (previous @ even)).astype(np.float32)
+    basis = (weight * (basis @ even)).astype(np.float32)
     vectors = np.array([basis[t].sum(0) for t in own], np.float32).reshape(len(own), rank)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return BenchmarkIndex(basis, vectors, items)

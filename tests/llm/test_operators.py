@@ -269,6 +269,19 @@ def test_leaks_without_documents_or_benchmark(spark, docs, no_docs):
     assert decontamination.drop_leaking(docs, decontamination.build_index(docs, benchmark.limit(0))).count() == docs.count()
 
 
+def test_latent_space_takes_in_every_passage(spark):
+    """The sums over the corpus equal those of one whole matrix of terms, with more documents than fit one step."""
+    texts = [prose(i, 1 + 37 * i % 300) for i in range(150)]
+    terms = [decontamination._terms(text.encode().split()) for text in texts]
+    passages = [t[i : i + 64] for t in terms for i in range(0, len(t), 64)]
+    matrix = np.array([np.bincount(t, minlength=decontamination.TERMS) for t in passages], float)
+    basis, sizes = np.random.default_rng(1).random((decontamination.TERMS, 3), np.float32), matrix.sum(1, keepdims=True)
+    kept = spark.createDataFrame([(t.astype(np.uint16).tobytes(),) for t in [*terms, terms[0][:0]]], "terms binary").repartition(3)
+    latent = matrix @ basis / sizes
+    assert np.allclose(decontamination._sum_over(kept, decontamination._power, basis, decontamination.TERMS), matrix.T @ latent, rtol=1e-3, atol=1e-3)
+    assert np.allclose(decontamination._sum_over(kept, decontamination._moments, basis, 3), (latent * sizes).T @ latent, rtol=1e-3)
+
+
 def test_leaks_in_upper_case_of_any_script(spark):
     items = [(1, prose(81, 36, "бё ки лю мо ня ру ши") + "."), (2, prose(82, 36, "ßa né lü mø ñu rå") + "."), (3, prose(83, 36, "σά κε λί μο νας") + ".")]
     rows = [(key, prose(key, 100) + " " + text.upper() + " " + prose(key + 20, 100)) for key, text in items] + [(4, prose(84, 200, "бё ки лю мо ня ру ши"))]
