@@ -17,56 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from salesmarts.llm.token_files import encode
+from salesmarts.llm.token_files import count_tokens
 from salesmarts.sources.catalog import cut_lineage
 
 FEATURES = 1 << 13
-MAX_LABELLED = 4000
-MAX_ENCODED = 1000
+#: Labelled documents that one task learns from.
+LABELLED_PER_TASK = 4000
 TOLERANCE = 1e-3
 MAX_STEPS = 40
-#: First byte of each class that tokens are estimated from: control signs and blanks, signs and digits, capitals,
-#: small letters, bytes inside a character, and the first bytes of two-byte, Indic and Thai, Chinese, Korean and rarer characters.
-_CLASS_STARTS = [0x00, 0x21, 0x41, 0x61, 0x80, 0xC0, 0xE0, 0xE3, 0xEA, 0xEE]
 _LOG = logging.getLogger(__name__)
 
 
-def _byte_classes(text: bytes | None) -> np.ndarray:
-    """How many bytes of a UTF-8 text fall into each class."""
-    return np.add.reduceat(np.bincount(np.frombuffer(text or b"", np.uint8), minlength=256), _CLASS_STARTS)
-
-
-def token_weights(docs: DataFrame, tokenizer_file: str, max_encoded: int = MAX_ENCODED) -> np.ndarray:
-    """Tokens per byte of each class, fitted on the real token counts of about ``max_encoded`` documents.
-
-    The documents are drawn by a hash of their ids. Encoding the whole corpus
-    would cost more than all the rest of the mixing.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-    width = "<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            tokens = [len(ids) // np.dtype(width).itemsize for ids in encode(texts, definition, width, known)]
-            classes = [_byte_classes(text.encode()) for text in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(classes, pa.list_(pa.int64())), pa.array(tokens, pa.int64())], ["classes", "tokens"])
-
-    share = min(1.0, max_encoded / max(1, docs.count()))
-    drawn = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000) & (F.length("text") > 0)).select("text")
-    rows = drawn.mapInArrow(count, "classes array<long>, tokens long").collect()
-    if not rows:
-        return np.full(len(_CLASS_STARTS), 0.25)
-    classes, tokens = np.array([r.classes for r in rows], float), np.array([r.tokens for r in rows], float)
-    even = 1 / np.sqrt(classes.sum(1))  # long texts would otherwise decide alone
-    steady = np.eye(len(_CLASS_STARTS))  # keeps classes that hardly occur near 0
-    return np.linalg.lstsq(np.vstack([classes * even[:, None], steady]), np.r_[tokens * even, np.zeros(len(steady))], rcond=None)[0]
-
-
 def _features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of a text and their damped frequencies scaled to length one."""
     words = (text or b"").lower().split()
@@ -88,17 +50,18 @@ class DomainModel:
         return raised / raised.sum()
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, steps: int = 150) -> DomainModel:
-    """Fit a softmax classifier on texts of ``docs`` whose ``doc_id`` has a ``domain`` in ``labels``.
+def fit_domains(docs: DataFrame, labels: DataFrame, per_task: int = LABELLED_PER_TASK, steps: int = 150) -> DomainModel:
+    """Fit a softmax classifier on all texts of ``docs`` whose ``doc_id`` has a ``domain`` in ``labels``.
 
-    It learns from at most about ``max_labelled`` labelled documents, drawn by
-    a hash of their ids, so one task can hold them whatever the size of the
-    corpus, and only the weights go to the driver. Rows with NULL are left
-    out; one domain alone gets all weight.
+    The labelled documents are dealt to tasks of about ``per_task`` each. Every
+    task fits weights to its own, and their mean, by number of documents, makes
+    the model. Rows with NULL are left out; one domain alone gets all weight.
     """
     labels = labels.select("doc_id", "domain").dropna()
-    share = min(1.0, max_labelled / max(1, labels.count()))
-    drawn = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000))
+    labelled = docs.select("doc_id").join(labels, "doc_id").groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()
+    domains = sorted(row.domain for row in labelled)
+    if len(domains) < 2:
+        return DomainModel(domains or ["all"], np.zeros((FEATURES + 1, 1), np.float32))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,23 +71,28 @@ def fit_domains(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
-        domains, weights = _softmax_weights(sorted(rows), steps)
-        yield pa.RecordBatch.from_arrays([pa.array([domains], pa.list_(pa.string())), pa.array([weights.tobytes()])], ["domains", "weights"])
+        if rows:
+            yield pa.RecordBatch.from_pydict({"n": [len(rows)], "weights": [_softmax_weights(sorted(rows), domains, steps).tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The mean of all tasks' weights, so that the driver gets a single matrix."""
+        total, documents = np.zeros((FEATURES + 1) * len(domains)), 0
+        for batch in batches:
+            for n, weights in zip(batch.column("n").to_pylist(), batch.column("weights")):
+                total += n * np.frombuffer(weights.as_buffer(), np.float32)
+                documents += n
+        yield pa.RecordBatch.from_pydict({"weights": [(total / documents).astype(np.float32).tobytes()]})
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(drawn, "doc_id").select("text", "domain")
-    features = texts.mapInArrow(extract, "domain string, found binary, value binary")
-    fitted = features.repartition(1).mapInArrow(train, "domains array<string>, weights binary").collect()
-    if not fitted or not fitted[0].domains:
-        return DomainModel(["all"], np.zeros((FEATURES + 1, 1), np.float32))
-    return DomainModel(fitted[0].domains, np.frombuffer(fitted[0].weights, np.float32).reshape(FEATURES + 1, -1))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(labels, "doc_id").select("text", "domain")
+    tasks = -(-sum(row.n for row in labelled) // per_task)
+    fitted = texts.mapInArrow(extract, "domain string, found binary, value binary").repartition(tasks).mapInArrow(train, "n long, weights binary")
+    weights = fitted.repartition(1).mapInArrow(add_up, "weights binary").first().weights
+    return DomainModel(domains, np.frombuffer(weights, np.float32).reshape(FEATURES + 1, -1))
 
 
-def _softmax_weights(rows: list[tuple[str, bytes, bytes]], steps: int) -> tuple[list[str], np.ndarray]:
-    """Domains and weights learned from (domain, hashed words, their values) of each document."""
-    domains = sorted({domain for domain, _, _ in rows})
+def _softmax_weights(rows: list[tuple[str, bytes, bytes]], domains: list[str], steps: int) -> np.ndarray:
+    """Weights learned from (domain, hashed words, their values) of each document."""
     weights = np.zeros((FEATURES + 1, len(domains)), np.float32)
-    if len(domains) < 2:
-        return domains, weights
     # The documents' words one after another, each document starting with its bias.
     sizes = np.array([len(found) // 2 + 1 for _, found, _ in rows])
     starts, document = sizes.cumsum() - sizes, np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
@@ -141,22 +109,27 @@ def _softmax_weights(rows: list[tuple[str, bytes, bytes]], steps: int) -> tuple[
         gradient = [np.bincount(found, value * e[document], FEATURES + 1) for e in error.T]
         momentum = 0.9 * momentum - 2.0 * np.stack(gradient, axis=1).astype(np.float32)
         weights += momentum
-    return domains, weights
+    return weights
 
 
-def domain_posteriors(docs: DataFrame, model: DomainModel, per_byte: np.ndarray) -> DataFrame:
+def domain_posteriors(docs: DataFrame, model: DomainModel, tokenizer_file: str) -> DataFrame:
     """Return (doc_id, n_tokens, posterior) for every row; a NULL text has its end token and the bias' posterior.
 
-    ``n_tokens`` is estimated from the text's bytes with the weights ``per_byte``.
+    ``n_tokens`` is the length of the whole text in a token file, its end token included.
     """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int] = {}  # goes with the task
         for batch in batches:
-            texts = [text.as_py() for text in batch.column("text")]
-            tokens = [1 + max(0, round(float(_byte_classes(text) @ per_byte))) for text in texts]
-            posteriors = [model.posterior(text).astype(float) for text in texts]
-            rows = [batch.column("doc_id"), pa.array(tokens, pa.int64()), pa.array(posteriors, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(rows, ["doc_id", "n_tokens", "posterior"])
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                texts = [text or b"" for text in part.column("text").to_pylist()]
+                tokens = [1 + n for n in count_tokens([text.decode(errors="replace") for text in texts], definition, known)]
+                posteriors = [model.posterior(text).astype(float) for text in texts]
+                rows = [part.column("doc_id"), pa.array(tokens, pa.int64()), pa.array(posteriors, pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(rows, ["doc_id", "n_tokens", "posterior"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     binary = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -204,7 +177,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     id like any other, and rows with equal ids and texts get equal rates.
     """
     model = fit_domains(docs, labels)
-    posteriors = cut_lineage(domain_posteriors(docs, model, token_weights(docs, tokenizer_file)))
+    posteriors = cut_lineage(domain_posteriors(docs, model, tokenizer_file))
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     return fit_rates(posteriors, model.domains, targets).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 

@@ -15,7 +15,7 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from zlib import crc32
@@ -46,37 +46,59 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray]:
     return tokenizer, starts
 
 
-def _encode_words(words: list[str], tokenizer: Tokenizer, starts: np.ndarray, width: str) -> list[bytes]:
-    """Ids of a blank and each word. Many words are encoded as one text, which a token with a blank parts again."""
+def _word_ids(words: list[str], tokenizer: Tokenizer, starts: np.ndarray, width: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a blank and each word, and where each word's begin and the last one's end.
+
+    Many words are encoded as one text, which a token with a blank parts again.
+    """
     joined = [f" {' '.join(words[i : i + 1000])}" for i in range(0, len(words), 1000)]
     found = [np.array(e.ids, width) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
     ids = np.concatenate([*found, np.empty(0, width)])
-    flat, size = ids.tobytes(), ids.itemsize
-    cuts = [*(np.flatnonzero(starts[ids]) * size).tolist(), len(flat)]
-    return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+    return ids, np.r_[np.flatnonzero(starts[ids]), len(ids)]
 
 
-def encode(texts: list[str], definition: str, width: str, known: dict[str, bytes]) -> list[bytes]:
-    """Token ids of each whole text as flat integers of numpy type ``width``.
+def _look_up(texts: list[str], tokenizer: Tokenizer, known: dict, of_words: Callable[[list[str]], list], of_ids: Callable[[list[int]], object]) -> tuple[list, list]:
+    """What ``of_ids`` makes of the start of each text, and the pieces that follow it, whose results are then in ``known``.
 
     A byte-level vocabulary never joins characters across a single blank that
     follows a word, so the blank and the word after it are encoded once and then
-    looked up in ``known``; encoding whole texts gives the same ids. The caller
-    keeps ``known`` for as long as it encodes; a full one is emptied.
+    looked up. ``of_words`` does so for many plain words at a time.
     """
-    tokenizer, starts = _tokenizer(definition)
     split = [_PIECE_START.split(text) if _JOINED_BLANK.search(text) else text.split(" ") for text in texts]
     heads = [pieces.pop(0) for pieces in split]
     if len(known) > KNOWN_WORDS:
         known.clear()
     new = set().union(*split).difference(known)
     plain = [piece for piece in new if piece and piece.isprintable() and " " not in piece]
-    known.update(zip(plain, _encode_words(plain, tokenizer, starts, width), strict=True))
+    known.update(zip(plain, of_words(plain), strict=True))
     odd = list(new.difference(plain))  # with white space inside or nothing at all
-    found = tokenizer.encode_batch_fast([f" {piece}" for piece in odd] + heads, add_special_tokens=False)
-    flat = [np.array(e.ids, width).tobytes() for e in found]
-    known.update(zip(odd, flat))
-    return [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(flat[len(odd) :], split)]
+    found = [of_ids(e.ids) for e in tokenizer.encode_batch_fast([f" {piece}" for piece in odd] + heads, add_special_tokens=False)]
+    known.update(zip(odd, found))
+    return found[len(odd) :], split
+
+
+def encode(texts: list[str], definition: str, width: str, known: dict[str, bytes]) -> list[bytes]:
+    """Token ids of each whole text as flat integers of numpy type ``width``, the same as from encoding it at once.
+
+    The caller keeps ``known``, the ids of words met before, for as long as it encodes; a full one is emptied.
+    """
+    tokenizer, starts = _tokenizer(definition)
+
+    def of_words(words: list[str]) -> list[bytes]:
+        ids, cuts = _word_ids(words, tokenizer, starts, width)
+        flat, cuts = ids.tobytes(), (cuts * ids.itemsize).tolist()
+        return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    heads, split = _look_up(texts, tokenizer, known, of_words, lambda ids: np.array(ids, width).tobytes())
+    return [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(heads, split)]
+
+
+def count_tokens(texts: list[str], definition: str, known: dict[str, int]) -> list[int]:
+    """How many token ids each whole text has; ``known`` holds the counts of words met before, as for ``encode``."""
+    tokenizer, starts = _tokenizer(definition)
+    of_words = lambda words: np.diff(_word_ids(words, tokenizer, starts, "<u4")[1]).tolist()
+    heads, split = _look_up(texts, tokenizer, known, of_words, len)
+    return [head + sum(map(known.__getitem__, pieces)) for head, pieces in zip(heads, split)]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, shards: int | None = None) -> str:

@@ -372,8 +372,18 @@ def test_tokens_are_estimated_in_every_script(spark):
     scripts = ["ba ke li mo nu", "漢 字 文 書 語 学", "ба ке ли мо ну", "กา ขี คู เง จำ"]
     texts = [prose(i, 30 + i, scripts[i % 4]).replace(" ", " " if i % 4 != 1 else "") for i in range(200)]
     docs = spark.createDataFrame([*enumerate(texts), (None, None), (-1, "")], "doc_id long, text string")
-    per_byte = mixing.token_weights(docs, entrypoints.tokenizer_file())
-    for script in range(4):
-        real = sum(len(tokenizer.encode(text).ids) for text in texts[script::4])
-        guessed = sum(mixing._byte_classes(text.encode()) @ per_byte for text in texts[script::4])
-        assert abs(guessed - real) < 0.05 * real
+    model = mixing.DomainModel(["all"], np.zeros((mixing.FEATURES + 1, 1), np.float32))
+    found = by_id(mixing.domain_posteriors(docs, model, entrypoints.tokenizer_file()))
+    assert found[None].n_tokens == found[-1].n_tokens == 1
+    for i, text in enumerate(texts):
+        assert found[i].n_tokens == len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+
+
+def test_domains_are_learned_from_every_labelled_document(spark):
+    """Only one of the tasks that learn has the document with the word that tells its domain."""
+    docs = spark.createDataFrame([(i, "ba ke li" if i % 2 else "sch ung") for i in range(60)] + [(99, "zu zu zu")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(60)] + [(99, "c")], "doc_id long, domain string")
+    model = mixing.fit_domains(docs, labels, per_task=10)
+    posteriors = [model.posterior(text) for text in (b"sch ung", b"ba ke li", b"zu zu zu")]
+    assert model.domains == ["a", "b", "c"] and posteriors[0].argmax() == 0 and posteriors[1].argmax() == 1
+    assert posteriors[2][2] > 2 * max(posteriors[0][2], posteriors[1][2])
