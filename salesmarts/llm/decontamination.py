@@ -9,6 +9,7 @@ subsequence of words with the benchmark passage and hold its answer.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -59,9 +60,14 @@ def common_words(a: list[bytes], b: list[bytes], least: float = 0.0) -> int:
     return len(a) - row.bit_count()
 
 
+def _rows(matrix: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The rows of ``terms``, which are all in range; clipping spares numpy a slower check."""
+    return matrix.take(terms, axis=0, mode="clip")
+
+
 def _latent(terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Latent vector of every passage of a document, of length one."""
-    rows = basis.take(terms, axis=0)
+    rows = _rows(basis, terms)
     whole = len(terms) // BLOCK * BLOCK
     blocks = np.einsum("bwr->br", rows[:whole].reshape(-1, BLOCK, basis.shape[1]))
     if whole < len(terms):
@@ -117,15 +123,18 @@ def _passage_words(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.
 def _power(texts: list[np.ndarray], weighted: np.ndarray, total: np.ndarray) -> None:
     """Add to ``total`` the term matrix of the texts' passages, transposed, times itself and ``weighted``."""
     terms, times, bounds = _passage_words(texts)
-    for a, b in zip(bounds, bounds[1:]):
+    for a, b in itertools.pairwise(bounds.tolist()):
         own, n = terms[a:b], times[a:b]
-        total[own] += np.outer(n, n @ weighted.take(own, axis=0) / n.sum())
+        latent = n @ _rows(weighted, own)
+        rows = _rows(total, own)
+        rows += n[:, None] * (latent / n.sum())
+        total[own] = rows
 
 
 def _moments(texts: list[np.ndarray], weighted: np.ndarray, total: np.ndarray) -> None:
     """Add to ``total`` the second moments of the passages' latent vectors, by number of words."""
     terms, times, bounds = _passage_words(texts)
-    latent = [times[a:b] @ weighted.take(terms[a:b], axis=0) / np.sqrt(times[a:b].sum()) for a, b in zip(bounds, bounds[1:])]
+    latent = [times[a:b] @ _rows(weighted, terms[a:b]) / np.sqrt(times[a:b].sum()) for a, b in itertools.pairwise(bounds.tolist())]
     if latent:
         total += np.transpose(latent) @ np.array(latent)
 
