@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_LENGTH = 400
+#: Texts whose n-gram counts a task holds side by side before it adds them up.
+COUNTED_AT_ONCE = 256
 UNDETERMINED = "und"
 _BITS = 21  # a code point fits, so three of them make one 64-bit n-gram code
 
@@ -87,7 +89,7 @@ def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH) -> Profile
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, dict[int, int]] = {}
-        for batch in batches:
+        for batch in (whole.slice(at, COUNTED_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, COUNTED_AT_ONCE)):
             groups: dict[str, list] = {}
             for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
                 groups.setdefault(lang, []).append(ngram_counts(text.as_py()))
