@@ -9,12 +9,13 @@ documents at their rates, meet the targets.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +30,27 @@ MAX_STEPS = 40
 _LOG = logging.getLogger(__name__)
 
 
-def _features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words of a text and their damped frequencies scaled to length one."""
-    words = (text or b"").lower().split()
-    found, counts = np.unique(np.fromiter(map(crc32, words), np.int64, len(words)) % FEATURES, return_counts=True)
-    return found, np.sqrt(counts) / max(1e-9, np.sqrt(counts.sum()))
+def _hashed(texts: pa.Array) -> pa.Array:
+    """The hashed words of every text, ascending, two bytes each."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
+    words = split.flatten().dictionary_encode()
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    # White space at either end of a text leaves an empty word there, which is none.
+    hashes = np.array([crc32(word) % FEATURES if word else -1 for word in words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)], np.int64)
+    hashes = hashes[words.indices.to_numpy()]
+    keys = np.sort((text * FEATURES + hashes)[hashes >= 0])
+    ends = np.searchsorted(keys, np.arange(len(texts) + 1) * FEATURES) * 2
+    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer((keys % FEATURES).astype(np.uint16))]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def _frequencies(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, word and damped frequency of every different hashed word of each text; a text's frequencies have length one."""
+    sizes = np.array([len(words) // 2 for words in texts], np.int64)
+    keys = np.repeat(np.arange(len(texts)), sizes) * FEATURES + np.frombuffer(b"".join(texts), np.uint16)
+    at = np.flatnonzero(np.diff(keys, prepend=-1))
+    text, word = np.divmod(keys[at], FEATURES)
+    return text, word, np.sqrt(np.diff(at, append=len(keys)) / sizes[text]).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -43,32 +60,62 @@ class DomainModel:
     domains: list[str]
     weights: np.ndarray
 
+    def posteriors(self, texts: list[bytes]) -> np.ndarray:
+        """A row of probabilities for each text, given by its hashed words."""
+        text, word, value = _frequencies(texts)
+        logits = np.stack([np.bincount(text, value * w[word], len(texts)) + w[-1] for w in self.weights.T], axis=1)
+        raised = np.exp(logits - logits.max(1, keepdims=True))
+        return raised / raised.sum(1, keepdims=True)
+
     def posterior(self, text: bytes | None) -> np.ndarray:
-        found, values = _features(text)
-        logits = values @ self.weights[found] + self.weights[-1]
-        raised = np.exp(logits - logits.max())
-        return raised / raised.sum()
+        return self.posteriors(_hashed(pa.array([text], pa.binary())).to_pylist())[0]
+
+
+def hash_words(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Return (doc_id, n_tokens, words) for every row: all that the domains and rates need of a text, a third of its size.
+
+    ``n_tokens`` is the length of the whole text in a token file, its end token
+    included, or NULL without a tokenizer. A NULL text counts as empty.
+    """
+    definition = None
+    if tokenizer_file:
+        with open(tokenizer_file, encoding="utf-8") as file:
+            definition = file.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int] = {}  # goes with the task
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                tokens = pa.nulls(part.num_rows, pa.int64())
+                if definition:
+                    texts = [(text or b"").decode(errors="replace") for text in part.column("text").to_pylist()]
+                    tokens = pa.array(1 + count_tokens(texts, definition, known))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens, _hashed(part.column("text"))], ["doc_id", "n_tokens", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    binary = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return binary.mapInArrow(read, f"doc_id {kind}, n_tokens long, words binary")
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, per_task: int = LABELLED_PER_TASK, steps: int = 150) -> DomainModel:
-    """Fit a softmax classifier on all texts of ``docs`` whose ``doc_id`` has a ``domain`` in ``labels``.
+    """Fit a softmax classifier on all texts of ``docs`` whose ``doc_id`` has a ``domain`` in ``labels``."""
+    return learn_domains(hash_words(docs), labels, per_task, steps)
+
+
+def learn_domains(hashed: DataFrame, labels: DataFrame, per_task: int = LABELLED_PER_TASK, steps: int = 150) -> DomainModel:
+    """Fit a softmax classifier on all rows of ``hash_words`` whose ``doc_id`` has a ``domain`` in ``labels``.
 
     The labelled documents are dealt to tasks of about ``per_task`` each. Every
     task fits weights to its own, and their mean, by number of documents, makes
     the model. Rows with NULL are left out; one domain alone gets all weight.
     """
     labels = labels.select("doc_id", "domain").dropna()
-    labelled = docs.select("doc_id").join(labels, "doc_id").groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()
+    labelled = hashed.select("doc_id").join(labels, "doc_id").groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()
     domains = sorted(row.domain for row in labelled)
     if len(domains) < 2:
         return DomainModel(domains or ["all"], np.zeros((FEATURES + 1, 1), np.float32))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = [_features(text.as_py()) for text in batch.column("text")]
-            found, values = ([f[i].astype(kind).tobytes() for f in pairs] for i, kind in enumerate((np.uint16, np.float32)))
-            yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array(found, pa.binary()), pa.array(values, pa.binary())], ["domain", "found", "value"])
-
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
         if rows:
@@ -83,57 +130,58 @@ def fit_domains(docs: DataFrame, labels: DataFrame, per_task: int = LABELLED_PER
                 documents += n
         yield pa.RecordBatch.from_pydict({"weights": [(total / documents).astype(np.float32).tobytes()]})
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(labels, "doc_id").select("text", "domain")
+    taught = hashed.join(labels.hint("merge"), "doc_id").select("domain", "words")  # the labels grow with the corpus
     tasks = -(-sum(row.n for row in labelled) // per_task)
-    fitted = texts.mapInArrow(extract, "domain string, found binary, value binary").repartition(tasks).mapInArrow(train, "n long, weights binary")
+    fitted = taught.repartition(tasks).mapInArrow(train, "n long, weights binary")
     weights = fitted.repartition(1).mapInArrow(add_up, "weights binary").first().weights
     return DomainModel(domains, np.frombuffer(weights, np.float32).reshape(FEATURES + 1, -1))
 
 
-def _softmax_weights(rows: list[tuple[str, bytes, bytes]], domains: list[str], steps: int) -> np.ndarray:
-    """Weights learned from (domain, hashed words, their values) of each document."""
-    weights = np.zeros((FEATURES + 1, len(domains)), np.float32)
-    # The documents' words one after another, each document starting with its bias.
-    sizes = np.array([len(found) // 2 + 1 for _, found, _ in rows])
-    starts, document = sizes.cumsum() - sizes, np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
-    found, value = np.full(sizes.sum(), FEATURES), np.ones(sizes.sum(), np.float32)
-    words = np.ones(len(found), bool)
-    words[starts] = False
-    found[words] = np.frombuffer(b"".join(found for _, found, _ in rows), np.uint16)
-    value[words] = np.frombuffer(b"".join(value for _, _, value in rows), np.float32)
-    wanted = (np.array([domain for domain, _, _ in rows])[:, None] == np.array(domains)).astype(np.float32)
+def _softmax_weights(rows: list[tuple[str, bytes]], domains: list[str], steps: int) -> np.ndarray:
+    """Weights learned from the domain and the hashed words of each document."""
+    n = len(rows)
+    text, word, value = _frequencies([words for _, words in rows])
+    # Each document has the bias, and each word an entry of no value, so that no sum below is over nothing.
+    text = np.concatenate([text, np.arange(n), np.zeros(FEATURES + 1, np.int64)])
+    word = np.concatenate([word, np.full(n, FEATURES), np.arange(FEATURES + 1)])
+    value = np.concatenate([value, np.ones(n, np.float32), np.zeros(FEATURES + 1, np.float32)])
+
+    def summed_by(key: np.ndarray, other: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """Sums over all entries of each key: the entry's value times what is given for its other key."""
+        order = np.argsort(key, kind="stable")
+        starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+        others, values = other[order], value[order]
+        return lambda given: np.add.reduceat(given.take(others, mode="clip") * values, starts)
+
+    by_text, by_word = summed_by(text, word), summed_by(word, text)
+    wanted = (np.array(domains)[:, None] == np.array([domain for domain, _ in rows])).astype(np.float32)
+    weights = np.zeros((len(domains), FEATURES + 1), np.float32)
     momentum = np.zeros_like(weights)
     for _ in range(steps):
-        raised = np.exp(np.clip(np.add.reduceat(weights[found] * value[:, None], starts), -30, 30))
-        error = (raised / raised.sum(1, keepdims=True) - wanted) / len(rows)
-        gradient = [np.bincount(found, value * e[document], FEATURES + 1) for e in error.T]
-        momentum = 0.9 * momentum - 2.0 * np.stack(gradient, axis=1).astype(np.float32)
+        raised = np.exp(np.clip([by_text(w) for w in weights], -30, 30))
+        error = (raised / raised.sum(0) - wanted) / np.float32(n)
+        momentum = 0.9 * momentum - 2.0 * np.stack([by_word(e) for e in error])
         weights += momentum
-    return weights
+    return weights.T
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel, tokenizer_file: str) -> DataFrame:
-    """Return (doc_id, n_tokens, posterior) for every row; a NULL text has its end token and the bias' posterior.
+    """Return (doc_id, n_tokens, posterior) for every row; a NULL text has its end token and the bias' posterior."""
+    return judge_domains(hash_words(docs, tokenizer_file), model)
 
-    ``n_tokens`` is the length of the whole text in a token file, its end token included.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}  # goes with the task
+def judge_domains(hashed: DataFrame, model: DomainModel) -> DataFrame:
+    """``hashed`` rows of ``hash_words`` with the ``posterior`` of every domain in place of their words."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                texts = [text or b"" for text in part.column("text").to_pylist()]
-                tokens = [1 + n for n in count_tokens([text.decode(errors="replace") for text in texts], definition, known)]
-                posteriors = [model.posterior(text).astype(float) for text in texts]
-                rows = [part.column("doc_id"), pa.array(tokens, pa.int64()), pa.array(posteriors, pa.list_(pa.float64()))]
-                yield pa.RecordBatch.from_arrays(rows, ["doc_id", "n_tokens", "posterior"])
+                posteriors = pa.array(list(model.posteriors(part.column("words").to_pylist())), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("n_tokens"), posteriors], ["doc_id", "n_tokens", "posterior"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    binary = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return binary.mapInArrow(predict, f"doc_id {kind}, n_tokens long, posterior array<double>")
+    kind = hashed.schema["doc_id"].dataType.simpleString()
+    return hashed.mapInArrow(judge, f"doc_id {kind}, n_tokens long, posterior array<double>")
 
 
 def fit_rates(posteriors: DataFrame, domains: list[str], targets: dict[str, float]) -> DataFrame:
@@ -176,8 +224,9 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     of copies is the rate. NULL texts count as empty; a NULL ``doc_id`` is an
     id like any other, and rows with equal ids and texts get equal rates.
     """
-    model = fit_domains(docs, labels)
-    posteriors = cut_lineage(domain_posteriors(docs, model, tokenizer_file))
+    hashed = cut_lineage(hash_words(docs, tokenizer_file))
+    model = learn_domains(hashed, labels)
+    posteriors = cut_lineage(judge_domains(hashed, model))
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     return fit_rates(posteriors, model.domains, targets).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 

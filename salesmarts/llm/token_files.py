@@ -23,14 +23,17 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_ID = 0
-_JOINED_BLANK = re.compile(r"\s ")
+_JOINED_BLANK = re.compile(r" (?<=\s )")
 _PIECE_START = re.compile(r"(?<=\S) (?=\S)")
+#: Marks that a byte-level vocabulary never joins to the letters before them.
+_MARKS = ".,:;?!"
 #: Words whose ids a task remembers, about 130 MB.
 KNOWN_WORDS = 500_000
 _MANIFEST = "shards.json"
@@ -57,30 +60,31 @@ def _word_ids(words: list[str], tokenizer: Tokenizer, starts: np.ndarray, width:
     return ids, np.r_[np.flatnonzero(starts[ids]), len(ids)]
 
 
-def _look_up(texts: list[str], tokenizer: Tokenizer, known: dict, of_words: Callable[[list[str]], list], of_ids: Callable[[list[int]], object]) -> tuple[list, list]:
-    """What ``of_ids`` makes of the start of each text, and the pieces that follow it, whose results are then in ``known``.
+def _learn(new: set[str], tokenizer: Tokenizer, known: dict, of_words: Callable[[list[str]], list], of_ids: Callable[[list[int]], object]) -> None:
+    """Put into ``known`` what ``of_ids`` makes of a blank and each of the ``new`` pieces of text.
 
-    A byte-level vocabulary never joins characters across a single blank that
-    follows a word, so the blank and the word after it are encoded once and then
-    looked up. ``of_words`` does so for many plain words at a time.
+    ``of_words`` does so for many plain words at a time. A word of letters with
+    a mark behind it is put together from the two.
     """
-    split = [_PIECE_START.split(text) if _JOINED_BLANK.search(text) else text.split(" ") for text in texts]
-    heads = [pieces.pop(0) for pieces in split]
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    new = set().union(*split).difference(known)
     plain = [piece for piece in new if piece and piece.isprintable() and " " not in piece]
-    known.update(zip(plain, of_words(plain), strict=True))
+    marked = [piece for piece in plain if piece[-1] in _MARKS and piece[:-1].isalpha()]
+    words = list({piece[:-1] for piece in marked}.union(plain).difference(marked, known))
+    known.update(zip(words, of_words(words), strict=True))
     odd = list(new.difference(plain))  # with white space inside or nothing at all
-    found = [of_ids(e.ids) for e in tokenizer.encode_batch_fast([f" {piece}" for piece in odd] + heads, add_special_tokens=False)]
-    known.update(zip(odd, found))
-    return found[len(odd) :], split
+    encoded = tokenizer.encode_batch_fast([*_MARKS, *(f" {piece}" for piece in odd)], add_special_tokens=False)
+    found = [of_ids(e.ids) for e in encoded]
+    marks = dict(zip(_MARKS, found))
+    known.update((piece, known[piece[:-1]] + marks[piece[-1]]) for piece in marked)
+    known.update(zip(odd, found[len(_MARKS) :]))
 
 
 def encode(texts: list[str], definition: str, width: str, known: dict[str, bytes]) -> list[bytes]:
     """Token ids of each whole text as flat integers of numpy type ``width``, the same as from encoding it at once.
 
-    The caller keeps ``known``, the ids of words met before, for as long as it encodes; a full one is emptied.
+    A byte-level vocabulary never joins characters across a single blank that
+    follows a word, so the blank and the word after it are encoded once and then
+    looked up. The caller keeps ``known``, the ids of words met before, for as
+    long as it encodes; a full one is emptied.
     """
     tokenizer, starts = _tokenizer(definition)
 
@@ -89,16 +93,41 @@ def encode(texts: list[str], definition: str, width: str, known: dict[str, bytes
         flat, cuts = ids.tobytes(), (cuts * ids.itemsize).tolist()
         return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    heads, split = _look_up(texts, tokenizer, known, of_words, lambda ids: np.array(ids, width).tobytes())
+    of_ids = lambda ids: np.array(ids, width).tobytes()
+    split = [_PIECE_START.split(text) if _JOINED_BLANK.search(text) else text.split(" ") for text in texts]
+    heads = [of_ids(e.ids) for e in tokenizer.encode_batch_fast([pieces.pop(0) for pieces in split], add_special_tokens=False)]
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    _learn(set().union(*split).difference(known), tokenizer, known, of_words, of_ids)
     return [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(heads, split)]
 
 
-def count_tokens(texts: list[str], definition: str, known: dict[str, int]) -> list[int]:
+def count_tokens(texts: list[str], definition: str, known: dict[str, int]) -> np.ndarray:
     """How many token ids each whole text has; ``known`` holds the counts of words met before, as for ``encode``."""
     tokenizer, starts = _tokenizer(definition)
-    of_words = lambda words: np.diff(_word_ids(words, tokenizer, starts, "<u4")[1]).tolist()
-    heads, split = _look_up(texts, tokenizer, known, of_words, len)
-    return [head + sum(map(known.__getitem__, pieces)) for head, pieces in zip(heads, split)]
+    joined = np.array([_JOINED_BLANK.search(text) is not None for text in texts], bool)
+    order = np.argsort(joined, kind="stable")
+    plain = pc.split_pattern(pa.array([text for text, odd in zip(texts, joined) if not odd], pa.string()), " ")
+    apart = pa.array([_PIECE_START.split(text) for text, odd in zip(texts, joined) if odd], pa.list_(pa.string()))
+    split = pa.concat_arrays([plain, apart])
+    sizes = pc.list_value_length(split).to_numpy()
+    pieces = split.flatten().dictionary_encode()
+    first = sizes.cumsum() - sizes  # the start of each text has no blank before it
+    which = pieces.indices.to_numpy()
+    later = np.ones(len(which), bool)
+    later[first] = False
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # quicker than to_pylist
+    needed = np.bincount(which[later], minlength=len(words)).tolist()
+    new = {word for word, times in zip(words, needed) if times and word not in known}
+    _learn(new, tokenizer, known, lambda words: np.diff(_word_ids(words, tokenizer, starts, "<u4")[1]).tolist(), len)
+    counts = np.array([known.get(word, 0) for word in words], np.int64)[which]
+    heads = tokenizer.encode_batch_fast([words[i] for i in which[first]], add_special_tokens=False)
+    counts[first] = [len(e.ids) for e in heads]
+    found = np.empty(len(texts), np.int64)
+    found[order] = np.add.reduceat(counts, first) if len(texts) else 0
+    return found
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, shards: int | None = None) -> str:

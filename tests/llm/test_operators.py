@@ -379,6 +379,25 @@ def test_tokens_are_estimated_in_every_script(spark):
         assert found[i].n_tokens == len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
 
 
+def test_texts_are_kept_as_hashed_words(spark, docs, texts):
+    found = by_id(mixing.hash_words(docs, entrypoints.tokenizer_file()))
+    for i, text in enumerate(texts):
+        hashes = [crc32(word) % mixing.FEATURES for word in (text or "").encode().lower().split()]
+        assert np.frombuffer(found[i].words, np.uint16).tolist() == sorted(hashes)
+
+
+def test_tokens_of_marks_and_joined_blanks():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(entrypoints.tokenizer_file())
+    definition, known = tokenizer.to_str(), {}
+    texts = ["a. b, c", ".. a", "a .b", "it's. don't! x?", "\u00e9. \u6f22\u3002 \u6f22.", "a.\n b", "  a.  b. ", "\u00aa. \u01c5: \u02b0; \u0663. a1. 1.", "", " . , .", "a.\nb c"]
+    wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert token_files.count_tokens(texts, definition, known).tolist() == [len(ids) for ids in wanted]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in token_files.encode(texts, definition, "<u2", {})] == wanted
+    assert token_files.count_tokens([], definition, known).tolist() == []
+
+
 def test_domains_are_learned_from_every_labelled_document(spark):
     """Only one of the tasks that learn has the document with the word that tells its domain."""
     docs = spark.createDataFrame([(i, "ba ke li" if i % 2 else "sch ung") for i in range(60)] + [(99, "zu zu zu")], "doc_id long, text string")
