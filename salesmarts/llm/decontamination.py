@@ -9,7 +9,6 @@ subsequence of words with the benchmark passage and hold its answer.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -25,6 +24,7 @@ from salesmarts.sources.catalog import cut_lineage
 TERMS = 1 << 14
 RANK = 96
 BLOCK = 32  # words; a passage is two blocks, and passages overlap by one
+TOGETHER = 16  # passages of a text that are added up in one step
 POWER_STEPS = 2
 SLICES = 16
 MIN_COSINE = 0.5
@@ -110,41 +110,43 @@ def _pieces(text: str | None) -> list[tuple[list[bytes], list[bytes]]]:
     return [(part, sentences[-1] if i == len(parts) - 1 else part[-8:]) for i, part in enumerate(parts)]
 
 
-def _passage_words(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different terms of every passage, one passage after another, how often each occurs, and where passages begin and end."""
-    sizes = np.array([len(terms) for terms in texts], np.int64)
-    counts = -(-sizes // (2 * BLOCK))
-    within = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
-    passage = np.repeat(counts.cumsum() - counts, sizes) + within // (2 * BLOCK)
-    keys, times = np.unique(passage * TERMS + np.concatenate([*texts, np.empty(0, np.int64)]).astype(np.int64), return_counts=True)
-    return keys % TERMS, times.astype(np.float32), np.searchsorted(keys, np.arange(counts.sum() + 1) * TERMS)
+def _passages(texts: list[np.ndarray], weighted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Up to ``TOGETHER`` passages of a text at a time: their different terms, how often each passage has each, and their summed rows of ``weighted``."""
+    place, met = np.empty(TERMS, np.int64), np.zeros(TERMS, bool)
+    passage = np.repeat(np.arange(TOGETHER), 2 * BLOCK)
+    for text in texts:
+        for at in range(0, len(text), len(passage)):
+            terms = text[at : at + len(passage)].astype(np.int64)
+            met[terms] = True
+            own = np.flatnonzero(met)
+            met[own] = False
+            place[own] = np.arange(len(own))
+            count = -(-len(terms) // (2 * BLOCK))
+            cells = passage[: len(terms)] * len(own) + place[terms]
+            times = np.bincount(cells, minlength=count * len(own)).reshape(count, -1).astype(np.float32)
+            yield own, times, times @ _rows(weighted, own)
 
 
 def _power(texts: list[np.ndarray], weighted: np.ndarray, total: np.ndarray) -> None:
     """Add to ``total`` the term matrix of the texts' passages, transposed, times itself and ``weighted``."""
-    terms, times, bounds = _passage_words(texts)
-    for a, b in itertools.pairwise(bounds.tolist()):
-        own, n = terms[a:b], times[a:b]
-        latent = n @ _rows(weighted, own)
-        rows = _rows(total, own)
-        rows += n[:, None] * (latent / n.sum())
-        total[own] = rows
+    for own, times, latent in _passages(texts, weighted):
+        total[own] = _rows(total, own) + times.T @ (latent / times.sum(1, keepdims=True))
 
 
 def _moments(texts: list[np.ndarray], weighted: np.ndarray, total: np.ndarray) -> None:
     """Add to ``total`` the second moments of the passages' latent vectors, by number of words."""
-    terms, times, bounds = _passage_words(texts)
-    latent = [times[a:b] @ _rows(weighted, terms[a:b]) / np.sqrt(times[a:b].sum()) for a, b in itertools.pairwise(bounds.tolist())]
-    if latent:
-        total += np.transpose(latent) @ np.array(latent)
+    for _, times, latent in _passages(texts, weighted):
+        total += latent.T @ (latent / times.sum(1, keepdims=True))
 
 
 def _sum_over(terms: DataFrame, add: Callable[[list[np.ndarray], np.ndarray, np.ndarray], None], weighted: np.ndarray, rows: int) -> np.ndarray:
     """The matrix of ``rows`` rows that ``add`` sums up over all texts, given by their ``terms``.
 
     Every task adds up its own texts. The tasks' matrices are cut into ``SLICES``, each summed in one place.
+    There are two tasks for each core, so what they send depends on the cluster and not on the corpus or its files.
     """
     shape = rows, weighted.shape[1]
+    tasks = 2 * terms.sparkSession.sparkContext.defaultParallelism
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.float32)
@@ -161,7 +163,7 @@ def _sum_over(terms: DataFrame, add: Callable[[list[np.ndarray], np.ndarray, np.
         yield pa.RecordBatch.from_pydict({"slice": list(totals), "part": [t.tobytes() for t in totals.values()]}, pa.schema([("slice", pa.int32()), ("part", pa.binary())]))
 
     schema = "slice int, part binary"
-    found = terms.mapInArrow(part, schema).repartition(SLICES, "slice").mapInArrow(add_up, schema).collect()
+    found = terms.coalesce(tasks).mapInArrow(part, schema).repartition(SLICES, "slice").mapInArrow(add_up, schema).collect()
     flat = b"".join(row.part for row in sorted(found))
     return np.frombuffer(flat, np.float32).reshape(shape) if flat else np.zeros(shape, np.float32)  # nothing without documents
 

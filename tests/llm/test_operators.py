@@ -8,6 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from salesmarts.llm import (
@@ -282,6 +283,18 @@ def test_latent_space_takes_in_every_passage(spark):
     assert np.allclose(decontamination._sum_over(kept, decontamination._moments, basis, 3), (latent * sizes).T @ latent, rtol=1e-3)
 
 
+def test_latent_space_is_summed_in_few_tasks(spark):
+    """A corpus in many files sends no more partial matrices than the cluster has use for."""
+    most = 2 * spark.sparkContext.defaultParallelism
+    terms = spark.range(5 * most).repartition(5 * most).selectExpr("cast('ab' as binary) as terms")
+
+    def mark_task(texts, weighted, total):
+        total[TaskContext.get().partitionId()] += len(texts)
+
+    found = decontamination._sum_over(terms, mark_task, np.zeros((1, 1), np.float32), 5 * most)
+    assert found.sum() == 5 * most and np.count_nonzero(found) <= most
+
+
 def test_leaks_in_upper_case_of_any_script(spark):
     items = [(1, prose(81, 36, "бё ки лю мо ня ру ши") + "."), (2, prose(82, 36, "ßa né lü mø ñu rå") + "."), (3, prose(83, 36, "σά κε λί μο νας") + ".")]
     rows = [(key, prose(key, 100) + " " + text.upper() + " " + prose(key + 20, 100)) for key, text in items] + [(4, prose(84, 200, "бё ки лю мо ня ру ши"))]
