@@ -17,7 +17,8 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
+from operator import attrgetter
 from zlib import crc32
 
 import numpy as np
@@ -28,106 +29,140 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 END_ID = 0
 _JOINED_BLANK = re.compile(r" (?<=\s )")
 _PIECE_START = re.compile(r"(?<=\S) (?=\S)")
-#: Marks that a byte-level vocabulary never joins to the letters before them.
-_MARKS = ".,:;?!"
+#: A word, marks behind it, and what follows a single line break: parts that the usual rule never joins.
+_PARTS = r"^(?P<word>\pL+)(?P<marks>{0}*)(?P<line>(?:\n\pL*{0}*)?)$".format(r"[!-&(-/:-@\[-`{-~]")
+#: How a byte-level vocabulary spells each byte; line breaks stay, to part words by.
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[[*range(33), *range(127, 161), 173]] = range(256, 324)
+_SPELLING[10] = 10
 #: Words whose ids a task remembers, about 130 MB.
 KNOWN_WORDS = 500_000
+#: Bytes of text that are encoded at a time.
+PART_BYTES = 1 << 24
 _MANIFEST = "shards.json"
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray]:
-    """The tokenizer, and for every id whether its token starts with a blank."""
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray, bool]:
+    """The tokenizer, for every id whether its token starts with a blank, and whether texts are parted by the usual rule.
+
+    That rule, of byte-level vocabularies by default, parts letters, digits,
+    marks and white space, and keeps a blank with the word after it.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(definition)
     starts = np.zeros(tokenizer.get_vocab_size(), bool)
     starts[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-    return tokenizer, starts
-
+    rule, added = tokenizer.pre_tokenizer, [f"a{token.content}" for token in tokenizer.get_added_tokens_decoder().values()]
+    usual = isinstance(rule, ByteLevel) and rule.use_regex and not rule.add_prefix_space and tokenizer.normalizer is None
+    whole = pc.extract_regex(pa.array(added, pa.string()), _PARTS).null_count == len(added)  # no added token lies inside such parts
+    return tokenizer, starts, usual and whole and isinstance(tokenizer.model, BPE)
+
+
+def _cut(ids: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    flat, cuts = ids.tobytes(), (cuts * ids.itemsize).tolist()
+    return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _word_ids(words: list[str], tokenizer: Tokenizer, width: str) -> list[bytes]:
+    """Ids of a blank and each word of letters, which the vocabulary's merges take as they are."""
+    found = []
+    for at in range(0, len(words), 10_000):
+        text = " " + "\n ".join(words[at : at + 10_000])
+        spelled = _SPELLING[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-16-le").split("\n")
+        tokens = list(map(tokenizer.model.tokenize, spelled))
+        cuts = np.cumsum([0, *map(len, tokens)])
+        found += _cut(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), width, cuts[-1]), cuts)
+    return found
 
-def _word_ids(words: list[str], tokenizer: Tokenizer, starts: np.ndarray, width: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of a blank and each word, and where each word's begin and the last one's end.
 
-    Many words are encoded as one text, which a token with a blank parts again.
-    """
-    joined = [f" {' '.join(words[i : i + 1000])}" for i in range(0, len(words), 1000)]
-    found = [np.array(e.ids, width) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-    ids = np.concatenate([*found, np.empty(0, width)])
-    return ids, np.r_[np.flatnonzero(starts[ids]), len(ids)]
+def _text_ids(texts: list[str], tokenizer: Tokenizer, width: str) -> list[bytes]:
+    return [np.array(e.ids, width).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _learn(new: set[str], tokenizer: Tokenizer, known: dict, of_words: Callable[[list[str]], list], of_ids: Callable[[list[int]], object]) -> None:
-    """Put into ``known`` what ``of_ids`` makes of a blank and each of the ``new`` pieces of text.
+def _piece_ids(pieces: list[str], tokenizer: Tokenizer, starts: np.ndarray, width: str) -> list[bytes]:
+    """Ids of any pieces of text that begin with a blank.
 
-    ``of_words`` does so for many plain words at a time. A word of letters with
-    a mark behind it is put together from the two.
+    Those without other white space are encoded many at a time, as one text,
+    which a token with a blank parts again.
     """
-    plain = [piece for piece in new if piece and piece.isprintable() and " " not in piece]
-    marked = [piece for piece in plain if piece[-1] in _MARKS and piece[:-1].isalpha()]
-    words = list({piece[:-1] for piece in marked}.union(plain).difference(marked, known))
-    known.update(zip(words, of_words(words), strict=True))
-    odd = list(new.difference(plain))  # with white space inside or nothing at all
-    encoded = tokenizer.encode_batch_fast([*_MARKS, *(f" {piece}" for piece in odd)], add_special_tokens=False)
-    found = [of_ids(e.ids) for e in encoded]
-    marks = dict(zip(_MARKS, found))
-    known.update((piece, known[piece[:-1]] + marks[piece[-1]]) for piece in marked)
-    known.update(zip(odd, found[len(_MARKS) :]))
+    plain = [piece for piece in pieces if len(piece) > 1 and piece.isprintable() and " " not in piece[1:]]
+    joined = _text_ids(["".join(plain[i : i + 1000]) for i in range(0, len(plain), 1000)], tokenizer, width)
+    ids = np.frombuffer(b"".join(joined), width)
+    found = dict(zip(plain, _cut(ids, np.r_[np.flatnonzero(starts[ids]), len(ids)]), strict=True))
+    odd = [piece for piece in pieces if piece not in found]
+    found.update(zip(odd, _text_ids(odd, tokenizer, width)))
+    return [found[piece] for piece in pieces]
 
 
-def encode(texts: list[str], definition: str, width: str, known: dict[str, bytes]) -> list[bytes]:
-    """Token ids of each whole text as flat integers of numpy type ``width``, the same as from encoding it at once.
+def _look_up(texts: list[str], definition: str, width: str, known: dict[str, bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Ids of all different pieces of the texts, each piece's place among them, and each text's first piece.
 
     A byte-level vocabulary never joins characters across a single blank that
-    follows a word, so the blank and the word after it are encoded once and then
-    looked up. The caller keeps ``known``, the ids of words met before, for as
-    long as it encodes; a full one is emptied.
+    follows a word, so texts are parted there, and the blank and the piece
+    after it are encoded once. A full ``known`` is emptied.
     """
-    tokenizer, starts = _tokenizer(definition)
-
-    def of_words(words: list[str]) -> list[bytes]:
-        ids, cuts = _word_ids(words, tokenizer, starts, width)
-        flat, cuts = ids.tobytes(), (cuts * ids.itemsize).tolist()
-        return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    of_ids = lambda ids: np.array(ids, width).tobytes()
-    split = [_PIECE_START.split(text) if _JOINED_BLANK.search(text) else text.split(" ") for text in texts]
-    heads = [of_ids(e.ids) for e in tokenizer.encode_batch_fast([pieces.pop(0) for pieces in split], add_special_tokens=False)]
+    tokenizer, starts, usual = _tokenizer(definition)
     if len(known) > KNOWN_WORDS:
         known.clear()
-    _learn(set().union(*split).difference(known), tokenizer, known, of_words, of_ids)
-    return [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(heads, split)]
 
+    def ids_of(values: pa.Array, of_new: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        coded = values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # quicker than to_pylist
+        new = [word for word in words if word not in known]
+        known.update(zip(new, of_new(new), strict=True))
+        return pa.array([known[word] for word in words], pa.large_binary()).take(coded.indices)
 
-def count_tokens(texts: list[str], definition: str, known: dict[str, int]) -> np.ndarray:
-    """How many token ids each whole text has; ``known`` holds the counts of words met before, as for ``encode``."""
-    tokenizer, starts = _tokenizer(definition)
     joined = np.array([_JOINED_BLANK.search(text) is not None for text in texts], bool)
-    order = np.argsort(joined, kind="stable")
-    plain = pc.split_pattern(pa.array([text for text, odd in zip(texts, joined) if not odd], pa.string()), " ")
-    apart = pa.array([_PIECE_START.split(text) for text, odd in zip(texts, joined) if odd], pa.list_(pa.string()))
-    split = pa.concat_arrays([plain, apart])
-    sizes = pc.list_value_length(split).to_numpy()
-    pieces = split.flatten().dictionary_encode()
+    split = pc.split_pattern(pa.array([text for text, odd in zip(texts, joined) if not odd], pa.large_string()), " ")
+    if joined.any():
+        apart = pa.array([_PIECE_START.split(text) for text, odd in zip(texts, joined) if odd], split.type)
+        split = pa.concat_arrays([split, apart]).take(pa.array(np.argsort(np.argsort(joined, kind="stable"))))
+    sizes, pieces = pc.list_value_length(split).to_numpy(), split.flatten()
     first = sizes.cumsum() - sizes  # the start of each text has no blank before it
-    which = pieces.indices.to_numpy()
-    later = np.ones(len(which), bool)
+    later = np.ones(len(pieces), bool)
     later[first] = False
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # quicker than to_pylist
-    needed = np.bincount(which[later], minlength=len(words)).tolist()
-    new = {word for word, times in zip(words, needed) if times and word not in known}
-    _learn(new, tokenizer, known, lambda words: np.diff(_word_ids(words, tokenizer, starts, "<u4")[1]).tolist(), len)
-    counts = np.array([known.get(word, 0) for word in words], np.int64)[which]
-    heads = tokenizer.encode_batch_fast([words[i] for i in which[first]], add_special_tokens=False)
-    counts[first] = [len(e.ids) for e in heads]
-    found = np.empty(len(texts), np.int64)
-    found[order] = np.add.reduceat(counts, first) if len(texts) else 0
-    return found
+    coded = pieces.filter(pa.array(later)).dictionary_encode()
+
+    parts = pc.extract_regex(coded.dictionary, _PARTS)
+    fits = pc.and_(parts.is_valid(), usual)
+    word, marks, line = (pc.struct_field(parts.filter(fits), name) for name in ("word", "marks", "line"))
+    bare = lambda new: _text_ids(new, tokenizer, width)
+    columns = ids_of(word, lambda new: _word_ids(new, tokenizer, width)), ids_of(marks, bare), ids_of(line, bare)
+    rest = pc.utf8_replace_slice(coded.dictionary.filter(pc.invert(fits)), 0, 0, " ")
+    found = [
+        pc.binary_join_element_wise(*columns, pa.scalar(b"", pa.large_binary())),
+        ids_of(rest, lambda new: _piece_ids(new, tokenizer, starts, width)),
+        pa.array(bare(pieces.take(pa.array(first)).to_pylist()), pa.large_binary()),
+    ]
+    order = np.argsort(np.argsort(~fits.to_numpy(zero_copy_only=False), kind="stable"))
+    which = np.empty(len(pieces), np.int64)
+    which[later] = order[coded.indices.to_numpy()]
+    which[first] = len(order) + np.arange(len(texts))
+    return pa.concat_arrays(found), which, first
+
+
+def encode(texts: list[str], definition: str, width: str, known: dict[str, bytes]) -> list[bytes]:
+    """Token ids of each whole text as flat integers of numpy type ``width``, the same as from encoding it at once.
+
+    The caller keeps ``known``, the ids of words met before, for as long as it encodes.
+    """
+    found, which, first = _look_up(texts, definition, width, known)
+    _, offsets, flat = found.take(pa.array(which)).buffers()
+    cuts = np.frombuffer(offsets, np.int64)[[*first, len(which)]].tolist()
+    return [flat[a:b].to_pybytes() for a, b in zip(cuts, cuts[1:])]
+
+
+def count_tokens(texts: list[str], definition: str, known: dict[str, bytes]) -> np.ndarray:
+    """How many token ids each whole text has; ``known`` holds the ids of words met before, as for ``encode``."""
+    found, which, first = _look_up(texts, definition, "<u4", known)
+    return np.add.reduceat(pc.binary_length(found).to_numpy()[which] // 4, first) if texts else np.empty(0, np.int64)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, shards: int | None = None) -> str:
@@ -153,8 +188,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         with store.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
                 ids += batch.column("doc_id").to_pylist()
-                for at in range(0, batch.num_rows, 1024):
-                    for flat in encode(batch.column("text").slice(at, 1024).to_pylist(), definition, width, known):
+                part = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // PART_BYTES
+                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+                for a, b in zip(cuts, cuts[1:]):
+                    for flat in encode(batch.column("text").slice(a, b - a).to_pylist(), definition, width, known):
                         out.write(flat + end)
                         offsets.append(offsets[-1] + len(flat) // len(end) + 1)
         for kind, values in (("offsets", offsets), ("docs", ids)):

@@ -159,6 +159,26 @@ def test_words_are_encoded_as_in_whole_texts(monkeypatch):
         assert len(known) < 2000
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    with open(entrypoints.tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    known = {}
+    token_files.encode(["x word word, word!! word** word.\nThen word;\nThen"], definition, "<u2", known)
+    assert [piece for piece in known if "word" in piece] == ["word"]
+
+
+def test_words_are_encoded_as_in_whole_texts_under_another_rule():
+    from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
+
+    tokenizer = Tokenizer.from_file(entrypoints.tokenizer_file())
+    camel = pre_tokenizers.Split(Regex(r" ?\p{Lu}?\p{Ll}+[.\n]*|\s+|."), "isolated")
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([camel, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    tokenizer.normalizer = normalizers.NFC()
+    texts = ["", "theWord theWord.\nThe other, e\u0301te\u0301  two", " theWord...\n\nend"]
+    whole = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes() for text in texts]
+    assert token_files.encode(texts, tokenizer.to_str(), "<u2", {}) == whole
+
+
 def test_languages(spark, no_docs):
     kinds = {"aa": "ba ke li mo nu ra si to", "bb": "sch ung ein er keit ver ge"}
     rows = [(i, prose(i, 60, kinds[lang]), lang, "") for i in range(40) for lang in [("aa", "bb")[i % 2]]]
