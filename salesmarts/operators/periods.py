@@ -1,9 +1,8 @@
 """Daily and monthly sales summaries.
 
-The exact summaries carry two distinct counts. Spark plans them with one
-``Expand`` feeding a map-side partial aggregation keyed by (period, customer)
-and (period, product), so the shuffle carries distinct pairs rather than raw
-lines, and a busy day is spread over many reducers by its second key. The
+The exact summaries carry two distinct counts, each worked out apart from the
+sums: the shuffle carries distinct (period, customer) and (period, product)
+pairs and nothing else, and a busy day is spread over many reducers by its second key. The
 approximate variant uses HLL sketches instead, which merge per task with no
 second grouping at all.
 """
@@ -14,21 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmarts.functions import line_amount, mean_of, month_start, to_double, utc_date
+from salesmarts.operators.distinct import with_distinct_count
 
 
 def _period_summary(strict: DataFrame, period: str, period_expr) -> DataFrame:
-    agg = (
-        strict.where(F.col("sale_date").isNotNull())
-        .groupBy(period_expr.alias(period))
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("total_amount").alias("_revenue"),
-            F.sum("quantity").cast("bigint").alias("total_items_sold"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("product_id").alias("unique_products"),
-        )
+    dated = strict.where(F.col("sale_date").isNotNull()).withColumn(period, period_expr)
+    agg = dated.groupBy(period).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("total_amount").alias("_revenue"),
+        F.sum("quantity").cast("bigint").alias("total_items_sold"),
     )
-    return agg.select(
+    agg = with_distinct_count(agg, dated, period, "customer_id", "unique_customers")
+    return with_distinct_count(agg, dated, period, "product_id", "unique_products").select(
         period,
         "total_orders",
         to_double("_revenue").alias("total_revenue"),

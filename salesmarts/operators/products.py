@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmarts.functions import mean_of, month_text, to_double
+from salesmarts.operators.distinct import with_distinct_count
 from salesmarts.operators.ordering import GlobalOrder, SortKey, order_statistics
 from salesmarts.sources.catalog import cut_lineage
 
@@ -37,10 +38,9 @@ def product_price_stats(strict: DataFrame) -> DataFrame:
             F.sum("unit_price").alias("_price_sum"),
             F.min("unit_price").alias("_min_price"),
             F.max("unit_price").alias("_max_price"),
-            F.count_distinct("customer_id").alias("unique_customers"),
         )
     )
-    return agg.select(
+    return with_distinct_count(agg, strict, "product_id", "customer_id", "unique_customers").select(
         "product_id",
         "total_orders",
         "total_quantity_sold",

@@ -21,6 +21,9 @@ from salesmarts.operators import customers, periods, products, staging
 from salesmarts.sources.append import append_sales_batch
 from salesmarts.sources.catalog import publish_version, run_concurrently, write_version
 
+#: Keys that are held in the memory of every executor at a time, up to about 250 MB.
+MOST_SENT_KEYS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -50,18 +53,33 @@ def touched_keys(mart: Mart, new_lines: DataFrame) -> DataFrame:
     return new_lines.select(*[column.alias(name) for name, column in mart.keys.items()]).dropna().distinct()
 
 
+def of_keys(rows: DataFrame, keys: DataFrame, among: bool = True) -> DataFrame:
+    """The ``rows`` whose key is among the distinct ``keys``, or with ``among`` false the others.
+
+    Up to ``MOST_SENT_KEYS`` keys are sent to the tasks that scan the rows, so
+    no row moves. Of more keys in several columns, those of the first column
+    are sent, and only rows that share one of them are joined by the whole key.
+    """
+    names, how = keys.columns, "left_semi" if among else "left_anti"
+    if keys.count() <= MOST_SENT_KEYS:
+        return rows.join(F.broadcast(keys), names, how)
+    leading = keys.select(names[0]).distinct()
+    if len(names) == 1 or leading.count() > MOST_SENT_KEYS:
+        return rows.join(keys, names, how)
+    found = rows.join(F.broadcast(leading), names[0], "left_semi").join(keys, names, how)
+    return found if among else found.unionByName(rows.join(F.broadcast(leading), names[0], "left_anti"))
+
+
 def refresh_mart(mart: Mart, before: DataFrame, lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The rows of ``mart`` over staged ``lines``, which include ``new_lines``; ``before`` are its rows without those.
 
-    Only lines of touched keys are aggregated. The optimizer sends the keys to
-    the tasks that scan the lines while their estimated size allows it, and
-    otherwise joins both by key.
+    Only lines of touched keys are aggregated.
     """
     keys = touched_keys(mart, new_lines)
     own = {f"_{name}": column for name, column in mart.keys.items()}
     wanted = keys.select(*[F.col(name).alias(f"_{name}") for name in mart.keys])
-    again = mart.build(lines.withColumns(own).join(wanted, list(own), "left_semi").drop(*own))
-    untouched = before.join(keys, list(mart.keys), "left_anti")
+    again = mart.build(of_keys(lines.withColumns(own), wanted).drop(*own))
+    untouched = of_keys(before, keys, among=False)
     return mart.finish(untouched.unionByName(again, allowMissingColumns=True))
 
 

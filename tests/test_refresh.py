@@ -96,3 +96,24 @@ def test_named_batches_are_appended_once(spark, warehouse):
     second = append.append_sales_batch(table, pending(spark, NEW), LANDED, "b")
     assert second.agg(F.min("order_id")).first()[0] == len(OLD + NEW) + 1
     assert spark.table(table).count() == len(OLD + NEW + NEW)
+
+
+@pytest.mark.parametrize("most", [0, 3, 100])
+def test_keys_are_found_however_many_are_sent(spark, monkeypatch, most):
+    monkeypatch.setattr(refresh, "MOST_SENT_KEYS", most)
+    held = spark.createDataFrame([(a, b) for a in range(6) for b in range(4)] * 2, "a long, b long")
+    keys = spark.createDataFrame([(1, 1), (1, 2), (2, 9), (5, 0)], "a long, b long")
+    wanted = {(1, 1), (1, 2), (5, 0)}
+    assert rows(refresh.of_keys(held, keys)) == sorted([*wanted] * 2)
+    assert rows(refresh.of_keys(held, keys, among=False)) == sorted((a, b) for a in range(6) for b in range(4) if (a, b) not in wanted for _ in "12")
+
+
+def test_refresh_moves_no_lines_to_find_touched_keys(spark, warehouse):
+    lines = sales(spark, OLD).repartition(2).checkpoint()  # of unknown size, as large tables without statistics are
+    keys = spark.createDataFrame([(1,), (4,)], "customer_id int").repartition(2).checkpoint()
+    mart = refresh.warehouse_marts()["customer_metrics"]
+    staged = refresh.staging.stage_sales_strict(lines)
+    new_lines = staged.join(keys, "customer_id", "left_semi").checkpoint()
+    after = refresh.refresh_mart(mart, spark.table(f"{warehouse}.customer_metrics"), staged, new_lines)
+    joins = [step for step in after._jdf.queryExecution().sparkPlan().toString().splitlines() if "LeftSemi" in step]
+    assert joins and all("BroadcastHashJoin" in step for step in joins)
